@@ -94,9 +94,8 @@ def random_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- training inputs ----------------------------------------------------
 
-def _seg_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def seg_with_features(seg: DataFrame) -> DataFrame:
     """Segmentation rows with both feature sets, labels and the keyed split."""
-    seg = segmentation(spark, data_dir)
     derived = feat.ratio_columns()
     from pulseboard.functions.encodings import gender_ternary, three_class_label
     from pulseboard.schemas import TIER_COLUMN
@@ -116,14 +115,13 @@ def _ratio_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """All segmentation rows with the ten features, written once per application."""
     lake = lake_for(spark, data_dir)
     if not is_built(spark, lake, RATIO_INPUT):
-        lake.overwrite(_seg_with_features(spark, data_dir), RATIO_INPUT)
+        lake.overwrite(seg_with_features(segmentation(spark, data_dir)), RATIO_INPUT)
         mark_built(spark, lake, RATIO_INPUT)
     return lake.read(RATIO_INPUT)
 
 
-def _tier_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_rows(rows: DataFrame) -> DataFrame:
     """Seven-feature rows: ternary gender code and three-class label."""
-    rows = _ratio_input(spark, data_dir)
     return rows.select(
         "user_id", *feat.USAGE_FEATURES, "age",
         F.col("gender_ternary").alias("gender_encoded"), F.col("tier_label").alias("label"), "split",
@@ -144,11 +142,23 @@ def _record_run(lake: Lake, rows: DataFrame) -> None:
 
 
 def _train(spark, data_dir, name, pipeline, rows, features, num_classes, run_name=None):
-    """Fit on complete train rows, evaluate on complete test rows, save the model."""
+    """Fit once per application; later calls reuse the fitted model."""
     lake = lake_for(spark, data_dir)
     key = _key(spark, lake, name)
     if key in _fitted and lake.exists("models/" + name + "/metadata"):
         return _fitted[key], _summaries[key]
+    model, summary = train_and_save(spark, lake, name, pipeline, rows, features, num_classes, run_name)
+    _fitted[key] = model
+    _summaries[key] = summary
+    return model, summary
+
+
+def train_and_save(spark, lake, name, pipeline, rows, features, num_classes, run_name=None):
+    """Fit on complete train rows, evaluate on complete test rows, save the model.
+
+    The input is read from a stored table; rows with a missing feature are
+    skipped and counted, never fatal.
+    """
     ok = feat.complete_features(features)
     complete = rows.where(ok)
     train = complete.where(F.col("split") == "train")
@@ -164,8 +174,6 @@ def _train(spark, data_dir, name, pipeline, rows, features, num_classes, run_nam
     acc = mdl.accuracy_by(scored).first()
     maj = mdl.majority_rate(test).first()[0]
     summary = {**counts, "accuracy": acc["accuracy"], "majority_rate": maj, "num_classes": num_classes}
-    _fitted[key] = model
-    _summaries[key] = summary
     if run_name:
         record = spark.createDataFrame(
             [(name, run_name, 50, 10, counts["train_rows"], counts["test_rows"], counts["skipped_rows"],
@@ -180,7 +188,7 @@ def _train(spark, data_dir, name, pipeline, rows, features, num_classes, run_nam
 def tier_forest(spark: SparkSession, data_dir: str):
     return _train(
         spark, data_dir, "tier_forest", mdl.forest_pipeline(feat.TIER_FEATURES),
-        _tier_input(spark, data_dir), feat.TIER_FEATURES, 3, TIER_RUN,
+        tier_rows(_ratio_input(spark, data_dir)), feat.TIER_FEATURES, 3, TIER_RUN,
     )
 
 
