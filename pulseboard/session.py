@@ -47,6 +47,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(storage_root(spark) + "/rdd-checkpoints")
 
 
+# Version of the stored layout (layer tables, logs, state snapshots). Bumping
+# it starts every namespace afresh instead of resuming state an older layout
+# wrote.
+STATE_VERSION = 3
+
+
 def dataset_key(data_dir: str) -> str:
     """Short stable name for an input folder, used to keep outputs apart."""
-    return "u" + hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return f"u{digest}_v{STATE_VERSION}"

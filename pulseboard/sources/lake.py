@@ -46,9 +46,21 @@ class Lake:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def exists(self, table: str) -> bool:
-        """True when the table's last write committed (its _SUCCESS marker exists)."""
-        fs, p = self._fs(self.path(table) + "/_SUCCESS")
-        return bool(fs.exists(p))
+        """True when a write of the table has committed.
+
+        A plain overwrite leaves a _SUCCESS marker. A dynamic partition
+        overwrite moves finished partition folders into place only at commit
+        (and leaves no marker at the root), so a visible partition folder is
+        committed data too.
+        """
+        fs, p = self._fs(self.path(table))
+        if not fs.exists(p):
+            return False
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name == "_SUCCESS" or (status.isDirectory() and "=" in name and not name.startswith((".", "_"))):
+                return True
+        return False
 
     # -- namespace and catalog -------------------------------------------
     def create_namespace(self) -> None:
