@@ -32,7 +32,7 @@ def storage_root(spark: SparkSession) -> str:
     Layer tables, models, ingestion logs and streaming checkpoints all live
     below it, so every executor sees them and they survive executor loss.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -84,7 +84,7 @@ def test_incremental_exports_survive_a_stop(spark, sf_small, scratch):
 
 def test_incremental_exports_match_sql(spark, sf_mid):
     got = ingest.bronze_incremental_exports(spark, sf_mid).drop("ingestion_ts")
-    assert_same(got, sql_text("bronze_incremental_exports"), sf_mid)
+    assert_same(got, sql_text("manifest_export_lines"), sf_mid)
 
 
 def test_latest_upsert_matches_sql_and_replays(spark, sf_small, scratch):
