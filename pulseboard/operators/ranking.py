@@ -92,12 +92,20 @@ def score_rows_ahead(df: DataFrame, score_col: str = SCORE_COLUMN) -> tuple[Data
     return ahead, int(n_total), n_distinct
 
 
-def global_percent_rank(df: DataFrame, score_col: str = SCORE_COLUMN, out_col: str = "risk_percentile") -> DataFrame:
+def global_percent_rank(
+    df: DataFrame, score_col: str = SCORE_COLUMN, out_col: str = "risk_percentile", materialize: bool = True
+) -> DataFrame:
     """Add (rank - 1) / (n - 1) over all rows by descending score; 0 when n is 1.
 
     Equal scores share a value; NULL scores rank after every non-NULL score
     and count in n. The result does not depend on partitioning.
+
+    The input is read twice (score counts, then the join back); with
+    ``materialize`` it is checkpointed first, so an input computed from raw
+    lines (the user rollup) is computed once.
     """
+    if materialize:
+        df = df.checkpoint(eager=True)
     ahead, n_total, n_distinct = score_rows_ahead(df, score_col)
     ranks = ahead.select(
         F.col("score").alias("__score"),
@@ -130,6 +138,7 @@ def approx_percent_rank(df: DataFrame, score_col: str = SCORE_COLUMN, out_col: s
     values and a higher score never a larger one.
     """
     probs = [j / APPROX_GRID for j in range(1, APPROX_GRID + 1)]
+    df = df.checkpoint(eager=True)  # read by the sketch pass and by the projection
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.count(score_col).alias("n_scored"),

@@ -121,7 +121,7 @@ def bronze_incremental_run(spark: SparkSession, data_dir: str, lake: Lake, max_e
     if n == 0:
         return 0
     lines = stamp_ingestion(_lines_of(spark, data_dir, pending))
-    lake.overwrite_partitions(lines, "bronze_incremental", ["export_id"])
+    lake.overwrite_partitions(lines, "bronze_incremental", ["export_id"], cluster_by=["record_id"])
     if stop_before_log:
         return n
     _log(lake, pending, "bronze_export_log")
@@ -134,7 +134,7 @@ def _typed_bronze(df: DataFrame) -> DataFrame:
     return typed.select(*DECLARED, "ingestion_ts")
 
 
-def bronze_incremental_exports(spark: SparkSession, data_dir: str, max_exports: int | None = 200) -> DataFrame:
+def bronze_incremental_exports(spark: SparkSession, data_dir: str, max_exports: int | None = None) -> DataFrame:
     """Run incremental loads until every manifest file is in; return bronze."""
     lake = lake_for(spark, data_dir)
     while bronze_incremental_run(spark, data_dir, lake, max_exports):
@@ -168,13 +168,13 @@ def silver_latest_run(spark: SparkSession, data_dir: str, lake: Lake, max_export
         if current is not None:
             merged = current.where(F.col("activity_date").isin(days)).select(*DECLARED).unionByName(good)
         merged = latest_per_key(merged).checkpoint(eager=True)
-        lake.overwrite_partitions(merged, "silver_latest", ["activity_date"])
+        lake.overwrite_partitions(merged, "silver_latest", ["activity_date"], cluster_by=["user_id"])
     if not stop_before_log:
         _log(lake, pending, "silver_latest_log")
     return n
 
 
-def silver_latest_upsert(spark: SparkSession, data_dir: str, max_exports: int | None = 200) -> DataFrame:
+def silver_latest_upsert(spark: SparkSession, data_dir: str, max_exports: int | None = None) -> DataFrame:
     lake = lake_for(spark, data_dir)
     while silver_latest_run(spark, data_dir, lake, max_exports):
         pass
@@ -208,7 +208,7 @@ def rollup_run(spark: SparkSession, data_dir: str, lake: Lake, max_exports: int
     return n
 
 
-def incremental_user_rollup(spark: SparkSession, data_dir: str, max_exports: int | None = 200) -> DataFrame:
+def incremental_user_rollup(spark: SparkSession, data_dir: str, max_exports: int | None = None) -> DataFrame:
     lake = lake_for(spark, data_dir)
     while rollup_run(spark, data_dir, lake, max_exports):
         pass

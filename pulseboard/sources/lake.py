@@ -120,12 +120,20 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(table))
 
-    def overwrite_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> None:
+    def overwrite_partitions(
+        self, df: DataFrame, table: str, partition_by: list[str], cluster_by: list[str] | None = None
+    ) -> None:
         """Replace only the partitions ``df`` has rows for (dynamic partition overwrite).
 
         Re-running the same write leaves the table unchanged, which makes
-        per-batch and per-export loads idempotent.
+        per-batch and per-export loads idempotent. With ``cluster_by`` the rows
+        are first range-partitioned on (partition columns, cluster columns):
+        each task then writes few partition folders, small partitions share a
+        task and a large one is spread over several, instead of every task
+        writing a file into every folder.
         """
+        if cluster_by is not None:
+            df = df.repartitionByRange(*[*partition_by, *cluster_by])
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -60,13 +60,13 @@ def process_session_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         else:
             merged = batch.select(*SESSION_COLS, "session_date")
         merged = merged.checkpoint(eager=True)  # staged: the store is read and replaced
-        lake.overwrite_partitions(merged, STORE, ["session_date"])
+        lake.overwrite_partitions(merged, STORE, ["session_date"], cluster_by=["session_id"])
 
         on_time = merged.where(~ses.is_late())
         daily = ses.daily_usage(ses.valid_sessions(on_time)).withColumn("session_date", F.col("activity_date"))
-        lake.overwrite_partitions(daily, DAILY, ["session_date"])
+        lake.overwrite_partitions(daily, DAILY, ["session_date"], cluster_by=["user_id"])
         hourly = ses.hourly_active_users(merged).withColumn("session_date", utc_date("window_start"))
-        lake.overwrite_partitions(hourly, HOURLY, ["session_date"])
+        lake.overwrite_partitions(hourly, HOURLY, ["session_date"], cluster_by=["window_start"])
     finally:
         batch.unpersist()
 
