@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulseboard.operators import reports
 from pulseboard.operators.approx import approx_distinct_users_by_country as _approx_distinct
@@ -37,7 +36,6 @@ from pulseboard.plans.layers import (
     silver_lines,
     user_rows,
 )
-from pulseboard.schemas import USER_TABLE_COLUMNS
 from pulseboard.sources.tables import read_exports, read_usage_lines
 
 
@@ -166,4 +164,8 @@ def top_users_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_users(read_usage_lines(spark, data_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["USER_TABLE_COLUMNS", "F"]
+def export_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer and week: export files, late deliveries and lines carried."""
+    from pulseboard.operators.reconcile import export_delivery_sla as _sla
+
+    return _sla(read_usage_lines(spark, data_dir), read_exports(spark, data_dir))

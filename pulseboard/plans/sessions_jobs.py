@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.operators import sessions as ses
+from pulseboard.operators.reconcile import session_usage_vs_export as _vs_export
+from pulseboard.plans.layers import silver_lines
 from pulseboard.sources.tables import read_sessions
 
 
@@ -22,3 +24,9 @@ def session_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ses.hourly_active_users(read_sessions(spark, data_dir))
+
+
+def session_usage_vs_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported daily minutes against the minutes the session log shows, per user-day."""
+    daily = ses.daily_usage_from_sessions(read_sessions(spark, data_dir))
+    return _vs_export(silver_lines(spark, data_dir), daily)

@@ -42,6 +42,8 @@ JOBS = {
     "surface_time_by_user": sessions_jobs.surface_time_by_user,
     "session_quality_audit": sessions_jobs.session_quality_audit,
     "hourly_active_users": sessions_jobs.hourly_active_users,
+    "session_usage_vs_export": sessions_jobs.session_usage_vs_export,
+    "export_delivery_sla": gold.export_delivery_sla,
 }
 
 
