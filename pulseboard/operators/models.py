@@ -73,6 +73,11 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.drop(*drop)
 
 
+def matching_rows(df: DataFrame, left: str = "label", right: str = "prediction") -> DataFrame:
+    """Rows where two columns agree, e.g. correctly predicted rows."""
+    return df.filter(F.col(left).cast("double") == F.col(right).cast("double"))
+
+
 def correct_flag() -> F.Column:
     return (F.col("prediction") == F.col("label").cast("double")).cast("int")
 

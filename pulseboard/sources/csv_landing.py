@@ -64,7 +64,11 @@ def split_landed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed lines, lines to quarantine) of a landed CSV read.
 
     Quarantined lines keep their raw text beside whatever fields did parse.
+    The parse is staged once (a reliable checkpoint in the shared folder):
+    Spark will not answer queries that touch only the corrupt-line column of
+    a raw file scan, and both outputs then read the staged copy.
     """
+    parsed = parsed.checkpoint(eager=True)
     good = parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     fields = [c for c in parsed.columns if c != CORRUPT]
     bad = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw_line"), *fields)

@@ -32,6 +32,16 @@ def test_scoring_invariants(spark, sf_mid):
     assert len(scored) == n_test
 
 
+def test_accuracy_counts_agree_with_matching_rows(spark, sf_mid):
+    from pulseboard.operators.models import accuracy_by, matching_rows, score
+
+    model, _ = ml.risk_forest(spark, sf_mid)
+    rows = ml._ratio_input(spark, sf_mid).where("split = 'test'").dropna(subset=["avg_daily_minutes", "age"])
+    scored = score(model, rows)
+    acc = accuracy_by(scored).first()
+    assert acc.correct == matching_rows(scored).count()
+
+
 def test_importances(spark, sf_mid):
     for fn, n in ((ml.tier_feature_importance, 7), (ml.risk_forest_feature_importance, 10)):
         rows = fn(spark, sf_mid).collect()
