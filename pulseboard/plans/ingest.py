@@ -157,9 +157,10 @@ def silver_latest_run(spark: SparkSession, data_dir: str, lake: Lake, max_export
     n = pending.count()
     if n == 0:
         return 0
-    cleaned = clean_usage(_lines_of(spark, data_dir, pending))
+    # The batch's lines are scanned and cleaned once; both outputs read the staged copy.
+    cleaned = clean_usage(_lines_of(spark, data_dir, pending)).checkpoint(eager=True)
     lake.overwrite_partitions(cleaned.where(F.col("user_id").isNull()), "silver_latest_quarantine", ["export_id"])
-    good = cleaned.where(F.col("user_id").isNotNull()).checkpoint(eager=True)
+    good = cleaned.where(F.col("user_id").isNotNull())
     # Calendar days in the batch: bounded by the calendar, not by the data volume.
     days = [r[0] for r in good.select("activity_date").distinct().collect()]
     if days:
