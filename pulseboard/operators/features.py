@@ -183,7 +183,7 @@ def assembled_features(ratio: DataFrame, features: list[str] = RATIO_FEATURES) -
 
 
 def random_row_split(ratio: DataFrame, weights=(0.8, 0.2), seed: int = SPLIT_SEED) -> DataFrame:
-    """Random 80/20 row split with a seed, as the original job splits.
+    """Random 80/20 row split with a seed, an alternative to the keyed split.
 
     ``ratio`` should be materialised first: a split of a recomputed input can
     lose or repeat rows when the recomputation orders them differently.

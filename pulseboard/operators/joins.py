@@ -12,7 +12,7 @@ def attach_risk(users: DataFrame, tiers: DataFrame, key: str = "user_id", tier:
 
     Any earlier tier column on ``users`` is replaced. A NULL or unmatched id
     keeps its row with a NULL tier; a user with k rows on both sides yields
-    k * k rows, exactly as the original job's join does. Both sides grow with
+    k * k rows (a plain join on the id alone). Both sides grow with
     the user count, so no broadcast is forced; a heavily repeated id is split
     by adaptive skew-join handling.
     """

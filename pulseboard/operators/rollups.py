@@ -34,7 +34,7 @@ def _pct(high: F.Column, total: F.Column) -> F.Column:
 
 
 def country_engagement(enriched: DataFrame) -> DataFrame:
-    """Per country, counting the way the original job does.
+    """Per country over enriched rows, with high-risk rows counted as rows.
 
     ``total_users`` counts distinct ids but ``high_risk_users`` counts rows,
     so a user with several rollup rows can push the percentage above 100.

@@ -74,7 +74,7 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-country rollup of the enriched (fanned-out) user rows, original counting."""
+    """Per-country rollup of the enriched (fanned-out) user rows, high-risk rows counted as rows."""
     lake = lake_for(spark, data_dir)
     return lake.overwrite(_country(_enriched(spark, data_dir)), GOLD_COUNTRIES)
 

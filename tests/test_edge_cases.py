@@ -119,7 +119,7 @@ def _users(spark, rows):
     )
 
 
-def test_join_fan_out_and_reference_counting(spark):
+def test_join_fan_out_and_row_counting(spark):
     # One user at two ages, both High: k = 2 rows on each side.
     users = _users(spark, [(1, "X", 20, "Male", 1.0, 1.0, 1.0, 1.0, 1.0, 5.0, "High"),
                            (1, "X", 21, "Male", 1.0, 1.0, 1.0, 1.0, 1.0, 5.0, "High")])
