@@ -20,14 +20,14 @@ _MODULES = [gold, ingest, medallion, ml, sessions_jobs, usage_stream, session_st
 
 
 def jobs() -> dict:
-    """Every public function whose parameters start with (spark, data_dir)."""
+    """Every public function of (spark, data_dir, ...) that returns a DataFrame."""
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation == "DataFrame":
                 found[name] = fn
     return found
 
