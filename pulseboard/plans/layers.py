@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseboard.operators.cleaning import clean_usage
 from pulseboard.operators.ranking import risk_segmentation
 from pulseboard.operators.rollups import user_engagement
+from pulseboard.session import application_id
 from pulseboard.sources.lake import Lake
 from pulseboard.sources.tables import read_usage_lines
 
@@ -38,7 +39,7 @@ def user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _key(spark: SparkSession, lake: Lake, table: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, lake.namespace, table)
+    return (application_id(spark), lake.namespace, table)
 
 
 def segmentation(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:

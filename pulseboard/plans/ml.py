@@ -22,6 +22,7 @@ from pulseboard.plans.layers import (
     mark_built,
     segmentation,
 )
+from pulseboard.session import application_id
 from pulseboard.sources.lake import Lake
 
 TIER_RUN = "RandomForest_Addiction_Risk"
@@ -129,7 +130,7 @@ def tier_rows(rows: DataFrame) -> DataFrame:
 
 
 def _key(spark: SparkSession, lake: Lake, name: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, lake.namespace, name)
+    return (application_id(spark), lake.namespace, name)
 
 
 def model_path(lake: Lake, name: str) -> str:

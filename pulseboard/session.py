@@ -32,7 +32,12 @@ def storage_root(spark: SparkSession) -> str:
     Layer tables, models, ingestion logs and streaming checkpoints all live
     below it, so every executor sees them and they survive executor loss.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a session without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -42,11 +47,22 @@ def storage_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make Dataset.checkpoint() write below the shared storage root."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server's checkpoint setting applies
+        return
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(storage_root(spark) + "/rdd-checkpoints")
 
 
+def application_id(spark: SparkSession) -> str:
+    """Id of the running application (keys per-application caches)."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return spark.conf.get("spark.app.id", "session")
+
+
 # Version of the stored layout (layer tables, logs, state snapshots). Bumping
 # it starts every namespace afresh instead of resuming state an older layout
 # wrote.

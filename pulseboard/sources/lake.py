@@ -53,7 +53,10 @@ class Lake:
         (and leaves no marker at the root), so a visible partition folder is
         committed data too.
         """
-        fs, p = self._fs(self.path(table))
+        try:
+            fs, p = self._fs(self.path(table))
+        except Exception:  # no JVM gateway (Spark Connect): fall back to a schema probe
+            return self._readable(table)
         if not fs.exists(p):
             return False
         for status in fs.listStatus(p):
@@ -62,6 +65,13 @@ class Lake:
                 return True
         return False
 
+    def _readable(self, table: str) -> bool:
+        try:
+            self.read(table).schema
+            return True
+        except Exception:
+            return False
+
     # -- namespace and catalog -------------------------------------------
     def create_namespace(self) -> None:
         """Create the namespace that holds the layers, if absent."""
