@@ -80,10 +80,13 @@ def test_single_row_or_all_equal(spark, scores):
     assert set(pct) == {0.0} and set(tier) == {"High"}
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_distributed_rank_equals_builtin_window(spark, seed, monkeypatch):
-    # Force several range buckets so the offsets path is exercised.
+@pytest.mark.parametrize("seed,broadcast", [(1, True), (2, False), (3, True)])
+def test_distributed_rank_equals_builtin_window(spark, seed, broadcast, monkeypatch):
+    # Force several range buckets so the offsets path is exercised, and the
+    # shuffle join back when the score table is not broadcast.
     monkeypatch.setattr(ranking, "TARGET_SCORES_PER_BUCKET", 7)
+    if not broadcast:
+        monkeypatch.setattr(ranking, "BROADCAST_SCORE_ROWS", 0)
     rnd = random.Random(seed)
     pool = [float(rnd.randint(0, 40)) for _ in range(30)] + [None, float("nan")]
     rows = [(i, rnd.choice(pool)) for i in range(400)]

@@ -3,6 +3,7 @@
 import os
 
 import pyspark.sql.functions as F
+import pytest
 
 from pulseboard.schemas import USAGE_SCHEMA
 from pulseboard.sources.lake import Lake
@@ -10,34 +11,71 @@ from pulseboard.streaming import session_stream, usage_stream
 from tests.oracle import assert_same, sql_text
 
 
-def _land(spark, src, landing, parts):
-    """Split one table into several landing files (test input only)."""
-    df = spark.read.parquet(src).withColumn("__part", F.pmod(F.hash(*spark.read.parquet(src).columns[:1]), F.lit(parts)))
+def _pieces(spark, src, folder, parts):
+    """Split one table into several single-file pieces (test input only)."""
+    df = spark.read.parquet(src)
+    df = df.withColumn("__part", F.pmod(F.hash(df.columns[0]), F.lit(parts)))
+    paths = []
     for p in range(parts):
-        df.where(F.col("__part") == p).drop("__part").coalesce(1).write.mode("overwrite").parquet(f"{landing}/p{p}")
-        os.rename(f"{landing}/p{p}", f"{landing}/batch-{p}")
+        out = f"{folder}/piece-{p}"
+        df.where(F.col("__part") == p).drop("__part").coalesce(1).write.mode("overwrite").parquet(out)
+        paths.append([os.path.join(out, n) for n in os.listdir(out) if n.endswith(".parquet")][0])
+    return paths
 
 
-def test_bronze_stream_restart_gives_every_line_once(spark, sf_small, scratch):
+def _land(path, landing, name):
+    """Move one piece into the landing folder, as a producer would deliver it."""
+    os.makedirs(landing, exist_ok=True)
+    os.rename(path, os.path.join(landing, name))
+
+
+COLS = [f.name for f in USAGE_SCHEMA.fields]
+
+
+def test_bronze_stream_restart_picks_up_new_files_once(spark, sf_small, scratch):
+    pieces = _pieces(spark, sf_small + "/usage_records.parquet", scratch + "/pieces", 3)
     landing = scratch + "/landing"
-    _land(spark, sf_small + "/usage_records.parquet", landing, 3)
     lake = Lake(spark, scratch, "s")
-    src = landing + "/batch-0"
-    # First run sees one landed folder; a restart later sees the rest.
-    usage_stream.run_usage_stream(spark, src, lake, "bronze_stream")
+    _land(pieces[0], landing, "a.parquet")
+    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream")
     first = lake.read("bronze_stream").count()
-    assert first > 0
-    for p in (1, 2):
-        usage_stream.run_usage_stream(spark, landing + f"/batch-{p}", Lake(spark, scratch, "s"), f"bronze_stream_{p}")
+    # The job stops; two more files land; the restart resumes from its checkpoint.
+    _land(pieces[1], landing, "b.parquet")
+    _land(pieces[2], landing, "c.parquet")
+    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream")
+    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream")  # nothing new
+    raw = spark.read.parquet(sf_small + "/usage_records.parquet")
+    got = lake.read("bronze_stream").select(*COLS)
+    assert 0 < first < raw.count()
+    assert got.count() == raw.count()
+    assert got.exceptAll(raw).count() == 0 and raw.exceptAll(got).count() == 0
+    assert lake.read("bronze_stream").select("ingest_batch").distinct().count() == 3
+
+
+def test_bronze_stream_crash_inside_a_batch_is_replayed(spark, sf_small, scratch, monkeypatch):
+    pieces = _pieces(spark, sf_small + "/usage_records.parquet", scratch + "/pieces", 3)
+    landing = scratch + "/landing"
+    for i, p in enumerate(pieces):
+        _land(p, landing, f"{i}.parquet")
+    lake = Lake(spark, scratch, "c")
+    real = Lake.overwrite_partitions
+    calls = {"n": 0}
+
+    def failing(self, df, table, *args, **kwargs):
+        real(self, df, table, *args, **kwargs)
+        calls["n"] += 1
+        if calls["n"] == 3:  # second batch: its lines are written, its quarantine is not
+            raise RuntimeError("stopped in the middle of a batch")
+
+    monkeypatch.setattr(Lake, "overwrite_partitions", failing)
+    with pytest.raises(Exception):
+        usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream")
+    monkeypatch.setattr(Lake, "overwrite_partitions", real)
+    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream")
     raw = spark.read.parquet(sf_small + "/usage_records.parquet")
-    got = lake.read("bronze_stream").select(*[f.name for f in USAGE_SCHEMA.fields])
-    for p in (1, 2):
-        got = got.unionByName(lake.read(f"bronze_stream_{p}").select(*[f.name for f in USAGE_SCHEMA.fields]))
+    got = lake.read("bronze_stream").select(*COLS)
     assert got.count() == raw.count()
     assert got.exceptAll(raw).count() == 0 and raw.exceptAll(got).count() == 0
-    # Restarting with nothing new changes nothing.
-    usage_stream.run_usage_stream(spark, src, lake, "bronze_stream")
-    assert lake.read("bronze_stream").count() == first
 
 
 def test_batch_replay_is_idempotent(spark, sf_small, scratch):
@@ -53,19 +91,19 @@ def test_silver_stream_matches_reference_sql(spark, sf_small):
 
 
 def test_session_stream_in_pieces_matches_sql(spark, sf_small, scratch):
-    landing = scratch + "/sessions"
-    _land(spark, sf_small + "/app_sessions.parquet", landing, 3)
+    pieces = _pieces(spark, sf_small + "/app_sessions.parquet", scratch + "/sessions", 3)
     lake = Lake(spark, scratch, "x")
-    # Arrival order reversed, each piece in its own run, one piece replayed.
+    # Arrival order reversed, each piece in its own batch, one piece replayed.
     for p in (2, 0, 1):
-        batch = spark.read.parquet(f"{landing}/batch-{p}")
-        session_stream.process_session_batch(lake, batch, p)
-    session_stream.process_session_batch(lake, spark.read.parquet(f"{landing}/batch-0"), 0)
+        session_stream.process_session_batch(lake, spark.read.parquet(pieces[p]), p)
+    session_stream.process_session_batch(lake, spark.read.parquet(pieces[0]), 0)
     daily = lake.read(session_stream.DAILY).select(
         "user_id", "activity_date", "sessions", "total_minutes", "reels_minutes", "feed_minutes", "avg_session_minutes")
     assert_same(daily, sql_text("streaming_daily_usage"), sf_small)
     hourly = lake.read(session_stream.HOURLY).select("window_start", "surface", "active_users", "sessions")
     assert_same(hourly, sql_text("hourly_active_users"), sf_small)
+    store = lake.read(session_stream.STORE).drop("session_date")
+    assert_same(store, sql_text("session_stream_dedup"), sf_small)
 
 
 def test_session_jobs_match_sql(spark, sf_mid):
