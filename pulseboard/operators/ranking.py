@@ -30,8 +30,9 @@ from pulseboard.schemas import SCORE_COLUMN, TIER_COLUMN
 # Distinct scores per range bucket the running sum aims for.
 TARGET_SCORES_PER_BUCKET = 500_000
 MAX_BUCKETS = 512
-# Largest distinct-score table that is broadcast to the join back.
-BROADCAST_SCORE_ROWS = 2_000_000
+# Largest distinct-score table broadcast to the join back (two 8-byte fields a
+# row, about 64 MB at the limit); above it the join shuffles.
+BROADCAST_SCORE_ROWS = 4_000_000
 
 
 def _descending_bucket(score: Column, cuts_desc: list[float]) -> Column:
@@ -55,20 +56,29 @@ def score_rows_ahead(df: DataFrame, score_col: str = SCORE_COLUMN) -> tuple[Data
     number of distinct scores.
     """
     counts = df.groupBy(F.col(score_col).alias("score")).agg(F.count(F.lit(1)).alias("cnt"))
-    counts = counts.checkpoint(eager=True)  # read four times below; lineage cut
-    n_distinct = counts.count()
+    counts = counts.checkpoint(eager=True)  # read three times below; lineage cut
+
+    # One pass: distinct-score count, row count and a quantile grid of the scores.
+    grid = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
+    stats = counts.agg(
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.sum("cnt").alias("n_total"),
+        F.percentile_approx("score", grid, 1000 * MAX_BUCKETS).alias("q"),
+    ).first()
+    n_distinct, n_total = stats["n_distinct"], int(stats["n_total"] or 0)
 
     n_buckets = max(1, min(MAX_BUCKETS, n_distinct // TARGET_SCORES_PER_BUCKET))
     cuts: list[float] = []
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = sorted(set(counts.where(F.col("score").isNotNull()).approxQuantile("score", probs, 0.001)), reverse=True)
+    if n_buckets > 1 and stats["q"]:
+        step = MAX_BUCKETS / n_buckets
+        picked = [stats["q"][int(round(k * step)) - 1] for k in range(1, n_buckets)]
+        cuts = sorted({c for c in picked if c is not None}, reverse=True)
     null_bucket = len(cuts) + 1
     bucket = F.when(F.col("score").isNull(), F.lit(null_bucket)).otherwise(_descending_bucket(F.col("score"), cuts))
     bucketed = counts.withColumn("bucket", bucket)
 
     totals = bucketed.groupBy("bucket").agg(F.sum("cnt").alias("bucket_rows"))
-    # At most MAX_BUCKETS + 2 rows: ordering them in one task is bounded.
+    # At most MAX_BUCKETS + 1 rows: ordering them in one task is bounded.
     offsets = totals.select(
         "bucket",
         F.coalesce(
@@ -76,20 +86,14 @@ def score_rows_ahead(df: DataFrame, score_col: str = SCORE_COLUMN) -> tuple[Data
             F.lit(0),
         ).alias("offset"),
     )
-    n_total = totals.agg(F.sum("bucket_rows")).first()[0] or 0
-
     within = Window.partitionBy("bucket").orderBy(F.col("score").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ahead = (
-        bucketed.join(F.broadcast(offsets), "bucket")
-        .select(
-            "score",
-            (F.col("offset") + F.coalesce(F.sum("cnt").over(within), F.lit(0))).alias("rows_ahead"),
-        )
+    ahead = bucketed.join(F.broadcast(offsets), "bucket").select(
+        "score",
+        (F.col("offset") + F.coalesce(F.sum("cnt").over(within), F.lit(0))).alias("rows_ahead"),
     )
-    ahead = ahead.checkpoint(eager=True)
-    return ahead, int(n_total), n_distinct
+    return ahead, n_total, n_distinct
 
 
 def global_percent_rank(
