@@ -8,8 +8,8 @@ distinct score, how many rows have a strictly higher score.
 2. Cut the distinct scores into descending range buckets at approximate
    quantiles. Equal scores share a bucket; NULL gets the last bucket. The cuts
    only balance the work, they never change the result.
-3. Bucket totals (one row per bucket, a few hundred at most) give each bucket
-   the number of rows ahead of it.
+3. Bucket totals (one number per bucket, a few hundred at most) give each
+   bucket the number of rows ahead of it, as a literal lookup array.
 4. Inside a bucket a running sum over its distinct scores adds the rows ahead
    within the bucket.
 5. percentile = rows_ahead / max(n - 1, 1), joined back on the score with
@@ -77,21 +77,20 @@ def score_rows_ahead(df: DataFrame, score_col: str = SCORE_COLUMN) -> tuple[Data
     bucket = F.when(F.col("score").isNull(), F.lit(null_bucket)).otherwise(_descending_bucket(F.col("score"), cuts))
     bucketed = counts.withColumn("bucket", bucket)
 
-    totals = bucketed.groupBy("bucket").agg(F.sum("cnt").alias("bucket_rows"))
-    # At most MAX_BUCKETS + 1 rows: ordering them in one task is bounded.
-    offsets = totals.select(
-        "bucket",
-        F.coalesce(
-            F.sum("bucket_rows").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("offset"),
-    )
+    # Rows per bucket: at most MAX_BUCKETS + 1 numbers, so they are collected
+    # and turned into a literal array of offsets (rows in earlier buckets).
+    totals = dict(bucketed.groupBy("bucket").agg(F.sum("cnt")).collect())
+    offsets, running = [], 0
+    for b in range(null_bucket + 1):
+        offsets.append(running)
+        running += int(totals.get(b, 0) or 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("bucket") + 1)
     within = Window.partitionBy("bucket").orderBy(F.col("score").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ahead = bucketed.join(F.broadcast(offsets), "bucket").select(
+    ahead = bucketed.select(
         "score",
-        (F.col("offset") + F.coalesce(F.sum("cnt").over(within), F.lit(0))).alias("rows_ahead"),
+        (offset + F.coalesce(F.sum("cnt").over(within), F.lit(0))).alias("rows_ahead"),
     )
     return ahead, n_total, n_distinct
 
