@@ -56,9 +56,19 @@ def test_country_ranking_order(spark, sf_mid):
     assert_same(gold.country_risk_ranking(spark, sf_mid), sql_text("country_risk_ranking"), sf_mid, ordered=True)
 
 
-@pytest.mark.parametrize("name", ["risk_segmentation", "country_engagement_by_user", "silver_range_profile"])
-def test_odd_rows(spark, data_root, name):
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_on_odd_rows(spark, data_root, name):
+    """The copy of the tables with NULLs, repeated rows and repeated keys."""
     odd = data_root + "/odd"
-    fn = {"risk_segmentation": gold.risk_segmentation, "country_engagement_by_user": gold.country_engagement_by_user,
-          "silver_range_profile": gold.silver_range_profile}[name]
-    assert_same(fn(spark, odd), sql_text(name), odd)
+    assert_same(JOBS[name](spark, odd), sql_text(name), odd)
+
+
+def test_keyed_split_ignores_layout(spark, sf_mid):
+    users = ml.ratio_feature_table(spark, sf_mid).select("user_id")
+    from pulseboard.operators.features import with_split
+
+    a = with_split(users.repartition(1)).distinct()
+    b = with_split(users.repartition(13, "user_id")).distinct()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    per_user = a.groupBy("user_id").count().where("count > 1").count()
+    assert per_user == 0
