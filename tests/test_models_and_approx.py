@@ -91,3 +91,49 @@ def test_approx_quantiles_rank_error(spark, sf_mid):
             target = math.ceil(q * len(vals))
             ok = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ok and min(abs(i - target) for i in ok) <= 0.01 * len(vals) + 1e-9
+
+
+def test_accuracy_by_segment_brute_force(spark, sf_mid):
+    from collections import defaultdict
+
+    from pulseboard.plans.ml import _scored_rows
+
+    rows = _scored_rows(spark, sf_mid).select("country", "age", "gender", "label", "prediction").collect()
+
+    def band(age):
+        if age is None:
+            return "unknown"
+        for name, upper in (("13-17", 17), ("18-24", 24), ("25-34", 34), ("35-49", 49)):
+            if age <= upper:
+                return name
+        return "50+"
+
+    want = defaultdict(lambda: [0, 0])
+    for r in rows:
+        hit = int(r.prediction == float(r.label))
+        for key in (("country", r.country), ("age_band", band(r.age)), ("gender", r.gender)):
+            want[key][0] += 1
+            want[key][1] += hit
+    got = {(r.segment_type, r.segment_value): (r.rows, r.correct, r.accuracy)
+           for r in ml.accuracy_by_segment(spark, sf_mid).collect()}
+    assert set(got) == set(want)
+    for key, (n, c) in want.items():
+        assert got[key][:2] == (n, c) and math.isclose(got[key][2], c / n)
+
+
+def test_prediction_label_counts_match_scoring(spark, sf_mid):
+    dist = {r.addiction_risk_label: r.rows for r in ml.prediction_label_distribution(spark, sf_mid).collect()}
+    scored = ml.batch_scoring(spark, sf_mid)
+    assert sum(dist.values()) == scored.count()
+    for label, n in dist.items():
+        assert scored.where(F.col("addiction_risk_label") == label).count() == n
+
+
+def test_approx_tiers_close_to_exact_on_the_tables(spark, sf_mid):
+    keys = ["user_id", "country", "age", "gender"]
+    exact = gold.risk_segmentation(spark, sf_mid).select(*keys, F.col("risk_percentile").alias("exact"))
+    approx = gold.approx_risk_tiers(spark, sf_mid)
+    joined = approx.join(exact, [approx[k].eqNullSafe(exact[k]) for k in keys])
+    assert joined.count() == approx.count() == exact.count()
+    worst = joined.agg(F.max(F.abs(F.col("risk_percentile") - F.col("exact")))).first()[0]
+    assert worst <= 0.01
