@@ -29,10 +29,12 @@ STORE = "sessions_dedup"
 LATE = "sessions_too_late"
 DAILY = "daily_usage_stream"
 HOURLY = "hourly_active_stream"
+# Landed files per micro-batch.
+FILES_PER_BATCH = 100
 
 
 def session_landing_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(SESSIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -72,7 +74,7 @@ def process_session_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
 
 
 def run_session_stream(spark: SparkSession, landing_dir: str, lake: Lake, file_glob: str | None = None,
-                       files_per_batch: int = 1) -> None:
+                       files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process all session files landed so far, then stop; resumable from its checkpoint."""
     query = (
         session_landing_stream(spark, landing_dir, file_glob, files_per_batch)

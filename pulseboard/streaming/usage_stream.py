@@ -13,9 +13,12 @@ from pulseboard.sources.tables import conform
 
 DECLARED = [f.name for f in USAGE_SCHEMA.fields]
 BATCH_COL = "ingest_batch"
+# Landed files per micro-batch: a backlog is worked off in sizeable batches.
+FILES_PER_BATCH = 100
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files landing in a folder, read as a stream with the declared schema."""
     reader = spark.readStream.schema(USAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
@@ -45,7 +48,7 @@ def run_usage_stream(
     table: str,
     clean: bool = False,
     file_glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Process every file that has landed so far, then stop (available-now trigger).
 

@@ -37,13 +37,13 @@ def test_bronze_stream_restart_picks_up_new_files_once(spark, sf_small, scratch)
     landing = scratch + "/landing"
     lake = Lake(spark, scratch, "s")
     _land(pieces[0], landing, "a.parquet")
-    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream")
+    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream", files_per_batch=1)
     first = lake.read("bronze_stream").count()
     # The job stops; two more files land; the restart resumes from its checkpoint.
     _land(pieces[1], landing, "b.parquet")
     _land(pieces[2], landing, "c.parquet")
-    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream")
-    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream")  # nothing new
+    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream", files_per_batch=1)
+    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream", files_per_batch=1)  # nothing new
     raw = spark.read.parquet(sf_small + "/usage_records.parquet")
     got = lake.read("bronze_stream").select(*COLS)
     assert 0 < first < raw.count()
@@ -69,9 +69,9 @@ def test_bronze_stream_crash_inside_a_batch_is_replayed(spark, sf_small, scratch
 
     monkeypatch.setattr(Lake, "overwrite_partitions", failing)
     with pytest.raises(Exception):
-        usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream")
+        usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream", files_per_batch=1)
     monkeypatch.setattr(Lake, "overwrite_partitions", real)
-    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream")
+    usage_stream.run_usage_stream(spark, landing, lake, "bronze_stream", files_per_batch=1)
     raw = spark.read.parquet(sf_small + "/usage_records.parquet")
     got = lake.read("bronze_stream").select(*COLS)
     assert got.count() == raw.count()
