@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pulseboard.schemas import SCORE_COLUMN, TIER_COLUMN, USER_KEYS, USER_MEASURES
 
@@ -72,8 +73,6 @@ def rank_countries(countries: DataFrame) -> DataFrame:
     One row per country, so the global sort is over a few hundred rows at most;
     ``rank_position`` comes from that sort.
     """
-    from pyspark.sql.window import Window
-
     w = Window.orderBy(F.col("high_risk_percentage").desc_nulls_last(), F.col("country").asc_nulls_last())
     return countries.withColumn("rank_position", F.row_number().over(w).cast("int")).orderBy("rank_position")
 
@@ -102,3 +101,32 @@ def user_key_conflicts(users: DataFrame) -> DataFrame:
         F.count_distinct(F.array(F.col("gender"))).alias("genders"),
     )
     return agg.where(F.col("key_sets") > 1)
+
+
+def weekly_retention_cohorts(silver: DataFrame) -> DataFrame:
+    """Users by the week of their first activity, and the share active in each later week.
+
+    Lines are first reduced to distinct (user, week) pairs (a partial
+    aggregate, so the shared account becomes one row per week), the first
+    week per user comes from those pairs, and the per-cohort counts are a
+    join of two per-user tables and one aggregate. Weeks start on Monday.
+    """
+    day = F.col("activity_date")
+    week = F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+    active = silver.where(F.col("user_id").isNotNull()).select("user_id", week.alias("week")).distinct()
+    first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    counts = (
+        active.join(first, "user_id")
+        .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+        .groupBy("cohort_week", "week_offset")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    # One row per (cohort, offset): a few hundred rows per year of data.
+    cohort = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.select(
+        "cohort_week",
+        "week_offset",
+        cohort.alias("cohort_users"),
+        "active_users",
+        (F.col("active_users") / cohort).alias("retention"),
+    )

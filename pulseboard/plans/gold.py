@@ -20,6 +20,7 @@ from pulseboard.operators.cleaning import (
 )
 from pulseboard.operators.joins import attach_risk
 from pulseboard.operators.ranking import approx_risk_tiers as _approx_tiers
+from pulseboard.operators.reconcile import export_delivery_sla as _sla
 from pulseboard.operators.rollups import (
     country_engagement as _country,
     country_engagement_by_user as _country_by_user,
@@ -27,6 +28,7 @@ from pulseboard.operators.rollups import (
     rank_countries,
     score_summary,
     user_key_conflicts as _key_conflicts,
+    weekly_retention_cohorts as _cohorts,
 )
 from pulseboard.plans.layers import (
     GOLD_COUNTRIES,
@@ -164,8 +166,11 @@ def top_users_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_users(read_usage_lines(spark, data_dir))
 
 
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts by first activity week and their retention in later weeks."""
+    return _cohorts(silver_lines(spark, data_dir))
+
+
 def export_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per producer and week: export files, late deliveries and lines carried."""
-    from pulseboard.operators.reconcile import export_delivery_sla as _sla
-
     return _sla(read_usage_lines(spark, data_dir), read_exports(spark, data_dir))

@@ -44,6 +44,7 @@ JOBS = {
     "hourly_active_users": sessions_jobs.hourly_active_users,
     "session_usage_vs_export": sessions_jobs.session_usage_vs_export,
     "export_delivery_sla": gold.export_delivery_sla,
+    "weekly_retention_cohorts": gold.weekly_retention_cohorts,
 }
 
 
