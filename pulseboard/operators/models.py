@@ -27,29 +27,32 @@ def with_class_count(df: DataFrame, num_classes: int, label: str = "label") -> D
     return df.withColumn(label, F.col(label).cast("double").alias(label, metadata=meta))
 
 
-def _assembler(features: list[str]) -> VectorAssembler:
-    # Rows with a missing feature are filtered (and counted) before fitting;
-    # "skip" keeps scoring safe on any input.
-    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
+def _assembler(features: list[str], handle_invalid: str) -> VectorAssembler:
+    """Pack the features in order. "skip" drops rows with a missing feature
+    (the jobs count them beforehand); "error" fails on the first such row."""
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid=handle_invalid)
 
 
-def forest_pipeline(features: list[str], num_trees: int = 50, max_depth: int = 10, seed: int = SEED) -> Pipeline:
+def forest_pipeline(
+    features: list[str], num_trees: int = 50, max_depth: int = 10, seed: int = SEED, handle_invalid: str = "skip"
+) -> Pipeline:
     """Assembler plus random forest (Gini impurity), fitted and saved as one unit."""
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed, impurity="gini"
     )
-    return Pipeline(stages=[_assembler(features), rf])
+    return Pipeline(stages=[_assembler(features, handle_invalid), rf])
 
 
 def gbt_pipeline(
-    features: list[str], max_iter: int = 50, max_depth: int = 5, step: float = 0.1, seed: int = SEED
+    features: list[str], max_iter: int = 50, max_depth: int = 5, step: float = 0.1, seed: int = SEED,
+    handle_invalid: str = "skip",
 ) -> Pipeline:
     """Assembler plus gradient-boosted trees with logistic loss."""
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, stepSize=step,
         lossType="logistic", seed=seed,
     )
-    return Pipeline(stages=[_assembler(features), gbt])
+    return Pipeline(stages=[_assembler(features, handle_invalid), gbt])
 
 
 def fit(pipeline: Pipeline, train: DataFrame, num_classes: int) -> PipelineModel:

@@ -137,3 +137,18 @@ def test_approx_tiers_close_to_exact_on_the_tables(spark, sf_mid):
     assert joined.count() == approx.count() == exact.count()
     worst = joined.agg(F.max(F.abs(F.col("risk_percentile") - F.col("exact")))).first()[0]
     assert worst <= 0.01
+
+
+def test_missing_feature_rows_fail_only_when_asked(spark):
+    import pytest
+    from pyspark.ml.feature import VectorAssembler
+
+    from pulseboard.operators.models import forest_pipeline
+
+    # Made-up rows: one with a missing feature.
+    df = spark.createDataFrame([(1.0, 2.0, 0), (None, 1.0, 1), (3.0, 1.0, 1)], "a double, b double, label int")
+    skip = forest_pipeline(["a", "b"], num_trees=2, max_depth=2).getStages()[0]
+    assert isinstance(skip, VectorAssembler) and skip.transform(df).count() == 2
+    strict = forest_pipeline(["a", "b"], num_trees=2, max_depth=2, handle_invalid="error").getStages()[0]
+    with pytest.raises(Exception):
+        strict.transform(df).collect()
