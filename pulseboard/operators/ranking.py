@@ -63,7 +63,7 @@ def score_rows_ahead(df: DataFrame, score_col: str = SCORE_COLUMN) -> tuple[Data
     stats = counts.agg(
         F.count(F.lit(1)).alias("n_distinct"),
         F.sum("cnt").alias("n_total"),
-        F.percentile_approx("score", grid, 1000 * MAX_BUCKETS).alias("q"),
+        F.percentile_approx("score", grid, 10_000).alias("q"),  # cuts only balance buckets
     ).first()
     n_distinct, n_total = stats["n_distinct"], int(stats["n_total"] or 0)
 
