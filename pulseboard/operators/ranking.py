@@ -177,3 +177,79 @@ def approx_risk_tiers(users: DataFrame, high: float = 0.20, medium: float = 0.50
     """Risk tiers from the approximate percent rank; no global sort."""
     ranked = approx_percent_rank(users, SCORE_COLUMN, "risk_percentile")
     return ranked.withColumn(TIER_COLUMN, tier_from_percentile("risk_percentile", high, medium))
+
+
+# Quantile cuts per group for the grouped rank; duplicates collapse.
+GROUP_BUCKETS = 64
+# Largest number of groups whose cuts are broadcast.
+BROADCAST_GROUPS = 100_000
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on keys where NULL matches NULL; keeps the left side's key columns."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond).drop(*[f"__r_{k}" for k in keys])
+
+
+def grouped_percent_rank(
+    df: DataFrame, groups: list[str], score_col: str = SCORE_COLUMN, out_col: str = "risk_percentile"
+) -> DataFrame:
+    """Percent rank by descending score within each group, distributed.
+
+    The same scheme as the global rank, per group: distinct (group, score)
+    counts are cut into range buckets at each group's approximate quantiles,
+    rows ahead come from per-bucket offsets plus a running sum inside the
+    bucket, and the result is joined back on (group, score). No task holds a
+    whole group, so a group with a third of the rows is spread over its
+    buckets. Equal scores share a value, NULL scores rank last, and a group
+    of one row gets 0.
+    """
+    df = df.checkpoint(eager=True)
+    counts = df.groupBy(*groups, F.col(score_col).alias("score")).agg(F.count(F.lit(1)).alias("cnt"))
+    counts = counts.checkpoint(eager=True)
+    grid = [i / GROUP_BUCKETS for i in range(1, GROUP_BUCKETS)]
+    per_group = counts.groupBy(*groups).agg(
+        F.sum("cnt").alias("n_group"),
+        F.array_sort(F.array_distinct(F.percentile_approx("score", grid, 10_000)), lambda a, b: F.when(a > b, -1).when(a < b, 1).otherwise(0)).alias("cuts"),
+    )
+    n_groups = per_group.count()
+    per_group_b = F.broadcast(per_group) if n_groups <= BROADCAST_GROUPS else per_group
+    bucketed = _join_null_safe(counts, per_group_b, groups).withColumn(
+        "bucket",
+        F.when(F.col("score").isNull(), F.lit(GROUP_BUCKETS + 1)).otherwise(
+            F.size(F.filter(F.coalesce(F.col("cuts"), F.array().cast("array<double>")), lambda c: c > F.col("score")))
+        ),
+    )
+    totals = bucketed.groupBy(*groups, "bucket").agg(F.sum("cnt").alias("bucket_rows"))
+    # One row per (group, bucket): at most GROUP_BUCKETS + 2 rows in each window partition.
+    offsets = totals.select(
+        *groups,
+        "bucket",
+        F.coalesce(
+            F.sum("bucket_rows").over(
+                Window.partitionBy(*groups).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("offset"),
+    )
+    offsets = F.broadcast(offsets) if n_groups <= BROADCAST_GROUPS // (GROUP_BUCKETS + 2) else offsets
+    within = Window.partitionBy(*groups, "bucket").orderBy(F.col("score").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = _join_null_safe(bucketed, offsets, [*groups, "bucket"]).select(
+        *[F.col(g).alias(f"__g_{g}") for g in groups],
+        F.col("score").alias("__score"),
+        (
+            (F.col("offset") + F.coalesce(F.sum("cnt").over(within), F.lit(0)))
+            / F.greatest(F.col("n_group") - 1, F.lit(1)).cast("double")
+        ).alias(out_col),
+    )
+    cond = F.col(score_col).eqNullSafe(F.col("__score"))
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"__g_{g}"))
+    joined = df.join(ranks, cond, "left")
+    return joined.drop("__score", *[f"__g_{g}" for g in groups])

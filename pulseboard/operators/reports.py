@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pulseboard.functions.encodings import age_band
+from pulseboard.functions.encodings import age_band, tier_from_percentile
+from pulseboard.operators.ranking import grouped_percent_rank
 from pulseboard.schemas import TIER_COLUMN
 
 
@@ -125,3 +126,25 @@ def accuracy_by_segment(scored: DataFrame) -> DataFrame:
         F.sum("correct").cast("bigint").alias("correct"),
     )
     return counts.withColumn("accuracy", F.col("correct") / F.col("rows"))
+
+
+def risk_tier_drift(silver: DataFrame, high: float = 0.20, medium: float = 0.50) -> DataFrame:
+    """How many users move between tiers from one activity month to the next.
+
+    Each user's mean engagement score per month is ranked within the month
+    (distributed grouped percent rank) and tiered with the usual cuts; the
+    tiers of consecutive months are paired by a join on (user, month), which
+    is one-to-one because both sides hold one row per user and month.
+    """
+    monthly = silver.where(F.col("user_id").isNotNull()).groupBy(
+        "user_id", F.trunc("activity_date", "month").alias("month")
+    ).agg(F.avg("user_engagement_score").alias("score"))
+    ranked = grouped_percent_rank(monthly, ["month"], "score", "pct")
+    tiers = ranked.select("user_id", "month", tier_from_percentile("pct", high, medium).alias("tier"))
+    prev = tiers.select(
+        "user_id", F.col("month").alias("from_month"), F.col("tier").alias("from_tier"),
+        F.add_months("month", 1).alias("to_month"),
+    )
+    nxt = tiers.select("user_id", F.col("month").alias("to_month"), F.col("tier").alias("to_tier"))
+    pairs = prev.join(nxt, ["user_id", "to_month"])
+    return pairs.groupBy("from_month", "to_month", "from_tier", "to_tier").agg(F.count(F.lit(1)).alias("users"))

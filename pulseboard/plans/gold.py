@@ -166,6 +166,11 @@ def top_users_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_users(read_usage_lines(spark, data_dir))
 
 
+def risk_tier_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users moving between risk tiers from one activity month to the next."""
+    return reports.risk_tier_drift(silver_lines(spark, data_dir))
+
+
 def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts by first activity week and their retention in later weeks."""
     return _cohorts(silver_lines(spark, data_dir))

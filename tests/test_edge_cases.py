@@ -172,3 +172,16 @@ def test_split_bucket_is_the_md5_rule(spark):
     want = [int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 100 for i in ids]
     assert got == want
     assert _values(spark, [None], "bigint", split_bucket) == [None]
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_grouped_rank_equals_builtin_window(spark, seed):
+    rnd = random.Random(seed)
+    pool = [float(rnd.randint(0, 60)) for _ in range(80)] + [None, float("nan")]
+    # Made-up rows: group "a" holds most of them, "c" has one row, one group key is NULL.
+    rows = [(i, rnd.choice(["a", "a", "a", "b", None]), rnd.choice(pool)) for i in range(600)] + [(999, "c", 1.0)]
+    df = spark.createDataFrame(rows, "id int, g string, engagement_score double").repartition(4)
+    ours = {r.id: r.risk_percentile for r in ranking.grouped_percent_rank(df, ["g"]).collect()}
+    w = Window.partitionBy("g").orderBy(F.col("engagement_score").desc())
+    ref = {r.id: r.p for r in df.select("id", F.percent_rank().over(w).alias("p")).collect()}
+    assert ours == ref

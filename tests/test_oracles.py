@@ -45,6 +45,7 @@ JOBS = {
     "session_usage_vs_export": sessions_jobs.session_usage_vs_export,
     "export_delivery_sla": gold.export_delivery_sla,
     "weekly_retention_cohorts": gold.weekly_retention_cohorts,
+    "risk_tier_drift": gold.risk_tier_drift,
 }
 
 
