@@ -67,3 +67,37 @@ def export_delivery_sla(lines: DataFrame, exports: DataFrame) -> DataFrame:
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
     )
     return agg.withColumn("late_share", F.col("late_files") / F.col("files"))
+
+
+def app_version_adoption(lines: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per UTC week and app version: active users in the usage lines and in the session log.
+
+    Each source is reduced to distinct (week, version, user) triples and
+    counted, shares are taken over the week's active users of that source,
+    and the two sides meet in a full outer join on (week, version).
+    """
+    def adoption(df: DataFrame, day: F.Column, prefix: str) -> DataFrame:
+        triples = df.where(F.col("user_id").isNotNull()).select(
+            _week_start(day).alias("week_start"), "app_version", "user_id"
+        ).distinct()
+        per_version = triples.groupBy("week_start", "app_version").agg(F.count(F.lit(1)).alias(f"{prefix}_users"))
+        per_week = triples.groupBy("week_start").agg(F.count_distinct("user_id").alias(f"{prefix}_week_users"))
+        joined = per_version.join(per_week, "week_start")
+        return joined.select(
+            "week_start", "app_version", f"{prefix}_users",
+            (F.col(f"{prefix}_users") / F.col(f"{prefix}_week_users")).alias(f"{prefix}_share"),
+        )
+
+    a = adoption(lines, F.col("activity_date"), "line")
+    b = adoption(sessions.dropDuplicates(["session_id"]), utc_date("started_at"), "session")
+    joined = a.join(
+        b, [a.week_start.eqNullSafe(b.week_start), a.app_version.eqNullSafe(b.app_version)], "full_outer"
+    )
+    return joined.select(
+        F.coalesce(a.week_start, b.week_start).alias("week_start"),
+        F.when(a.week_start.isNotNull(), a.app_version).otherwise(b.app_version).alias("app_version"),
+        F.coalesce(a.line_users, F.lit(0)).cast("bigint").alias("line_users"),
+        a.line_share,
+        F.coalesce(b.session_users, F.lit(0)).cast("bigint").alias("session_users"),
+        b.session_share,
+    )

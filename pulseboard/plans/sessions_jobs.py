@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.operators import sessions as ses
+from pulseboard.operators.reconcile import app_version_adoption as _adoption
 from pulseboard.operators.reconcile import session_usage_vs_export as _vs_export
 from pulseboard.plans.layers import silver_lines
-from pulseboard.sources.tables import read_sessions
+from pulseboard.sources.tables import read_sessions, read_usage_lines
 
 
 def daily_usage_from_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,8 @@ def session_usage_vs_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported daily minutes against the minutes the session log shows, per user-day."""
     daily = ses.daily_usage_from_sessions(read_sessions(spark, data_dir))
     return _vs_export(silver_lines(spark, data_dir), daily)
+
+
+def app_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of active users per app version, in usage lines and session log."""
+    return _adoption(read_usage_lines(spark, data_dir), read_sessions(spark, data_dir))

@@ -46,6 +46,7 @@ JOBS = {
     "export_delivery_sla": gold.export_delivery_sla,
     "weekly_retention_cohorts": gold.weekly_retention_cohorts,
     "risk_tier_drift": gold.risk_tier_drift,
+    "app_version_adoption": sessions_jobs.app_version_adoption,
 }
 
 
