@@ -23,7 +23,9 @@ from pulseboard.sources.profile import table_profile as _profile
 from pulseboard.sources.tables import conform, read_exports, read_path, read_usage_lines, table_path
 
 DECLARED = [f.name for f in USAGE_SCHEMA.fields]
-# Pending sets up to this many exports are broadcast to the line scan.
+# Pending batches up to this many exports filter the line scan directly;
+# up to the second number they are broadcast to a semi-join.
+PUSHDOWN_EXPORTS = 10_000
 BROADCAST_EXPORTS = 100_000
 
 
@@ -95,9 +97,20 @@ def _pending_exports(spark: SparkSession, data_dir: str, lake: Lake, log_table:
 
 
 def _lines_of(spark: SparkSession, data_dir: str, pending: DataFrame) -> DataFrame:
+    """The landed lines of the pending exports.
+
+    A batch of up to PUSHDOWN_EXPORTS files becomes an IN filter that reaches
+    the Parquet scan (row groups of other exports are skipped by their
+    statistics); larger batches use a semi-join, broadcast below a counted size.
+    """
+    lines = read_usage_lines(spark, data_dir)
+    n = pending.count()
+    if n <= PUSHDOWN_EXPORTS:
+        ids = [r[0] for r in pending.select("export_id").collect()]
+        return lines.where(F.col("export_id").isin(ids)).select(*DECLARED)
     ids = pending.select("export_id")
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_EXPORTS else ids
-    return read_usage_lines(spark, data_dir).join(ids, "export_id", "left_semi").select(*DECLARED)
+    ids = F.broadcast(ids) if n <= BROADCAST_EXPORTS else ids
+    return lines.join(ids, "export_id", "left_semi").select(*DECLARED)
 
 
 def _log(lake: Lake, pending: DataFrame, log_table: str, run: int | None = None) -> None:
