@@ -43,7 +43,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     table = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(table)))
+        for name in sorted(table):
+            summary = (table[name].__doc__ or "").strip().splitlines()
+            print(f"{name:36s} {summary[0] if summary else ''}")
         return
     if args.job not in table or not args.data_dir:
         parser.error(f"unknown job or missing data_dir: {args.job}")

@@ -98,26 +98,32 @@ def user_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard headline: total users, high-risk users, mean daily minutes, high-risk share."""
     return reports.headline_kpis(segmentation(spark, data_dir))
 
 
 def risk_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and percentage per risk tier."""
     return reports.risk_share(segmentation(spark, data_dir))
 
 
 def behavior_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily, reels, feed and session time per risk tier."""
     return reports.behavior_by_risk(segmentation(spark, data_dir))
 
 
 def country_risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: high-risk rate and its share of all high-risk rows."""
     return reports.country_risk_concentration(segmentation(spark, data_dir))
 
 
 def risk_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-risk rate per age band."""
     return reports.risk_by_age_band(segmentation(spark, data_dir))
 
 
 def reels_heavy_lift(spark: SparkSession, data_dir: str, threshold: float = 60.0) -> DataFrame:
+    """High-risk rate above and at or below a reels-time threshold, and their ratio."""
     return reports.reels_heavy_lift(segmentation(spark, data_dir), threshold)
 
 
@@ -127,42 +133,52 @@ def approx_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and estimated distinct users per country (sketch; exact for small countries)."""
     return _approx_distinct(read_usage_lines(spark, data_dir))
 
 
 def approx_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of cleaned daily minutes per country, from sketches."""
     return _approx_quantiles(silver_lines(spark, data_dir))
 
 
 def silver_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and maximum of cleaned age, sleep and body-mass index."""
     return range_profile(silver_lines(spark, data_dir))
 
 
 def cleaning_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned column: values missing on arrival, values the rules nulled, values kept."""
     return _null_audit(read_usage_lines(spark, data_dir))
 
 
 def category_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count of every cleaned category, flag and country value, to spot unmerged spellings."""
     return _category_profile(silver_lines(spark, data_dir))
 
 
 def daily_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per activity day: lines, distinct active users and mean cleaned usage."""
     return _daily_trend(silver_lines(spark, data_dir))
 
 
 def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-days delivered as more than one line: re-deliveries versus conflicting versions."""
     return _duplicates(read_usage_lines(spark, data_dir))
 
 
 def export_manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines, repeats, days covered, delivery delay and late lines."""
     return _manifest(read_usage_lines(spark, data_dir), read_exports(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per activity day: lines on time and late (more than two days after the day)."""
     return _late(read_usage_lines(spark, data_dir))
 
 
 def top_users_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 users with the most lines: shared or automated accounts that skew rollups."""
     return _top_users(read_usage_lines(spark, data_dir))
 
 

@@ -51,6 +51,7 @@ def load_bronze(spark: SparkSession, data_dir: str, lake: Lake | None = None, ts
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed line, typed and stamped, into the bronze layer (replacing it)."""
     return load_bronze(spark, data_dir)
 
 
@@ -68,6 +69,7 @@ def load_silver(spark: SparkSession, bronze: DataFrame, lake: Lake) -> DataFrame
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the bronze layer into silver; every line kept, flags as booleans."""
     lake = lake_for(spark, data_dir)
     silver = load_silver(spark, _bronze(spark, data_dir, lake), lake)
     return silver.select(*DECLARED)
@@ -189,6 +191,7 @@ def silver_latest_run(spark: SparkSession, data_dir: str, lake: Lake, max_export
 
 
 def silver_latest_upsert(spark: SparkSession, data_dir: str, max_exports: int | None = None) -> DataFrame:
+    """Silver with one current line per user and day, merged export by export."""
     lake = lake_for(spark, data_dir)
     while silver_latest_run(spark, data_dir, lake, max_exports):
         pass
@@ -223,6 +226,7 @@ def rollup_run(spark: SparkSession, data_dir: str, lake: Lake, max_exports: int
 
 
 def incremental_user_rollup(spark: SparkSession, data_dir: str, max_exports: int | None = None) -> DataFrame:
+    """Per-user rollup kept current export by export from stored running sums."""
     lake = lake_for(spark, data_dir)
     while rollup_run(spark, data_dir, lake, max_exports):
         pass

@@ -47,38 +47,47 @@ _summaries: dict[tuple[str, str, str], dict] = {}
 # -- feature tables -----------------------------------------------------
 
 def high_risk_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary high-risk flag beside five usage averages and age."""
     return feat.high_risk_feature_table(segmentation(spark, data_dir))
 
 
 def tier_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-feature three-class training table."""
     return feat.tier_feature_table(segmentation(spark, data_dir))
 
 
 def ratio_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-feature binary training table (ratios, scaled age, gender flag, label)."""
     return feat.ratio_feature_table(segmentation(spark, data_dir))
 
 
 def tier_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (tier, three-class label, binary label) combination."""
     return feat.tier_label_audit(segmentation(spark, data_dir))
 
 
 def gender_encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned gender values with their ternary and binary codes and row counts."""
     return feat.gender_encoding_audit(segmentation(spark, data_dir))
 
 
 def binary_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class balance of the binary high-risk label."""
     return feat.binary_label_distribution(segmentation(spark, data_dir))
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user id with its stable hash bucket and train/test split."""
     return feat.keyed_split(segmentation(spark, data_dir))
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split: usable rows, skipped rows, positives and the majority-class rate."""
     return feat.split_summary(ratio_feature_table(spark, data_dir))
 
 
 def incomplete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows that cannot be used, naming the missing features."""
     return feat.incomplete_feature_rows(ratio_feature_table(spark, data_dir))
 
 
@@ -133,6 +142,7 @@ def _key(spark: SparkSession, lake: Lake, name: str) -> tuple[str, str, str]:
 
 
 def model_path(lake: Lake, name: str) -> str:
+    """Where a named model of this input is saved."""
     return lake.path("models") + "/" + name
 
 
@@ -186,6 +196,7 @@ def train_and_save(spark, lake, name, pipeline, rows, features, num_classes, run
 
 
 def tier_forest(spark: SparkSession, data_dir: str):
+    """The three-class tier forest and its evaluation, fitted once per application."""
     return _train(
         spark, data_dir, "tier_forest", mdl.forest_pipeline(feat.TIER_FEATURES),
         tier_rows(_ratio_input(spark, data_dir)), feat.TIER_FEATURES, 3, TIER_RUN,
@@ -193,6 +204,7 @@ def tier_forest(spark: SparkSession, data_dir: str):
 
 
 def risk_forest(spark: SparkSession, data_dir: str):
+    """The deployed binary forest and its evaluation, fitted once per application."""
     return _train(
         spark, data_dir, "risk_forest", mdl.forest_pipeline(feat.RATIO_FEATURES),
         _ratio_input(spark, data_dir), feat.RATIO_FEATURES, 2, RISK_RUN,
@@ -200,6 +212,7 @@ def risk_forest(spark: SparkSession, data_dir: str):
 
 
 def risk_gbt(spark: SparkSession, data_dir: str):
+    """The boosted-tree model and its evaluation, fitted once per application."""
     return _train(
         spark, data_dir, "risk_gbt", mdl.gbt_pipeline(feat.RATIO_FEATURES),
         _ratio_input(spark, data_dir), feat.RATIO_FEATURES, 2, None,
@@ -257,6 +270,7 @@ def tier_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of impurity decrease of each of the binary forest's ten features."""
     model, _ = risk_forest(spark, data_dir)
     return _importance(spark, model, feat.RATIO_FEATURES).orderBy("rank_position")
 
@@ -307,6 +321,7 @@ def score_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions per predicted risk label."""
     preds = mdl.prediction_table(_scored_rows(spark, data_dir), PREDICTION_KEEP)
     return preds.groupBy("addiction_risk_label").agg(F.count(F.lit(1)).alias("rows"))
 

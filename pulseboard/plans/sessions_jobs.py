@@ -12,18 +12,22 @@ from pulseboard.sources.tables import read_sessions, read_usage_lines
 
 
 def daily_usage_from_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and UTC day: sessions, total, reels and feed minutes, mean length."""
     return ses.daily_usage_from_sessions(read_sessions(spark, data_dir))
 
 
 def surface_time_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: minutes on each app surface and the reels share."""
     return ses.surface_time_by_user(read_sessions(spark, data_dir))
 
 
 def session_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start date: repeated deliveries, unclosed, backwards, userless and late sessions."""
     return ses.session_quality_audit(read_sessions(spark, data_dir))
 
 
 def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour and surface: distinct active users and sessions."""
     return ses.hourly_active_users(read_sessions(spark, data_dir))
 
 

@@ -35,6 +35,7 @@ FILES_PER_BATCH = 100
 
 def session_landing_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Session log files landing in a folder, read as a stream with the declared schema."""
     reader = spark.readStream.schema(SESSIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
