@@ -25,10 +25,17 @@ def tier_distribution(seg: DataFrame, risk_col: str = TIER_COLUMN) -> DataFrame:
 
 def headline_kpis(df: DataFrame, risk_col: str = TIER_COLUMN) -> DataFrame:
     """Total users, high-risk users, mean daily minutes and the high-risk share."""
-    out = df.agg(
-        F.count_distinct("user_id").alias("total_users"),
-        F.count_distinct(F.when(F.col(risk_col) == "High", F.col("user_id"))).alias("high_risk_users"),
-        F.avg("avg_daily_minutes").alias("avg_daily_minutes"),
+    # One row per user first (partial sums, and whether any row is High), so
+    # the two distinct counts need no row replication.
+    per_user = df.groupBy("user_id").agg(
+        F.sum("avg_daily_minutes").alias("m_sum"),
+        F.count("avg_daily_minutes").alias("m_n"),
+        F.max((F.col(risk_col) == "High").cast("int")).alias("high"),
+    )
+    out = per_user.agg(
+        F.count("user_id").alias("total_users"),
+        F.count_if(F.col("user_id").isNotNull() & (F.col("high") == 1)).alias("high_risk_users"),
+        F.try_divide(F.sum("m_sum"), F.sum("m_n").cast("double")).alias("avg_daily_minutes"),
     )
     return out.withColumn(
         "high_risk_share", F.try_divide(F.col("high_risk_users").cast("double"), F.col("total_users").cast("double"))

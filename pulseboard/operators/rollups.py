@@ -50,20 +50,34 @@ def country_engagement(enriched: DataFrame) -> DataFrame:
     return agg.withColumn("high_risk_percentage", _pct(F.col("high_risk_users"), F.col("total_users")))
 
 
-def country_engagement_by_user(segmented: DataFrame) -> DataFrame:
-    """Per country, high-risk share counted by distinct users (never above 100).
+def _per_user_then_group(rows: DataFrame, group: list[str], means: list[tuple[str, str]]) -> DataFrame:
+    """Distinct users, distinct high-risk users and row means per group, without Expand.
 
-    Both distinct counts go through one expand-and-aggregate plan; the
-    partial aggregate on (country, user) removes the shared account's
-    repeated rows before the shuffle on country.
+    Two distinct counts in one aggregate make Spark replicate every row once
+    per distinct expression before the shuffle. Here rows are first reduced
+    to one per (group, user) -- carrying partial sums and counts and whether
+    the user has a High row -- and the second aggregate counts those.
     """
-    agg = segmented.groupBy("country").agg(
-        F.count_distinct("user_id").alias("total_users"),
-        F.avg("avg_daily_minutes").alias("avg_daily_minutes"),
-        F.avg("avg_sessions_per_day").alias("avg_sessions_per_day"),
-        F.avg(SCORE_COLUMN).alias("avg_engagement_score"),
-        F.count_distinct(F.when(F.col(TIER_COLUMN) == "High", F.col("user_id"))).alias("high_risk_users"),
+    per_user = rows.groupBy(*group, "user_id").agg(
+        *[F.sum(src).alias(f"{out}__sum") for src, out in means],
+        *[F.count(src).alias(f"{out}__n") for src, out in means],
+        F.max((F.col(TIER_COLUMN) == "High").cast("int")).alias("__high"),
     )
+    known = F.col("user_id").isNotNull()
+    return per_user.groupBy(*group).agg(
+        F.count("user_id").alias("total_users"),
+        *[F.try_divide(F.sum(f"{out}__sum"), F.sum(f"{out}__n").cast("double")).alias(out) for _, out in means],
+        F.count_if(known & (F.col("__high") == 1)).alias("high_risk_users"),
+    )
+
+
+def country_engagement_by_user(segmented: DataFrame) -> DataFrame:
+    """Per country, high-risk share counted by distinct users (never above 100)."""
+    means = [("avg_daily_minutes", "avg_daily_minutes"), ("avg_sessions_per_day", "avg_sessions_per_day"),
+             (SCORE_COLUMN, "avg_engagement_score")]
+    agg = _per_user_then_group(segmented, ["country"], means)
+    agg = agg.select("country", "total_users", "avg_daily_minutes", "avg_sessions_per_day",
+                     "avg_engagement_score", "high_risk_users")
     return agg.withColumn("high_risk_percentage", _pct(F.col("high_risk_users"), F.col("total_users")))
 
 

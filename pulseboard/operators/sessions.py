@@ -127,5 +127,6 @@ def hourly_active_users(sessions: DataFrame) -> DataFrame:
         utc_hour_start("started_at").alias("window_start"), surface_norm().alias("surface")
     ).agg(
         F.count_distinct("user_id").alias("active_users"),
-        F.count_distinct("session_id").alias("sessions"),
+        # Rows are unique per session after deduplication.
+        F.count(F.lit(1)).alias("sessions"),
     )

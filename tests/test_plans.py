@@ -29,3 +29,9 @@ def test_segmentation_has_no_single_partition_exchange(spark, sf_small):
 def test_no_python_evaluation(spark, sf_small, fn):
     plan = _plan(fn(spark, sf_small))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("fn", [gold.country_risk_ranking, gold.headline_kpis, sessions_jobs.hourly_active_users,
+                                gold.daily_usage_trend, gold.top_users_by_lines])
+def test_distinct_counts_do_not_replicate_rows(spark, sf_small, fn):
+    assert "Expand" not in _plan(fn(spark, sf_small))
