@@ -4,15 +4,29 @@ Each layer table is written once, as a Parquet dataset below the shared
 storage root, and registered as an external catalog table over that same
 path. Path readers and catalog readers see the same files, and a restarted
 application with an empty catalog re-registers the tables idempotently.
+
+A full replacement writes a new version folder (``v=<time>-<id>``) and then
+points the catalog table at it; readers take the newest committed version.
+The switch is atomic, a result computed from the table itself needs no
+staging, and a DataFrame that still reads an earlier version keeps working.
+Tables maintained by partition overwrite (incremental loads, stream sinks)
+are written in place, because replacing a partition is what makes their
+writes idempotent.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.session import dataset_key, ensure_checkpoint_dir, storage_root
 
 
+VERSION_PREFIX = "v="
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -45,18 +59,40 @@ class Lake:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def exists(self, table: str) -> bool:
-        """True when a write of the table has committed.
+    def _committed(self, path: str) -> bool:
+        fs, p = self._fs(path + "/_SUCCESS")
+        return bool(fs.exists(p))
 
-        A plain overwrite leaves a _SUCCESS marker. A dynamic partition
-        overwrite moves finished partition folders into place only at commit
-        (and leaves no marker at the root), so a visible partition folder is
-        committed data too.
-        """
+    def versions(self, table: str) -> list[str]:
+        """Committed version folders of a versioned table, oldest first."""
+        fs, p = self._fs(self.path(table))
+        if not fs.exists(p):
+            return []
+        names = [
+            st.getPath().getName()
+            for st in fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)
+        ]
+        return sorted(n for n in names if self._committed(self.path(table) + "/" + n))
+
+    def current_path(self, table: str) -> str | None:
+        """Where the table's current rows are, or None when it was never written."""
         try:
-            fs, p = self._fs(self.path(table))
+            versions = self.versions(table)
         except Exception:  # no JVM gateway (Spark Connect): fall back to a schema probe
-            return self._readable(table)
+            return self.path(table) if self._readable_path(self.path(table)) else None
+        if versions:
+            return self.path(table) + "/" + versions[-1]
+        return self.path(table) if self._in_place_exists(table) else None
+
+    def _in_place_exists(self, table: str) -> bool:
+        """A table written in place: a _SUCCESS marker, or committed partition folders.
+
+        A dynamic partition overwrite moves finished partition folders into
+        place only at commit (and leaves no marker at the root), so a visible
+        partition folder is committed data too.
+        """
+        fs, p = self._fs(self.path(table))
         if not fs.exists(p):
             return False
         for status in fs.listStatus(p):
@@ -65,9 +101,13 @@ class Lake:
                 return True
         return False
 
-    def _readable(self, table: str) -> bool:
+    def exists(self, table: str) -> bool:
+        """True when a write of the table has committed."""
+        return self.current_path(table) is not None
+
+    def _readable_path(self, path: str) -> bool:
         try:
-            self.read(table).schema
+            self.spark.read.format(self.fmt).load(path).schema
             return True
         except Exception:
             return False
@@ -80,11 +120,11 @@ class Lake:
         )
 
     def register(self, table: str) -> None:
-        """Create the catalog table over the stored path if it is absent, and refresh it."""
+        """Point the catalog table at the table's current rows."""
         self.create_namespace()
         name = _quote(self.name(table))
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {self.fmt} LOCATION '{self.path(table)}'")
-        self.spark.catalog.refreshTable(self.name(table))
+        self.drop_table(table)
+        self.spark.sql(f"CREATE TABLE {name} USING {self.fmt} LOCATION '{self.current_path(table)}'")
 
     def drop_table(self, table: str) -> None:
         """Drop the catalog entry if present; the stored files stay."""
@@ -94,28 +134,26 @@ class Lake:
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table's rows and schema with ``df``; return a scan of the result.
 
-        The rows are written once to the path; the catalog table is (re)created
-        over it, so a changed schema replaces the stored one.
+        The rows go to a new version folder; once that write has committed,
+        the catalog table is re-pointed at it, so a changed schema replaces
+        the stored one and readers never see a half-written table.
         """
-        writer = df.write.mode("overwrite").format(self.fmt)
+        version = f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        path = self.path(table) + "/" + version
+        writer = df.write.mode("errorifexists").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(table))
-        self.drop_table(table)
+        writer.save(path)
         self.register(table)
-        return self.read(table)
+        return self.spark.read.format(self.fmt).load(path)
 
     def replace_from_itself(self, df: DataFrame, table: str) -> DataFrame:
         """Overwrite a table with a result computed from that same table.
 
-        Spark refuses to overwrite a path it is reading, so the result is first
-        staged with a reliable checkpoint (in the shared checkpoint folder),
-        which cuts its lineage to the table; then the table is overwritten from
-        the staged copy. The swap is not atomic: a failure during the final
-        write leaves the staged copy, not the table.
+        The result lands in a new version while ``df`` still reads the
+        current one, so no staging copy is needed and the switch is atomic.
         """
-        staged = df.checkpoint(eager=True)
-        return self.overwrite(staged, table)
+        return self.overwrite(df, table)
 
     def create_if_absent(self, df: DataFrame, table: str) -> DataFrame:
         """Write the table only when it has never been written; else keep it."""
@@ -154,7 +192,11 @@ class Lake:
 
     # -- reads -----------------------------------------------------------
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(table))
+        """Scan the table's current rows."""
+        path = self.current_path(table)
+        if path is None:
+            raise FileNotFoundError(f"table {self.name(table)} has not been written")
+        return self.spark.read.format(self.fmt).load(path)
 
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
