@@ -87,17 +87,17 @@ def top_users_by_lines(raw: DataFrame, k: int = 20) -> DataFrame:
     The per-user counts are reduced with a top-k (per-partition heaps merged
     into one of size k), so no step orders all users.
     """
-    total = raw.agg(F.count(F.lit(1)).alias("all_lines"))
+    all_lines = raw.count()  # one number for the share denominator
     per_user = raw.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("activity_date").alias("active_days"),
     )
     top = per_user.orderBy(F.col("lines").desc(), F.col("user_id").asc()).limit(k)
-    ranked = top.crossJoin(F.broadcast(total)).select(
+    ranked = top.select(
         "user_id",
         "lines",
         "active_days",
-        (F.col("lines") / F.col("all_lines")).alias("share"),
+        (F.col("lines") / F.lit(float(all_lines))).alias("share"),
         F.row_number().over(Window.orderBy(F.col("lines").desc(), F.col("user_id").asc())).cast("int").alias("rank_position"),
     )
     return ranked

@@ -23,9 +23,12 @@ def table_profile(table: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("file_count"),
         F.coalesce(F.sum("file_size"), F.lit(0)).cast("bigint").alias("total_bytes"),
+    ).first()
+    # One row per column: the schema is known on the driver, the totals are three numbers.
+    return spark.createDataFrame(
+        [
+            (f.name, i + 1, type_name(f.dataType), totals["row_count"], totals["file_count"], totals["total_bytes"])
+            for i, f in enumerate(table.schema.fields)
+        ],
+        "column_name string, position int, data_type string, row_count bigint, file_count bigint, total_bytes bigint",
     )
-    columns = spark.createDataFrame(
-        [(f.name, i + 1, type_name(f.dataType)) for i, f in enumerate(table.schema.fields)],
-        "column_name string, position int, data_type string",
-    )
-    return columns.crossJoin(totals)
