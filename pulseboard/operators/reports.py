@@ -155,3 +155,45 @@ def risk_tier_drift(silver: DataFrame, high: float = 0.20, medium: float = 0.50)
     nxt = tiers.select("user_id", F.col("month").alias("to_month"), F.col("tier").alias("to_tier"))
     pairs = prev.join(nxt, ["user_id", "to_month"])
     return pairs.groupBy("from_month", "to_month", "from_tier", "to_tier").agg(F.count(F.lit(1)).alias("users"))
+
+
+# Platform inside the device description: "SocialApp/<version> (<platform>[ <os version>]; model ...".
+# Anything else, crash dumps included, is "unknown".
+PLATFORM_PATTERN = r"^[^(]*\(([A-Za-z][A-Za-z]*)(?: [0-9][0-9.]*)?; model "
+
+
+def device_platform(device_info: str = "device_info") -> F.Column:
+    """Platform named in the whole device description, or 'unknown'."""
+    found = F.regexp_extract(F.col(device_info), PLATFORM_PATTERN, 1)
+    return F.when(F.col(device_info).isNull() | (found == ""), F.lit("unknown")).otherwise(found)
+
+
+def device_platform_profile(silver: DataFrame, seg: DataFrame, risk_col: str = TIER_COLUMN) -> DataFrame:
+    """Per device platform: lines, users, mean cleaned usage and users in the High tier.
+
+    The platform is read from each line's full device text by a JVM regular
+    expression. Lines are aggregated per platform (map-side partial sums);
+    distinct (platform, user) pairs meet a one-row-per-user High flag in a
+    join on the user id, so no user is counted twice on a platform.
+    """
+    lines = silver.withColumn("platform", device_platform())
+    usage = lines.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("user_id").alias("users"),
+        F.avg("daily_active_minutes").alias("avg_daily_minutes"),
+        F.avg("time_on_reels_per_day").alias("avg_reels_time"),
+        F.avg("user_engagement_score").alias("avg_engagement_score"),
+    )
+    high = seg.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.max((F.col(risk_col) == "High").cast("int")).alias("high")
+    )
+    pairs = lines.where(F.col("user_id").isNotNull()).select("platform", "user_id").distinct()
+    high_users = pairs.join(high, "user_id").groupBy("platform").agg(
+        F.sum("high").cast("bigint").alias("high_risk_users")
+    )
+    out = usage.join(high_users, "platform", "left")
+    return out.select(
+        "platform", "lines", "users", "avg_daily_minutes", "avg_reels_time", "avg_engagement_score",
+        F.coalesce("high_risk_users", F.lit(0)).cast("bigint").alias("high_risk_users"),
+        F.try_divide(F.col("high_risk_users").cast("double"), F.col("users").cast("double")).alias("high_risk_share"),
+    )

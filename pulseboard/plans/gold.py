@@ -182,6 +182,11 @@ def top_users_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_users(read_usage_lines(spark, data_dir))
 
 
+def device_platform_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage and High-tier users per device platform read from the device text."""
+    return reports.device_platform_profile(silver_lines(spark, data_dir), segmentation(spark, data_dir))
+
+
 def risk_tier_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users moving between risk tiers from one activity month to the next."""
     return reports.risk_tier_drift(silver_lines(spark, data_dir))

@@ -185,3 +185,17 @@ def test_grouped_rank_equals_builtin_window(spark, seed):
     w = Window.partitionBy("g").orderBy(F.col("engagement_score").desc())
     ref = {r.id: r.p for r in df.select("id", F.percent_rank().over(w).alias("p")).collect()}
     assert ours == ref
+
+
+def test_device_platform_reads_the_whole_text(spark):
+    from pulseboard.operators.reports import device_platform
+
+    # Made-up device descriptions, one of them a very long crash dump.
+    dump = "SocialApp/crash-dump (" + ";".join(f"k{i}=v{i}" for i in range(5000)) + ")"
+    texts = ["SocialApp/307.0 (Android 15; model QX-1; locale ja_JP; build 1)",
+             "SocialApp/322.0 (Web; model QX-2; locale en_US; build 2)",
+             "SocialApp/313.0 (iOS 18.3; model QX-3; locale de_DE; build 3)",
+             dump, None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "device_info string")
+    got = [r[0] for r in df.select(device_platform()).collect()]
+    assert got == ["Android", "Web", "iOS", "unknown", "unknown", "unknown"]

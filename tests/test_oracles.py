@@ -47,6 +47,7 @@ JOBS = {
     "weekly_retention_cohorts": gold.weekly_retention_cohorts,
     "risk_tier_drift": gold.risk_tier_drift,
     "app_version_adoption": sessions_jobs.app_version_adoption,
+    "device_platform_profile": gold.device_platform_profile,
 }
 
 
