@@ -20,6 +20,8 @@ distinct score, how many rows have a strictly higher score.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -72,7 +74,9 @@ def score_rows_ahead(df: DataFrame, score_col: str = SCORE_COLUMN) -> tuple[Data
     if n_buckets > 1 and stats["q"]:
         step = MAX_BUCKETS / n_buckets
         picked = [stats["q"][int(round(k * step)) - 1] for k in range(1, n_buckets)]
-        cuts = sorted({c for c in picked if c is not None}, reverse=True)
+        # NaN scores need no cut (they sort above every number, into bucket 0),
+        # and a NaN among the cuts would leave the sorted list out of order.
+        cuts = sorted({c for c in picked if c is not None and not math.isnan(c)}, reverse=True)
     null_bucket = len(cuts) + 1
     bucket = F.when(F.col("score").isNull(), F.lit(null_bucket)).otherwise(_descending_bucket(F.col("score"), cuts))
     bucketed = counts.withColumn("bucket", bucket)
@@ -142,19 +146,23 @@ def approx_percent_rank(df: DataFrame, score_col: str = SCORE_COLUMN, out_col: s
     """
     probs = [j / APPROX_GRID for j in range(1, APPROX_GRID + 1)]
     df = df.checkpoint(eager=True)  # read by the sketch pass and by the projection
+    s = F.col(score_col)
+    numeric = F.when(~F.isnan(s), s)  # NaN sorts above every number; it is counted apart
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(score_col).alias("n_scored"),
-        F.percentile_approx(score_col, probs, APPROX_ACCURACY).alias("q"),
+        F.count(numeric).alias("n_num"),
+        F.count_if(F.isnan(s)).alias("n_nan"),
+        F.percentile_approx(numeric, probs, APPROX_ACCURACY).alias("q"),
     ).first()
-    n, n_scored, q = stats["n"], stats["n_scored"], stats["q"] or []
+    n, n_num, n_nan = stats["n"], stats["n_num"], stats["n_nan"]
     denom = float(max(n - 1, 1))
-    # share_at_or_below(s) = largest grid probability whose quantile value is <= s.
-    values = sorted(set(v for v in q if v is not None))
-    share_at = {}
-    for p, v in zip(probs, q):
+    pairs = [(p, v) for p, v in zip(probs, stats["q"] or []) if v is not None]
+    # share_at_or_below(v) = largest grid probability whose quantile value is <= v.
+    values = sorted({v for _, v in pairs})
+    share_at: dict[float, float] = {}
+    for p, v in pairs:
         share_at[v] = max(share_at.get(v, 0.0), p)
-    s = F.col(score_col)
+
     # Binary search over the distinct quantile values, as in the exact rank.
     def search(lo: int, hi: int) -> Column:  # answer: index of the largest value <= s, or -1
         if lo > hi:
@@ -167,9 +175,12 @@ def approx_percent_rank(df: DataFrame, score_col: str = SCORE_COLUMN, out_col: s
     shares = F.array(*[F.lit(share_at[v]) for v in values]) if values else F.array(F.lit(0.0))
     idx = search(0, len(values) - 1) if values else F.lit(-1)
     share = F.when(idx < 0, F.lit(0.0)).otherwise(F.element_at(shares, idx + 1))
-    share = F.when(F.isnan(s), F.lit(1.0)).otherwise(share)
-    ahead = F.lit(float(n_scored)) * (F.lit(1.0) - share)
-    pct = F.when(s.isNull(), F.lit(float(n_scored))).otherwise(ahead) / F.lit(denom)
+    ahead = (
+        F.when(s.isNull(), F.lit(float(n_num + n_nan)))
+        .when(F.isnan(s), F.lit(0.0))
+        .otherwise(F.lit(float(n_nan)) + F.lit(float(n_num)) * (F.lit(1.0) - share))
+    )
+    pct = ahead / F.lit(denom)
     return df.withColumn(out_col, pct)
 
 

@@ -199,3 +199,16 @@ def test_device_platform_reads_the_whole_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "device_info string")
     got = [r[0] for r in df.select(device_platform()).collect()]
     assert got == ["Android", "Web", "iOS", "unknown", "unknown", "unknown"]
+
+
+def test_rank_with_many_nan_scores_and_buckets(spark, monkeypatch):
+    # Made-up scores: a fifth are NaN, so the quantile grid returns NaN cuts.
+    monkeypatch.setattr(ranking, "TARGET_SCORES_PER_BUCKET", 5)
+    rows = [(i, float("nan") if i % 5 == 0 else float(i % 97)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id int, engagement_score double")
+    ours = {r.id: r.risk_percentile for r in ranking.global_percent_rank(df).collect()}
+    w = Window.orderBy(F.col("engagement_score").desc())
+    ref = {r.id: r.p for r in df.select("id", F.percent_rank().over(w).alias("p")).collect()}
+    assert ours == ref
+    approx = {r.id: r.risk_percentile for r in ranking.approx_percent_rank(df).collect()}
+    assert max(abs(approx[i] - ref[i]) for i in ref) <= 0.01
