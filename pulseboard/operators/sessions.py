@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pulseboard.functions.timecols import minutes_between, utc_date, utc_hour_start
 
@@ -130,3 +131,66 @@ def hourly_active_users(sessions: DataFrame) -> DataFrame:
         # Rows are unique per session after deduplication.
         F.count(F.lit(1)).alias("sessions"),
     )
+
+
+# Inactivity that ends a visit: a session starting more than this long after
+# every earlier session of the same user and device has ended opens a new visit.
+VISIT_GAP_MINUTES = 30
+
+
+def visits_by_gap(sessions: DataFrame, gap_minutes: float = VISIT_GAP_MINUTES) -> DataFrame:
+    """Rebuild visits from the session log by an inactivity gap, per user and device.
+
+    Windows run per (user, device, UTC day), so an account that holds a large
+    share of the log is spread over its days; the days are stitched together
+    through a per-(user, device, day) summary (one row per day), whose prefix
+    maximum of end times and prefix count of visit starts carry across
+    midnight. The result is the same as one ordered pass per user and device.
+    """
+    keys = ["user_id", "device_id"]
+    s = dedupe_sessions(sessions).where(
+        F.col("user_id").isNotNull()
+        & F.col("started_at").isNotNull()
+        & F.col("ended_at").isNotNull()
+        & (F.col("ended_at") >= F.col("started_at"))
+    ).select(*keys, "session_id", "started_at", "ended_at", utc_date("started_at").alias("day"))
+    order = [F.col("started_at"), F.col("session_id")]
+    in_day = Window.partitionBy(*keys, "day").orderBy(*order)
+    earlier_in_day = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    s = s.withColumn("prev_end_in_day", F.max("ended_at").over(earlier_in_day))
+
+    null_safe = [F.col(k).eqNullSafe(F.col("__" + k)) for k in keys] + [F.col("day") == F.col("__day")]
+    cond = null_safe[0]
+    for c in null_safe[1:]:
+        cond = cond & c
+
+    def attach(df: DataFrame, summary: DataFrame, cols: list[str]) -> DataFrame:
+        renamed = summary.select(*[F.col(k).alias("__" + k) for k in keys], F.col("day").alias("__day"), *cols)
+        return df.join(renamed, cond, "left").drop(*["__" + k for k in keys], "__day")
+
+    # One row per (user, device, day): the latest end of all earlier days.
+    per_day = s.groupBy(*keys, "day").agg(F.max("ended_at").alias("day_end"))
+    by_day = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select(*keys, "day", F.max("day_end").over(by_day).alias("carry_end"))
+    s = attach(s, carry, ["carry_end"])
+    prev_end = F.greatest(F.col("prev_end_in_day"), F.col("carry_end"))
+    gap = F.lit(gap_minutes * 60_000_000.0)
+    starts = prev_end.isNull() | ((F.unix_micros("started_at") - F.unix_micros(prev_end)) > gap)
+    s = s.withColumn("is_start", starts.cast("int"))
+
+    # Visit numbers: starts in earlier days plus a running count inside the day.
+    day_starts = s.groupBy(*keys, "day").agg(F.sum("is_start").alias("n_starts"))
+    offsets = day_starts.select(
+        *keys, "day", F.coalesce(F.sum("n_starts").over(by_day), F.lit(0)).alias("starts_before")
+    )
+    s = attach(s, offsets, ["starts_before"])
+    s = s.withColumn(
+        "visit_no",
+        (F.col("starts_before") + F.sum("is_start").over(in_day.rowsBetween(Window.unboundedPreceding, 0))).cast("bigint"),
+    )
+    return s.groupBy(*keys, "visit_no").agg(
+        F.min("started_at").alias("visit_start"),
+        F.max("ended_at").alias("visit_end"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(minutes_between("started_at", "ended_at")).alias("session_minutes"),
+    )

@@ -40,3 +40,8 @@ def session_usage_vs_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly share of active users per app version, in usage lines and session log."""
     return _adoption(read_usage_lines(spark, data_dir), read_sessions(spark, data_dir))
+
+
+def visits_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits rebuilt from the session log by a 30-minute inactivity gap, per user and device."""
+    return ses.visits_by_gap(read_sessions(spark, data_dir))

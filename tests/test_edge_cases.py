@@ -212,3 +212,28 @@ def test_rank_with_many_nan_scores_and_buckets(spark, monkeypatch):
     assert ours == ref
     approx = {r.id: r.risk_percentile for r in ranking.approx_percent_rank(df).collect()}
     assert max(abs(approx[i] - ref[i]) for i in ref) <= 0.01
+
+
+def test_visits_cross_midnight(spark):
+    import datetime as dt
+
+    from pulseboard.operators.sessions import visits_by_gap
+
+    def ts(day, hh, mm):
+        return dt.datetime(2026, 1, day, hh, mm, tzinfo=dt.timezone.utc)
+
+    # Made-up sessions of one user and device.
+    rows = [
+        (1, ts(1, 23, 50), ts(1, 23, 58)),   # visit A
+        (2, ts(2, 0, 10), ts(2, 0, 20)),     # 12 minutes later: still A
+        (3, ts(2, 2, 0), ts(2, 2, 5)),       # 100 minutes later: visit B
+        (4, ts(2, 23, 0), ts(3, 1, 0)),      # visit C, runs past midnight
+        (5, ts(3, 0, 30), ts(3, 0, 40)),     # starts inside session 4: still C
+        (5, ts(3, 0, 30), ts(3, 0, 40)),     # the same session delivered twice
+    ]
+    df = spark.createDataFrame(
+        [(sid, 7, "d", s, e, s) for sid, s, e in rows],
+        "session_id long, user_id long, device_id string, started_at timestamp, ended_at timestamp, received_at timestamp",
+    )
+    got = sorted((r.visit_no, r.sessions) for r in visits_by_gap(df).collect())
+    assert got == [(1, 2), (2, 1), (3, 2)]

@@ -48,6 +48,7 @@ JOBS = {
     "risk_tier_drift": gold.risk_tier_drift,
     "app_version_adoption": sessions_jobs.app_version_adoption,
     "device_platform_profile": gold.device_platform_profile,
+    "visits_by_gap": sessions_jobs.visits_by_gap,
 }
 
 
