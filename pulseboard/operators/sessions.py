@@ -194,3 +194,32 @@ def visits_by_gap(sessions: DataFrame, gap_minutes: float = VISIT_GAP_MINUTES) -
         F.count(F.lit(1)).alias("sessions"),
         F.sum(minutes_between("started_at", "ended_at")).alias("session_minutes"),
     )
+
+
+def visits_by_tier(visits: DataFrame, seg: DataFrame, risk_col: str = "addiction_risk_level") -> DataFrame:
+    """Per risk tier: users with visits, visits per user and mean visit length.
+
+    A user's tier is the highest among their segmentation rows (High, then
+    Medium, then Low), reduced to one row per user before the join, so the
+    join on the user id never multiplies visits.
+    """
+    rank = F.when(F.col(risk_col) == "High", 3).when(F.col(risk_col) == "Medium", 2).when(F.col(risk_col) == "Low", 1)
+    tiers = seg.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max(rank).alias("t")).select(
+        "user_id",
+        F.when(F.col("t") == 3, "High").when(F.col("t") == 2, "Medium").when(F.col("t") == 1, "Low").alias(risk_col),
+    )
+    length = minutes_between("visit_start", "visit_end")
+    per_user = visits.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum(length).alias("visit_minutes")
+    )
+    joined = per_user.join(tiers, "user_id", "left")
+    out = joined.groupBy(risk_col).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("visits").cast("bigint").alias("visits"),
+        F.sum("visit_minutes").alias("visit_minutes"),
+    )
+    return out.select(
+        risk_col, "users", "visits",
+        (F.col("visits") / F.col("users")).alias("visits_per_user"),
+        (F.col("visit_minutes") / F.col("visits")).alias("avg_visit_minutes"),
+    )

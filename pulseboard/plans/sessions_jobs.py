@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseboard.operators import sessions as ses
 from pulseboard.operators.reconcile import app_version_adoption as _adoption
 from pulseboard.operators.reconcile import session_usage_vs_export as _vs_export
-from pulseboard.plans.layers import silver_lines
+from pulseboard.plans.layers import segmentation, silver_lines
 from pulseboard.sources.tables import read_sessions, read_usage_lines
 
 
@@ -45,3 +45,8 @@ def app_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits rebuilt from the session log by a 30-minute inactivity gap, per user and device."""
     return ses.visits_by_gap(read_sessions(spark, data_dir))
+
+
+def visits_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per user and mean visit length for each risk tier."""
+    return ses.visits_by_tier(ses.visits_by_gap(read_sessions(spark, data_dir)), segmentation(spark, data_dir))

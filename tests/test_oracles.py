@@ -49,6 +49,7 @@ JOBS = {
     "app_version_adoption": sessions_jobs.app_version_adoption,
     "device_platform_profile": gold.device_platform_profile,
     "visits_by_gap": sessions_jobs.visits_by_gap,
+    "visits_by_tier": sessions_jobs.visits_by_tier,
 }
 
 
