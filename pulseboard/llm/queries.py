@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulseboard.llm.mixing import mix_plan
+from pulseboard.llm.packing import packed_texts
+from pulseboard.llm.quality import quality_verdicts
 from pulseboard.llm.shingle_join import similar_text_groups
 from pulseboard.llm.stored import read_table
 
@@ -11,3 +15,28 @@ from pulseboard.llm.stored import read_table
 def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents grouped by 5-word shingle similarity of 0.8 or more."""
     return similar_text_groups(read_table(spark, sf_dir, "documents"))
+
+
+def mix_to_target_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words taken from each document when sources are mixed to their targets."""
+    return mix_plan(read_table(spark, sf_dir, "documents"))
+
+
+def line_first_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text measures and verdict of the quality rules for each document."""
+    return quality_verdicts(read_table(spark, sf_dir, "documents")).select(
+        F.col("row.doc_id").alias("doc_id"),
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.length("cleaned").cast("long").alias("cleaned_chars"),
+    )
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token pieces of all documents with their places in sequences of 4,096 tokens."""
+    return packed_texts(read_table(spark, sf_dir, "documents"))
