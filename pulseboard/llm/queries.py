@@ -10,6 +10,7 @@ from pulseboard.llm.packing import packed_texts
 from pulseboard.llm.quality import quality_verdicts
 from pulseboard.llm.shingle_join import similar_text_groups
 from pulseboard.llm.stored import read_table
+from pulseboard.llm.toxicity import toxicity_scores
 
 
 def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,3 +41,8 @@ def line_first_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in sequences of 4,096 tokens."""
     return packed_texts(read_table(spark, sf_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of each document, learnt from the labelled ones outside the held-out fold."""
+    return toxicity_scores(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
