@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.llm.embedding_groups import similar_vector_groups
 from pulseboard.llm.mixing import mix_plan
 from pulseboard.llm.packing import packed_texts
 from pulseboard.llm.quality import quality_verdicts
@@ -46,3 +47,8 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of each document, learnt from the labelled ones outside the held-out fold."""
     return toxicity_scores(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings grouped by cosine similarity of 0.9 or more."""
+    return similar_vector_groups(read_table(spark, sf_dir, "embeddings"))
