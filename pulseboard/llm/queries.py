@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.llm.embedding_groups import similar_vector_groups
+from pulseboard.llm.main_text import page_texts
 from pulseboard.llm.mixing import mix_plan
 from pulseboard.llm.packing import packed_texts
 from pulseboard.llm.quality import quality_verdicts
@@ -52,3 +53,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Embeddings grouped by cosine similarity of 0.9 or more."""
     return similar_vector_groups(read_table(spark, sf_dir, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page."""
+    return page_texts(read_table(spark, sf_dir, "pages"))
