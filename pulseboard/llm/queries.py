@@ -9,7 +9,9 @@ from pulseboard.llm.embedding_groups import similar_vector_groups
 from pulseboard.llm.main_text import page_texts
 from pulseboard.llm.mixing import mix_plan
 from pulseboard.llm.packing import packed_texts
+from pulseboard.llm.personal_data import KINDS, personal_spans
 from pulseboard.llm.quality import quality_verdicts
+from pulseboard.llm.repeated_passages import without_repeated_passages
 from pulseboard.llm.shingle_join import similar_text_groups
 from pulseboard.llm.stored import read_table
 from pulseboard.llm.toxicity import toxicity_scores
@@ -58,3 +60,21 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each web page."""
     return page_texts(read_table(spark, sf_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and all spans."""
+    found = personal_spans(read_table(spark, sf_dir, "documents"))
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"),
+        *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*KINDS))), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when passages of 200 bytes that occur twice are removed."""
+    return without_repeated_passages(read_table(spark, sf_dir, "documents")).drop("kept")
