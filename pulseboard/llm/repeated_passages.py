@@ -35,6 +35,8 @@ GROUP_PASSAGES = 4_000_000
 MIN_GROUPS = 32
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of an anchor that tell places in one run of texts apart.
+PLACE = np.uint64((1 << 24) - 1)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = np.random.default_rng(777).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -64,12 +66,15 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _passages(rows: pa.RecordBatch, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-    """(owner, start in the text, anchor, fingerprint) of every passage in a run of texts."""
+    """(owner, start in the text, anchor with its place, fingerprint) of every passage in a run of texts."""
     data, at = text_bytes(rows.column("text"))
     if len(data) < span:
         return None
     sums, back = _rolling(data)
-    anchors = _least(_stretches(sums, back, GRAM), span - GRAM + 1)
+    grams = _stretches(sums, back, GRAM)
+    # The low bits hold the k-gram's place, so the first of equal k-grams is the anchor.
+    grams = (grams & ~PLACE) | (np.arange(len(grams), dtype=np.uint64) & PLACE)
+    anchors = _least(grams, span - GRAM + 1)
     prints = _stretches(sums, back, span)
     counts = np.maximum(np.diff(at) - span + 1, 0)
     owner = np.repeat(np.arange(rows.num_rows), counts)
@@ -78,8 +83,12 @@ def _passages(rows: pa.RecordBatch, span: int) -> tuple[np.ndarray, np.ndarray,
     return owner, start, anchors[where], prints[where]
 
 
+def _value(anchor: np.ndarray) -> np.ndarray:
+    return mix(anchor & ~PLACE)
+
+
 def _anchor_counts(span: int):
-    """(anchor, places): a run of passages with one anchor is one place, or two if it is too long for one."""
+    """(anchor, places): in how many places each anchor stands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,9 +98,7 @@ def _anchor_counts(span: int):
                     continue
                 owner, _, anchor, _ = found
                 new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])]))
-                places = 1 + (np.diff(np.append(new, len(anchor))) > span - GRAM + 1)
-                kinds, which = np.unique(anchor[new], return_inverse=True)
-                counts = np.bincount(which, weights=places).astype(np.int64)
+                kinds, counts = np.unique(_value(anchor[new]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(counts)], ["anchor", "places"])
 
     return run
@@ -123,6 +130,7 @@ def _to_groups(span: int, bitmap: np.ndarray, groups: int):
                     found = _passages(part, span)
                     if found is not None and len(found[0]):
                         owner, start, anchor, prints = found
+                        anchor = _value(anchor)
                         bit = anchor % np.uint64(BITS)
                         use = (bitmap[(bit >> np.uint64(6)).astype(np.int64)].view(np.uint64) >> (bit & np.uint64(63))) & np.uint64(1) > 0
                         parts.append((owner[use] + first, start[use], anchor[use], prints[use]))
