@@ -111,12 +111,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     of its characters. Null and empty texts fail. Repeated rows are judged
     alike; an empty table gives no rows.
     """
+    # Always true. A row number cannot move below the steps above, so a filter on `kept` reads the
+    # finished verdict; otherwise the optimiser copies every measure into the filter, many times over.
+    settled = F.monotonically_increasing_id() >= 0
     judged = text_measures(docs).withColumn("good", F.filter("lines", good_line))
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return (
         judged.withColumn("cleaned", F.array_join("good", "\n"))
         .withColumn("base_failed", base)
-        .withColumn("kept", ~F.col("base_failed") & (F.length("cleaned") >= LEAST_KEPT * F.length(F.array_join("lines", "\n"))))
+        .withColumn("kept", settled & ~F.col("base_failed") & (F.length("cleaned") >= LEAST_KEPT * F.length(F.array_join("lines", "\n"))))
         .drop("lines", "good", "body")
     )
 
