@@ -146,3 +146,49 @@ def require_declared_schema(
     bad = [r for r in schema_check_rows(found, declared) if r[3] not in allowed]
     if bad:
         raise SchemaMismatch(f"landed columns differ from the declared schema: {bad}")
+
+
+CHANGING_MEASURES = [
+    "daily_active_minutes", "sessions_per_day", "time_on_reels_per_day", "time_on_feed_per_day",
+    "average_session_length_minutes", "user_engagement_score",
+]
+
+
+def late_line_impact(lines: DataFrame) -> DataFrame:
+    """Per activity day and measure: user-days that late or corrected lines added or changed.
+
+    Takes cleaned lines. A user-day's first figure comes from its earliest
+    export, its final figure from its latest; of lines exported together the
+    one with the largest id counts. One aggregate finds both, so repeated
+    copies of a line change nothing.
+    """
+    value = lambda c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c)
+    figures = F.struct(*[value(c) for c in CHANGING_MEASURES])
+    user_days = (
+        lines.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "activity_date")
+        .agg(
+            F.min_by(figures, F.struct("exported_at", -F.col("record_id"))).alias("first"),
+            F.max_by(figures, F.struct("exported_at", "record_id")).alias("final"),
+            F.min("exported_at").alias("exported_at"),
+        )
+        .withColumn("added", F.coalesce(lag_days() > LATE_AFTER_DAYS, F.lit(False)))
+    )
+    measures = F.array(
+        *[F.struct(F.lit(c).alias("measure"), F.col(f"first.{c}").alias("was"), F.col(f"final.{c}").alias("now")) for c in CHANGING_MEASURES]
+    )
+    revised = ~F.col("added") & ~F.col("was").eqNullSafe(F.col("now"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    change = F.abs(F.coalesce("now", F.lit(0.0)) - F.coalesce("was", F.lit(0.0)))
+    return (
+        user_days.select("activity_date", "added", F.inline(measures))
+        .groupBy("activity_date", "measure")
+        .agg(
+            F.count(F.lit(1)).alias("user_days"),
+            F.count_if("added").alias("added"),
+            F.count_if(revised).alias("revised"),
+            total(F.when(~F.col("added"), F.col("was"))).alias("first_total"),
+            total("now").alias("final_total"),
+            total(F.when(revised, change)).alias("revised_by"),
+        )
+    )

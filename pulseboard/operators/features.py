@@ -145,6 +145,14 @@ def complete_features(features: list[str]) -> F.Column:
     return cond
 
 
+def without_nan(features: list[str]) -> F.Column:
+    """True when no feature is NaN."""
+    cond = F.lit(True)
+    for c in features:
+        cond = cond & ~F.isnan(F.col(c).cast("double"))
+    return cond
+
+
 def missing_features(features: list[str]) -> F.Column:
     """Names of the NULL features, in feature order."""
     return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in features]))

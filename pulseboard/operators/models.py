@@ -70,7 +70,12 @@ def load_model(path: str) -> PipelineModel:
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``prediction`` (double) and ``probability`` (array of class probabilities)."""
-    out = model.transform(df)
+    # Rows with NaN are scored like any other; the model's own setting would drop them.
+    keeping = model.copy()
+    for stage in keeping.stages:
+        if isinstance(stage, VectorAssembler):
+            stage.setHandleInvalid("keep")
+    out = keeping.transform(df)
     drop = [c for c in ("features", "rawPrediction") if c in out.columns and c not in df.columns]
     out = out.withColumn("probability", vector_to_array("probability"))
     return out.drop(*drop)

@@ -197,3 +197,43 @@ def device_platform_profile(silver: DataFrame, seg: DataFrame, risk_col: str = T
         F.coalesce("high_risk_users", F.lit(0)).cast("bigint").alias("high_risk_users"),
         F.try_divide(F.col("high_risk_users").cast("double"), F.col("users").cast("double")).alias("high_risk_share"),
     )
+
+
+def prediction_dashboard(predictions: DataFrame, risk_col: str = "addiction_risk_label", threshold: float = 60.0) -> DataFrame:
+    """All dashboard figures by section: everyone, country, age band and short-video time.
+
+    Each row counts once in every section. One row per user and item comes
+    first, so distinct users need no second shuffle of the rows.
+    """
+    section = lambda name, item: F.struct(F.lit(name).alias("section"), item.cast("string").alias("item"))
+    reels = F.when(F.col("avg_reels_time") > threshold, f"over {threshold:g}").otherwise(f"up to {threshold:g}")
+    sections = F.array(
+        section("all", F.lit("all")), section("country", F.col("country")), section("age_band", age_band("age")), section("reels_time", reels)
+    )
+    high = F.coalesce(F.col(risk_col) == "High", F.lit(False))
+    minutes = F.col("avg_daily_minutes")
+    per_user = (
+        predictions.select("user_id", minutes, high.alias("high"), F.inline(sections))
+        .groupBy("section", "item", "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(minutes).alias("m_sum"), F.count(minutes).alias("m_n"),
+            F.count_if("high").alias("high_rows"),
+            F.sum(F.when(F.col("high"), minutes)).alias("h_sum"), F.count(F.when(F.col("high"), minutes)).alias("h_n"),
+        )
+    )
+    out = per_user.groupBy("section", "item").agg(
+        F.sum("rows").alias("rows"),
+        F.count("user_id").alias("total_users"),
+        F.try_divide(F.sum("m_sum"), F.sum("m_n").cast("double")).alias("avg_daily_minutes"),
+        F.sum("high_rows").alias("high_risk_rows"),
+        F.count_if(F.col("user_id").isNotNull() & (F.col("high_rows") > 0)).alias("high_risk_users"),
+        F.try_divide(F.sum("h_sum"), F.sum("h_n").cast("double")).alias("high_risk_avg_minutes"),
+    )
+    # A section's rows add up to the whole input.
+    all_high = F.sum("high_risk_rows").over(Window.partitionBy("section"))
+    return out.select(
+        "section", "item", "rows", "total_users", "avg_daily_minutes", "high_risk_rows", "high_risk_users",
+        (F.col("high_risk_rows") / F.col("rows")).alias("high_risk_rate"),
+        "high_risk_avg_minutes",
+        F.try_divide(F.col("high_risk_rows").cast("double"), all_high.cast("double")).alias("share_of_high_risk"),
+    )

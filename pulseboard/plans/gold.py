@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import reports
+from pulseboard.operators import audits, reports
 from pulseboard.operators.approx import approx_distinct_users_by_country as _approx_distinct
 from pulseboard.operators.approx import approx_minutes_quantiles as _approx_quantiles
 from pulseboard.operators.audits import (
@@ -200,3 +200,8 @@ def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per producer and week: export files, late deliveries and lines carried."""
     return _sla(read_usage_lines(spark, data_dir), read_exports(spark, data_dir))
+
+
+def late_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many user-day figures change per activity day when late or corrected lines arrive."""
+    return audits.late_line_impact(silver_lines(spark, data_dir))

@@ -16,7 +16,7 @@ from pulseboard.operators.ingest import (
     rollup_partials,
     stamp_ingestion,
 )
-from pulseboard.plans.layers import BRONZE, SILVER, is_built, lake_for, mark_built
+from pulseboard.plans.layers import BRONZE, SILVER, is_built, lake_for, mark_built, raw_state
 from pulseboard.schemas import USAGE_SCHEMA
 from pulseboard.sources.lake import Lake
 from pulseboard.sources.profile import table_profile as _profile
@@ -42,11 +42,12 @@ def load_bronze(spark: SparkSession, data_dir: str, lake: Lake | None = None, ts
     rerun replaces the rows, never appends.
     """
     lake = lake or lake_for(spark, data_dir)
+    state = raw_state(spark, data_dir)  # taken first: lines that land meanwhile count as new
     raw = read_path(spark, table_path(data_dir, "usage_records"))
     require_declared_schema(raw.schema)
     lake.create_namespace()
     out = lake.overwrite(stamp_ingestion(conform(raw, USAGE_SCHEMA, keep_extra=True), ts), BRONZE)
-    mark_built(spark, lake, BRONZE)
+    mark_built(spark, lake, BRONZE, state)
     return out
 
 
@@ -56,16 +57,14 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bronze(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    if not is_built(spark, lake, BRONZE):
+    if not is_built(spark, lake, BRONZE, raw_state(spark, data_dir)):
         load_bronze(spark, data_dir, lake)
     return lake.read(BRONZE)
 
 
 def load_silver(spark: SparkSession, bronze: DataFrame, lake: Lake) -> DataFrame:
     """Clean bronze into the silver layer, replacing its stored schema."""
-    out = lake.overwrite(clean_usage(bronze), SILVER)
-    mark_built(spark, lake, SILVER)
-    return out
+    return lake.overwrite(clean_usage(bronze), SILVER)
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:

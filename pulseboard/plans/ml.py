@@ -18,6 +18,7 @@ from pulseboard.operators import reports
 from pulseboard.plans.layers import (
     GOLD_IMPORTANCE,
     GOLD_PREDICTIONS,
+    GOLD_SEGMENTS,
     is_built,
     lake_for,
     mark_built,
@@ -26,6 +27,7 @@ from pulseboard.plans.layers import (
 from pulseboard.schemas import TIER_COLUMN
 from pulseboard.session import application_id
 from pulseboard.sources.lake import Lake
+from pulseboard.sources.tables import read_table
 
 TIER_RUN = "RandomForest_Addiction_Risk"
 RISK_RUN = "RandomForest_Binary_Risk"
@@ -38,10 +40,10 @@ PREDICTION_KEEP = [
     "avg_reels_time", "avg_session_length", "age", "gender_encoded",
 ]
 
-# Models fitted in this application: (application, namespace, model) -> model.
-_fitted: dict[tuple[str, str, str], PipelineModel] = {}
+# Models fitted in this application: (application, namespace, model, training input) -> model.
+_fitted: dict[tuple[str, str, str, str], PipelineModel] = {}
 # Summaries of those fits, keyed the same way.
-_summaries: dict[tuple[str, str, str], dict] = {}
+_summaries: dict[tuple[str, str, str, str], dict] = {}
 
 
 # -- feature tables -----------------------------------------------------
@@ -121,11 +123,13 @@ def seg_with_features(seg: DataFrame) -> DataFrame:
 
 
 def _ratio_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All segmentation rows with the ten features, written once per application."""
+    """All segmentation rows with the ten features, written once for each segmentation."""
     lake = lake_for(spark, data_dir)
-    if not is_built(spark, lake, RATIO_INPUT):
-        lake.overwrite(seg_with_features(segmentation(spark, data_dir)), RATIO_INPUT)
-        mark_built(spark, lake, RATIO_INPUT)
+    rows = segmentation(spark, data_dir)
+    state = lake.current_path(GOLD_SEGMENTS)
+    if not is_built(spark, lake, RATIO_INPUT, state):
+        lake.overwrite(seg_with_features(rows), RATIO_INPUT)
+        mark_built(spark, lake, RATIO_INPUT, state)
     return lake.read(RATIO_INPUT)
 
 
@@ -137,8 +141,8 @@ def tier_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _key(spark: SparkSession, lake: Lake, name: str) -> tuple[str, str, str]:
-    return (application_id(spark), lake.namespace, name)
+def _key(spark: SparkSession, lake: Lake, name: str) -> tuple[str, str, str, str]:
+    return (application_id(spark), lake.namespace, name, lake.current_path(RATIO_INPUT))
 
 
 def model_path(lake: Lake, name: str) -> str:
@@ -152,7 +156,7 @@ def _record_run(lake: Lake, rows: DataFrame) -> None:
 
 
 def _train(spark, data_dir, name, pipeline, rows, features, num_classes, run_name=None):
-    """Fit once per application; later calls reuse the fitted model."""
+    """Fit once for each stored training input; later calls reuse the fitted model."""
     lake = lake_for(spark, data_dir)
     key = _key(spark, lake, name)
     if key in _fitted and lake.exists("models/" + name + "/metadata"):
@@ -167,18 +171,20 @@ def train_and_save(spark, lake, name, pipeline, rows, features, num_classes, run
     """Fit on complete train rows, evaluate on complete test rows, save the model.
 
     The input is read from a stored table; rows with a missing feature are
-    skipped and counted, never fatal.
+    skipped and counted, never fatal. Trees cannot be fitted on NaN, so train
+    rows with NaN count as skipped too; test rows with NaN are scored.
     """
     ok = feat.complete_features(features)
-    complete = rows.where(ok)
+    usable = ok & ((F.col("split") != "train") | feat.without_nan(features))
+    complete = rows.where(usable)
     train = complete.where(F.col("split") == "train")
     test = complete.where(F.col("split") == "test")
     model = mdl.fit(pipeline, train, num_classes)
     mdl.save_model(model, model_path(lake, name))
     counts = rows.groupBy().agg(
-        F.count_if(ok & (F.col("split") == "train")).alias("train_rows"),
-        F.count_if(ok & (F.col("split") == "test")).alias("test_rows"),
-        F.count_if(~ok).alias("skipped_rows"),
+        F.count_if(usable & (F.col("split") == "train")).alias("train_rows"),
+        F.count_if(usable & (F.col("split") == "test")).alias("test_rows"),
+        F.count_if(~usable).alias("skipped_rows"),
     ).first().asDict()
     scored = mdl.score(model, test)
     acc = mdl.accuracy_by(scored).first()
@@ -363,6 +369,13 @@ def unified_user_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("addiction_risk_label_pred").alias("addiction_risk_label"))
 
 
+def prediction_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard figure, taken from the stored predictions by their catalog name."""
+    batch_scoring(spark, data_dir)
+    lake = lake_for(spark, data_dir)
+    return lake.overwrite(reports.prediction_dashboard(read_table(spark, lake.name(GOLD_PREDICTIONS))), "gold_prediction_dashboard")
+
+
 def accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the deployed forest per country, age band and gender."""
     return reports.accuracy_by_segment(_scored_rows(spark, data_dir))

@@ -14,6 +14,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The same location as a pattern.
+
+    A stream takes a plain path for a folder of partitions and rejects a
+    single file; a pattern matches either.
+    """
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
+def stored_state(spark: SparkSession, path: str) -> str:
+    """Files, bytes and last change of a stored dataset, from one summary call."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(p)
+    return f"{size.getFileCount()}:{size.getLength()}:{fs.getFileStatus(p).getModificationTime()}"
+
+
 def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = True) -> DataFrame:
     """Cast the declared columns to their declared types, in declared order.
 

@@ -22,7 +22,7 @@ from pulseboard.functions.timecols import utc_date
 from pulseboard.operators import sessions as ses
 from pulseboard.schemas import SESSIONS_SCHEMA
 from pulseboard.sources.lake import Lake
-from pulseboard.sources.tables import conform
+from pulseboard.sources.tables import conform, stream_path
 
 SESSION_COLS = [f.name for f in SESSIONS_SCHEMA.fields]
 STORE = "sessions_dedup"
@@ -33,12 +33,10 @@ HOURLY = "hourly_active_stream"
 FILES_PER_BATCH = 100
 
 
-def session_landing_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
+def session_landing_stream(spark: SparkSession, landing_dir: str,
                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Session log files landing in a folder, read as a stream with the declared schema."""
     reader = spark.readStream.schema(SESSIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(landing_dir)
 
 
@@ -53,17 +51,19 @@ def process_session_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         days = [r[0] for r in batch.select("session_date").distinct().collect()]
         if not days:
             return
+        # Each batch has its own partitions and never touches those of earlier ones, so a
+        # stop in mid-commit loses nothing: the replayed batch writes its own part again.
         stored = lake.read_or_none(STORE)
+        fresh = batch
         if stored is not None:
-            stored = conform(stored.where(F.col("session_date").isin(days)), SESSIONS_SCHEMA).withColumn(
-                "session_date", utc_date("started_at")
-            )
-            fresh = batch.join(stored.select("session_id"), "session_id", "left_anti")
-            merged = stored.unionByName(fresh.select(*stored.columns))
-        else:
-            merged = batch.select(*SESSION_COLS, "session_date")
-        merged = merged.checkpoint(eager=True)  # staged: the store is read and replaced
-        lake.overwrite_partitions(merged, STORE, ["session_date"], cluster_by=["session_id"])
+            earlier = stored.where(F.col("session_date").isin(days) & (F.col("ingest_batch") != batch_id))
+            fresh = batch.join(earlier.select("session_id"), "session_id", "left_anti")
+        fresh = fresh.select(*SESSION_COLS, "session_date").withColumn("ingest_batch", F.lit(batch_id))
+        lake.overwrite_partitions(fresh, STORE, ["session_date", "ingest_batch"], cluster_by=["session_id"])
+        stored = lake.read_or_none(STORE)
+        if stored is None:
+            return
+        merged = stored.where(F.col("session_date").isin(days))
 
         on_time = merged.where(~ses.is_late())
         daily = ses.daily_usage(ses.valid_sessions(on_time)).withColumn("session_date", F.col("activity_date"))
@@ -74,11 +74,11 @@ def process_session_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         batch.unpersist()
 
 
-def run_session_stream(spark: SparkSession, landing_dir: str, lake: Lake, file_glob: str | None = None,
+def run_session_stream(spark: SparkSession, landing_dir: str, lake: Lake,
                        files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process all session files landed so far, then stop; resumable from its checkpoint."""
     query = (
-        session_landing_stream(spark, landing_dir, file_glob, files_per_batch)
+        session_landing_stream(spark, landing_dir, files_per_batch)
         .writeStream.foreachBatch(lambda df, bid: process_session_batch(lake, df, bid))
         .option("checkpointLocation", lake.path("_checkpoints/sessions"))
         .trigger(availableNow=True)
@@ -89,7 +89,7 @@ def run_session_stream(spark: SparkSession, landing_dir: str, lake: Lake, file_g
 
 def _lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.for_input(spark, data_dir, suffix="_sessions")
-    run_session_stream(spark, data_dir, lake, file_glob="app_sessions.parquet")
+    run_session_stream(spark, stream_path(data_dir, "app_sessions"), lake)
     return lake
 
 

@@ -9,7 +9,7 @@ from pulseboard.operators.cleaning import clean_usage
 from pulseboard.operators.ingest import line_is_loadable
 from pulseboard.schemas import USAGE_SCHEMA
 from pulseboard.sources.lake import Lake
-from pulseboard.sources.tables import conform
+from pulseboard.sources.tables import conform, stream_path
 
 DECLARED = [f.name for f in USAGE_SCHEMA.fields]
 BATCH_COL = "ingest_batch"
@@ -17,12 +17,10 @@ BATCH_COL = "ingest_batch"
 FILES_PER_BATCH = 100
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
+def landing_stream(spark: SparkSession, landing_dir: str,
                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files landing in a folder, read as a stream with the declared schema."""
     reader = spark.readStream.schema(USAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(landing_dir)
 
 
@@ -47,7 +45,6 @@ def run_usage_stream(
     lake: Lake,
     table: str,
     clean: bool = False,
-    file_glob: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Process every file that has landed so far, then stop (available-now trigger).
@@ -56,7 +53,7 @@ def run_usage_stream(
     checkpoint; a batch that was cut off is replayed with the same id and
     replaces its own partition.
     """
-    stream = landing_stream(spark, landing_dir, file_glob, files_per_batch)
+    stream = landing_stream(spark, landing_dir, files_per_batch)
     quarantine = table + "_quarantine"
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: _write_batch(lake, table, quarantine, df, bid, clean))
@@ -77,12 +74,12 @@ def read_stream_table(lake: Lake, table: str, schema=None) -> DataFrame:
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed usage lines into an append-only bronze table."""
     lake = Lake.for_input(spark, data_dir, suffix="_stream")
-    run_usage_stream(spark, data_dir, lake, "bronze_stream", file_glob="usage_records.parquet")
+    run_usage_stream(spark, stream_path(data_dir, "usage_records"), lake, "bronze_stream")
     return read_stream_table(lake, "bronze_stream")
 
 
 def silver_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed usage lines through the silver rules into silver."""
     lake = Lake.for_input(spark, data_dir, suffix="_stream")
-    run_usage_stream(spark, data_dir, lake, "silver_stream", clean=True, file_glob="usage_records.parquet")
+    run_usage_stream(spark, stream_path(data_dir, "usage_records"), lake, "silver_stream", clean=True)
     return lake.read("silver_stream").select(*DECLARED)
