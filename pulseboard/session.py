@@ -66,7 +66,7 @@ def application_id(spark: SparkSession) -> str:
 # Version of the stored layout (layer tables, logs, state snapshots). Bumping
 # it starts every namespace afresh instead of resuming state an older layout
 # wrote.
-STATE_VERSION = 5
+STATE_VERSION = 6
 
 
 def dataset_key(data_dir: str) -> str:

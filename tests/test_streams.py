@@ -102,7 +102,7 @@ def test_session_stream_in_pieces_matches_sql(spark, sf_small, scratch):
     assert_same(daily, sql_text("streaming_daily_usage"), sf_small)
     hourly = lake.read(session_stream.HOURLY).select("window_start", "surface", "active_users", "sessions")
     assert_same(hourly, sql_text("hourly_active_users"), sf_small)
-    store = lake.read(session_stream.STORE).drop("session_date")
+    store = lake.read(session_stream.STORE).drop("session_date", "ingest_batch")
     assert_same(store, sql_text("session_stream_dedup"), sf_small)
 
 
