@@ -13,6 +13,11 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges, in any order."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("u", "v") % 1000003)).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each linked id can reach.
 
@@ -29,8 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct(),
         "links",
     )
-    state = None
-    while True:
+    state = _fingerprint(edges)
+    while state[0]:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (
             both.join(_lowest(both), "u")
@@ -48,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         edges = stored(small, "links")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("u", "v") % 1000003)).first()
+        now = _fingerprint(edges)
         if now == state:
             break
         state = now

@@ -288,7 +288,9 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
                 F.when(F.col("id_a") < F.col("id_b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"))
         .distinct()
     )
-    groups = connected_components(links.union(_links(rest, segments, percent)))
+    between = stored(_links(rest, segments, percent), "links-between-groups")
+    if not between.isEmpty():
+        groups = connected_components(links.union(between))
     by_set = sets.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return members.join(by_set, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
