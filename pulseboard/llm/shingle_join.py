@@ -9,8 +9,9 @@ Every fragment is worked on by itself, and partial counts are summed:
    partner and goes no further.
 2. The rest meet on a prefix of the global order: two sets that are similar
    enough must share one of their first n-grams. Each set is first compared
-   with the smallest holder of each prefix n-gram, which ties large groups of
-   copies together with few pairs; then with sets of other groups only.
+   with one partner, the smallest holder of any of its prefix n-grams, which
+   ties large groups of copies together with few pairs; then with the smallest
+   holders of the others, and last with all sets, of other groups only.
 3. A pair's overlap is counted per fragment and summed.
 """
 
@@ -261,14 +262,28 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
     close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
     first = prefix.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("low"), F.count("*").alias("holders"))
-    pairs = (
+    pairs = stored(
         prefix.join(first.where("holders > 1"), "gram")
         .select(F.col("low.id").alias("a"), F.col("id").alias("b"), F.col("low.n").alias("n_a"), F.col("n").alias("n_b"))
         .where((F.col("a") < F.col("b")) & close)
-        .distinct()
+        .distinct(),
+        "pairs-with-first",
     )
-    links = stored(_links(pairs, segments, percent), "links-to-first")
+    # One partner for each set ties most of a large group together; the others are compared only across groups.
+    nearest = pairs.groupBy("b").agg(F.min(F.struct("a", "n_a", "n_b")).alias("low")).select("low.a", "b", "low.n_a", "low.n_b")
+    links = stored(_links(nearest, segments, percent), "links-to-nearest")
     groups = connected_components(links)
+    of = lambda s: groups.select(F.col("id").alias(s), F.col("component").alias(f"component_{s}"))
+    apart = (
+        pairs.join(of("a"), "a", "left")
+        .join(of("b"), "b", "left")
+        .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
+        .select("a", "b", "n_a", "n_b")
+    )
+    more = stored(_links(apart, segments, percent), "links-to-first")
+    if not more.isEmpty():
+        links = links.union(more)
+        groups = connected_components(links)
 
     # What the first holders left open: prefix n-grams that several groups hold.
     held = prefix.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
