@@ -163,11 +163,18 @@ def silver_latest_run(spark: SparkSession, data_dir: str, lake: Lake, max_export
 
     The table is partitioned by activity_date. A batch touches only the days
     its lines cover: those partitions are read, merged with the new lines
-    (latest by exported_at, then record_id), staged by a checkpoint and
-    replaced. Replaying an export changes nothing; lines with no user id go
-    to a quarantine table, one partition per export.
+    (latest by exported_at, then record_id), staged whole and replaced. A stop
+    while days are being replaced can leave some of them missing; the staged
+    copy is complete, so the next call puts its days in place before it reads
+    them. Replaying an export changes nothing; lines with no user id go to a
+    quarantine table, one partition per export.
     """
-    pending = _pending_exports(spark, data_dir, lake, "silver_latest_log", max_exports).checkpoint(eager=True)
+    log = lake.read_or_none("silver_latest_runs")
+    run = 1 if log is None else log.agg(F.max("run")).first()[0] + 1
+    staged = f"silver_latest_staged/run={run}"
+    if lake.exists(staged):
+        _replace_days(lake, staged)
+    pending = _pending_exports(spark, data_dir, lake, "silver_latest_runs", max_exports).checkpoint(eager=True)
     n = pending.count()
     if n == 0:
         return 0
@@ -182,13 +189,17 @@ def silver_latest_run(spark: SparkSession, data_dir: str, lake: Lake, max_export
         merged = good
         if current is not None:
             merged = current.where(F.col("activity_date").isin(days)).select(*DECLARED).unionByName(good)
-        merged = latest_per_key(merged).checkpoint(eager=True)
-        lake.overwrite_partitions(merged, "silver_latest", ["activity_date"], cluster_by=["user_id"])
+        latest_per_key(merged).write.mode("overwrite").parquet(lake.path(staged))
+        _replace_days(lake, staged)
     if not stop_before_log:
-        _log(lake, pending, "silver_latest_log")
+        _log(lake, pending, "silver_latest_runs", run)
     return n
 
 
+def _replace_days(lake: Lake, staged: str) -> None:
+    lake.overwrite_partitions(lake.read(staged), "silver_latest", ["activity_date"], cluster_by=["user_id"])
+
+
 def silver_latest_upsert(spark: SparkSession, data_dir: str, max_exports: int | None = None) -> DataFrame:
     """Silver with one current line per user and day, merged export by export."""
     lake = lake_for(spark, data_dir)

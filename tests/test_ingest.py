@@ -89,7 +89,11 @@ def test_incremental_exports_match_sql(spark, sf_mid):
 
 def test_latest_upsert_matches_sql_and_replays(spark, sf_small, scratch):
     lake = _fresh_lake(spark, scratch)
+    ingest.silver_latest_run(spark, sf_small, lake, 150)
     ingest.silver_latest_run(spark, sf_small, lake, 150, stop_before_log=True)
+    # As after a stop while days were being replaced: each has lost all rows but one.
+    cut = lake.read("silver_latest_staged/run=2").dropDuplicates(["activity_date"]).checkpoint()
+    lake.overwrite_partitions(cut, "silver_latest", ["activity_date"])
     while ingest.silver_latest_run(spark, sf_small, lake, 150):
         pass
     stored = lake.read("silver_latest")
