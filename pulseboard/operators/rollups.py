@@ -105,14 +105,19 @@ def daily_usage_trend(silver: DataFrame) -> DataFrame:
 def user_key_conflicts(users: DataFrame) -> DataFrame:
     """Users whose rollup rows disagree on country, age or gender.
 
-    NULL counts as one value, so the distinct counts run over a NULL-safe
-    stand-in (the value wrapped in a one-field array).
+    NULL counts as one value, so each value is wrapped in a one-field array.
+    The values are gathered in sets, which no user outgrows: there are only
+    so many countries, ages and genders. Several distinct counts in one
+    aggregate would copy every row for each of them.
     """
+    def values(col: str) -> F.Column:
+        return F.size(F.collect_set(F.array(F.col(col)))).cast("bigint")
+
     agg = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("key_sets"),
-        F.count_distinct(F.array(F.col("country"))).alias("countries"),
-        F.count_distinct(F.array(F.col("age"))).alias("ages"),
-        F.count_distinct(F.array(F.col("gender"))).alias("genders"),
+        values("country").alias("countries"),
+        values("age").alias("ages"),
+        values("gender").alias("genders"),
     )
     return agg.where(F.col("key_sets") > 1)
 
