@@ -38,20 +38,34 @@ _ASIDE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|nav|menu|foot|tags?|share|social|related|recommended|widget|popup|modal|login|search|meta|toc|legal|alert|header|masthead)(?![a-z])"
     r"|advert|sponsor|promo|banner|cookie|consent|gdpr|notice|comment|disqus|repl(?:y|ies)|sidebar|side-bar|navbar|navigation|footer|newsletter|subscri|breadcrumb|pagination|byline|complementary|contentinfo"
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+# Names such as has-sidebar or no-comments say what stands beside or is missing, not what the element is.
+_STATE_NAME = re.compile(r"(?:^|[-_])(?:has|have|no|not|non|with|without|hide|show|is|enable|disable)[-_]")
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none")
 
 #: What counts for a block (positive) or against it.
 WEIGHTS = {"start": -0.5, "per_80_chars": 1.0, "most_length": 3.0, "sentence": 1.0, "heading": 1.0, "article": 2.5, "links": -4.0, "aside": -12.0}
+#: Stands for a hidden element among those that are set aside.
+HIDDEN = 0
+#: Kept blocks with less than this in their favour are no article.
+LEAST_ARTICLE = 4.0
 #: Ties to the next block and to the next one of the same parent.
 NEXT, SIBLING = 0.6, 0.8
 
 
-def page_blocks(html: str) -> list[tuple[str, float, int, int]]:
-    """(text, what speaks for it, parent, depth) for every text block in page order."""
-    blocks: list[tuple[str, float, int, int]] = []
-    # Open elements: name, whether inside an article, whether aside from it, number.
-    stack = [("", False, False, 0)]
+def _set_aside(attributes: str) -> tuple[bool, bool]:
+    """Whether an element's attributes hide it, and whether they name it as something other than the article."""
+    found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
+    hidden = "hidden" in found or found.get("aria-hidden", "").strip() == "true" or bool(_NOT_SHOWN.search(found.get("style", "")))
+    names = " ".join(found.get(a, "") for a in ("class", "id", "role")).split()
+    return hidden, any(_ASIDE_NAME.search(n) and not _STATE_NAME.search(n) for n in names)
+
+
+def page_blocks(html: str) -> list[tuple[str, float, int, int, tuple[int, ...]]]:
+    """(text, what speaks for it, parent, depth, elements around it that are set aside) for every text block in page order."""
+    blocks: list[tuple[str, float, int, int, tuple[int, ...]]] = []
+    # Open elements: name, whether inside an article, elements set aside from it, number.
+    stack: list[tuple[str, bool, tuple[int, ...], int]] = [("", False, (), 0)]
     parts: list[str] = []
     number = linked = 0
     in_link = False
@@ -65,9 +79,9 @@ def page_blocks(html: str) -> list[tuple[str, float, int, int]]:
             w = WEIGHTS
             value = w["start"] + min(len(text) / 80 * w["per_80_chars"], w["most_length"])
             value += w["sentence"] * (text[-1] in ".!?…。！？\"”»") + w["heading"] * (name in _HEADINGS)
-            value += w["article"] * article + w["links"] * min(linked / len(text), 1) + w["aside"] * aside
+            value += w["article"] * article + w["links"] * min(linked / len(text), 1)
             parent = stack[-2] if len(stack) > 1 else stack[-1]
-            blocks.append((text, value, parent[3], len(stack)))
+            blocks.append((text, value, parent[3], len(stack), aside))
         linked = 0
 
     def add(text: str) -> None:
@@ -100,14 +114,13 @@ def page_blocks(html: str) -> list[tuple[str, float, int, int]]:
                 if stack[-1][0] == "p" or stack[-1][0] == name and name in ("li", "tr", "td", "th", "dt", "dd"):
                     stack.pop()
                 _, article, aside, _ = stack[-1]
-                names = " ".join(_NAMES.findall(m[4])).lower() if m[4] else ""
-                aside = (
-                    aside
-                    or name in _ASIDE
-                    or (name == "header" and not article)
-                    or bool(m[4] and (name not in ("html", "body") and _ASIDE_NAME.search(names) or _HIDDEN.search(m[4])))
-                )
                 number += 1
+                # The page itself is not aside; where it starts hidden, a script shows it.
+                hidden, named = _set_aside(m[4]) if m[4] and name not in ("html", "body") else (False, False)
+                if hidden:
+                    aside = (*aside, HIDDEN)
+                elif named or name in _ASIDE or (name == "header" and not article):
+                    aside = (*aside, number)
                 stack.append((name, article or name in _ARTICLE, aside, number))
     add(html[at:])
     flush()
@@ -166,17 +179,35 @@ def minimum_cut(values: list[float], ties: dict[tuple[int, int], float]) -> list
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, its blocks joined by blank lines."""
+    """The article of a page, its blocks joined by blank lines.
+
+    Elements that are set aside count against their blocks. Where that leaves
+    no article, the one with the most in its favour is taken for the page's
+    wrapper, if this outweighs the cost of setting it aside.
+    """
     blocks = page_blocks(html or "")
     ties: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
-    for i, (_, _, parent, depth) in enumerate(blocks):
+    for i, (_, _, parent, depth, _) in enumerate(blocks):
         if i:
             ties[i - 1, i] = NEXT / (1 + abs(depth - blocks[i - 1][3])) * (1.0 if parent == blocks[i - 1][2] else 0.5)
         if parent in last:
             ties[last[parent], i] = ties.get((last[parent], i), 0.0) + SIBLING
         last[parent] = i
-    keep = minimum_cut([b[1] for b in blocks], ties)
+    wrappers: set[int] = set()
+    while True:
+        aside = [next((e for e in b[4] if e not in wrappers), None) for b in blocks]
+        keep = minimum_cut([b[1] + WEIGHTS["aside"] * (e is not None) for b, e in zip(blocks, aside)], ties)
+        if sum(b[1] for b, k in zip(blocks, keep) if k) >= LEAST_ARTICLE:
+            break
+        favour: dict[int, float] = {}
+        for b, e in zip(blocks, aside):
+            if e is not None and HIDDEN not in b[4]:
+                favour[e] = favour.get(e, 0.0) + max(b[1], 0.0)
+        best = max(favour, key=favour.__getitem__, default=None)
+        if best is None or favour[best] <= -WEIGHTS["aside"]:
+            break
+        wrappers.add(best)
     return "\n\n".join(b[0] for b, k in zip(blocks, keep) if k)
 
 

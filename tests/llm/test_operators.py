@@ -268,3 +268,17 @@ def test_main_text(spark):
     assert main_text(page) == "News & views\n\nFirst paragraph with some words.\n\nSecond one, a bit longer than the first."
     rows = page_texts(spark.createDataFrame([(1, "u", None), (2, None, "<<p a='")], "page_id long, url string, html string")).collect()
     assert rows[0].text == "" and len(rows) == 2
+
+
+def test_wrappers_with_common_attributes_keep_the_article():
+    prose = "This paragraph of the article has a good number of words, and it goes on for a while before it ends. "
+    article = "".join(f"<p>{k} {prose * 2}</p>" for k in range(4))
+    comments = "<div class='comments'><p>Reader says this is a very good article indeed.</p></div>"
+    for wrapper in (
+        "body style='overflow:hidden'", "div class='overflow-hidden'", "div aria-hidden='false'", "div class='content has-sidebar'",
+        "div class='post no-comments'", "div class='widget'", "form",
+    ):
+        text = main_text(f"<nav><a href='/'>Home</a></nav><{wrapper}>{article}{comments}</{wrapper.split()[0]}><footer>&copy; us</footer>")
+        assert text.count("This paragraph") == 8 and "Reader" not in text, wrapper
+    for hidden in ("div hidden", "div aria-hidden='true'", "div style='display: none'"):
+        assert main_text(f"<{hidden}>{article}</div>") == "", hidden
