@@ -11,7 +11,9 @@ threshold are treated as personal data wherever they occur.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,9 +27,11 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 #: Words on each side of an entity that may disclose it.
 WINDOW = 8
+#: Characters on each side that tell one place of an entity from another.
+STRETCH = 400
 #: Share of an entity's information that a term may supply.
 THRESHOLD = 0.8
-#: Places in which term and entity must have met.
+#: Different places in which term and entity must have met.
 LEAST_MEETINGS = 3
 #: Terms that one pass over the texts looks for; more take more passes.
 TERMS_AT_ONCE = 500_000
@@ -91,7 +95,12 @@ def _key(text: str) -> int:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(entity, term) for the words around each entity."""
+    """(entity, place, terms) for the words around each entity.
+
+    ``place`` is the smallest hash of two words in a row in a wider stretch
+    around it. Copies of a text share it, also after a few edits; different
+    texts that end in the same signature mostly do not.
+    """
     for batch in batches:
         rows = []
         for text in batch.column("text"):
@@ -101,9 +110,12 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 before = _WORD.findall(text, max(0, start - reach), start)[-WINDOW:]
                 after = _WORD.findall(text, end, end + reach)[:WINDOW]
                 entity = _key(kind + text[start:end])
-                rows += [(entity, w) for w in {w.lower() for w in before + after}]
-        columns = zip(*rows) if rows else [()] * 2
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.string()])], ["entity", "term"])
+                stretch = _WORD.findall(text, max(0, start - STRETCH), start) + _WORD.findall(text, end, end + STRETCH)
+                place = min((zlib.crc32(f"{a} {b}".encode("utf-8", "surrogatepass")) for a, b in zip(stretch, stretch[1:])), default=0)
+                rows.append((entity, place, list({w.lower() for w in before + after})))
+        columns = zip(*rows) if rows else [()] * 3
+        types = [pa.int64(), pa.int64(), pa.list_(pa.string())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["entity", "place", "terms"])
 
 
 def _occurrences(terms: frozenset[str]):
@@ -125,14 +137,19 @@ def _occurrences(terms: frozenset[str]):
 def disclosing_terms(texts: DataFrame, threshold: float = THRESHOLD, least_meetings: int = LEAST_MEETINGS) -> DataFrame:
     """(term, disclosure) of the words in ``texts`` (text) that give an entity away.
 
-    Copies of one text are no evidence: where an entity keeps its surroundings,
-    most words around it recur. Only entities around which at least half of the
-    words are new each time are counted.
+    Copies of one text are no evidence: a term must have met the entity in
+    ``least_meetings`` different places. Around an entity with many mentions
+    rare words gather by chance; a term must have met it more often than that.
     """
-    met = texts.mapInArrow(_surroundings, "entity long, term string").groupBy("entity", "term").agg(F.count("*").alias("together"))
-    met = stored(met, "words-by-entity")
-    varied = met.groupBy("entity").agg(F.sum("together").alias("words"), F.count("*").alias("kinds")).where("2 * kinds >= words")
-    pairs = stored(met.where(F.col("together") >= least_meetings).join(varied.select("entity"), "entity"), "terms-by-entity")
+    places = stored(
+        texts.mapInArrow(_surroundings, "entity long, place long, terms array<string>")
+        .select("entity", "place", F.explode("terms").alias("term"))
+        .groupBy("entity", "place", "term")
+        .agg(F.count("*").alias("copies")),
+        "words-by-place",
+    )
+    met = places.groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("places"))
+    pairs = stored(met.where(F.col("places") >= least_meetings), "terms-by-entity")
     candidates = stored(pairs.select("term").distinct().withColumn("block", F.row_number().over(Window.orderBy("term"))), "candidate-terms")
     counted = None
     for terms in _blocks(candidates):
@@ -145,9 +162,15 @@ def disclosing_terms(texts: DataFrame, threshold: float = THRESHOLD, least_meeti
     # An entity's own frequency: the most often that any of its terms met it.
     often = pairs.groupBy("entity").agg(F.max("together").alias("seen"))
     known = F.log(F.lit(float(total)) / F.col("seen"))
+    around = places.groupBy("entity").agg(F.sum("copies").alias("around"))
+    # Chernoff's bound on meeting this often by chance, at a level that chance reaches about once in all pairs.
+    excess = F.log(F.col("together") * float(total) / (F.col("n") * F.col("around")))
+    beyond_chance = F.col("places") * (excess - 1 + F.exp(-excess)) >= math.log(max(pairs.count(), 1))
     return (
         pairs.join(often, "entity")
+        .join(around, "entity")
         .join(counted, "term")
+        .where((excess > 0) & beyond_chance)
         .withColumn("disclosure", 1 - F.log(F.col("n") / F.least("together", "n")) / known)
         .groupBy("term")
         .agg(F.max("disclosure").alias("disclosure"))

@@ -15,7 +15,7 @@ from pulseboard.llm.embedding_groups import similar_vector_groups
 from pulseboard.llm.main_text import main_text, minimum_cut, page_texts
 from pulseboard.llm.mixing import due_moment, mix_plan, mixed_documents
 from pulseboard.llm.packing import packed_texts, plan_sequences, token_sequences
-from pulseboard.llm.personal_data import entity_spans, personal_spans, without_personal_data
+from pulseboard.llm.personal_data import disclosing_terms, entity_spans, personal_spans, without_personal_data
 from pulseboard.llm.quality import clean_documents, quality_verdicts
 from pulseboard.llm.repeated_passages import without_repeated_passages
 from pulseboard.llm.shingle_join import similar_text_groups
@@ -120,6 +120,7 @@ def test_failing_lines_go(spark):
     assert row.text == "\n".join([prose, last]) and row.n_chars == len(row.text)
 
 
+
 def test_source_mix(docs, empty):
     plan = mix_plan(docs).collect()
     total = sum(r["size"] for r in plan)
@@ -136,8 +137,7 @@ def test_source_mix(docs, empty):
 
 def test_demand_is_inverted(spark):
     """Where weights fall from 1.5 to 0.5, half of the demand is met before half of the time."""
-    from pyspark.sql import functions as F
-
+    
     rows = spark.range(101).select((F.col("id") / 100).alias("share")).select("share", due_moment(F.col("share"), F.lit(0), ((1.5, 0.5),)).alias("t"))
     for share, t in rows.collect():
         assert 1.5 * t - 0.5 * t * t == pytest.approx(share, abs=1e-9)
@@ -194,6 +194,20 @@ def test_terms_that_give_an_entity_away(spark):
     assert terms == {"quickfox"}
 
 
+def test_terms_beside_much_used_entities(spark):
+    # Made up: a name beside one address and another in a fixed signature, among words that recur; copies of one text are no evidence.
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
+    share = [1 / (k + 1) for k in range(len(words))]
+    some = lambda k: " ".join(rng.choices(words, share, k=k))
+    copy = f"{some(40)} wobblenut copied@y.example.com {some(40)}"
+    texts = [f"{some(12)} quickfox x@y.example.com {some(12)}" for _ in range(1000)]
+    texts += [f"{some(30)} kindly greets you from our office in town lazydog s@y.example.com" for _ in range(50)]
+    texts += [copy] * 20 + [some(40) for _ in range(3000)]
+    found = {r.term for r in disclosing_terms(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert found == {"quickfox", "lazydog", *"kindly greets you from our office town".split()}
+
+
 def test_toxicity(spark, empty):
     # Made-up words stand for insults.
     rng = random.Random(3)
