@@ -29,7 +29,18 @@ CHARS_PER_SYMBOL = 15
 SPACES = " \t\n\v\f\r"
 ENDS_LIKE_A_SENTENCE = r"[.!?:;,…。！？][\"'”’»)\]]*$"
 NAVIGATION = r"(?i)^\W*(home|menu|log ?in|log ?out|sign ?(in|up)|register|search|next|previous|back to top|share|read more|skip to content|site ?map)\b[^.!?]{0,40}$|\S\s*[|»›>]\s*\S[^.!?]{0,60}[|»›>]"
-BOILERPLATE = r"(?i)\b(all rights reserved|lorem ipsum|javascript|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)|subscribe to our newsletter)\b"
+#: Quoted words: « so », »so«, and »so» with the marks tight against the words.
+QUOTED = r"«[^«»]*»|»[^«»]*«|(?<!\S)»(?=\S)[^«»]*(?<=\S)»(?!\w)|‹[^‹›]*›|›[^‹›]*‹|(?<!\S)›(?=\S)[^‹›]*(?<=\S)›(?!\w)"
+#: Phrases of notices, with the words that usually come with them.
+BOILERPLATE = (
+    r"(?i)((©|\(c\)|\bcopyright\b)[^!?]{0,60}?)?\ball rights reserved\b"
+    r"|\b(lorem ipsum( dolor sit amet)?(,? consectetur adipiscing elit)?"
+    r"|((please|you (must|need to)|must) )?(enable|turn on|activate|requires?) javascript( (in|on) your browser)?( to \w+( (this|our|the) \w+)?)?"
+    r"|javascript (is|must be|has to be|needs to be) (currently )?(disabled|enabled|required|turned off|turned on|not (enabled|supported|available))( (in|on) your browser)?|javascript"
+    r"|((this|our) (web)?site uses cookies|we use cookies)|accept (all )?cookies|(our |the )?cookie policy"
+    r"|by (using|continuing|signing up|visiting|browsing)[^,.!?]{0,40},? you (agree|accept|consent)( to)?"
+    r"|((please )?(read|see|view) )?(our |the )?(privacy policy|terms of (use|service))|subscribe to our newsletter)\b"
+)
 
 
 def _repeated_words(hashes: str, ordered: str) -> Column:
@@ -99,7 +110,11 @@ def good_line(line: Column) -> Column:
     size = F.length(line)
     sentence = (size >= PROSE_CHARS) | F.right(F.rtrim(line), F.lit(8)).rlike(ENDS_LIKE_A_SENTENCE)
     clean = F.regexp_count(line, F.lit(SYMBOLS)) * CHARS_PER_SYMBOL <= size
-    return sentence & clean & ((size >= LONG_LINE) | ~(line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)))
+    # Guillemets around quoted words separate nothing.
+    navigation = line.rlike(NAVIGATION) & F.regexp_replace(line, QUOTED, "“”").rlike(NAVIGATION)
+    # A notice is mostly made of such phrases; prose may mention one.
+    notice = line.rlike(BOILERPLATE) & (2 * F.length(F.regexp_replace(line, BOILERPLATE, "")) < size)
+    return sentence & clean & ((size >= LONG_LINE) | ~(navigation | notice))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pulseboard.llm.chat_tree import conversation_tree, escape, read_conversations, unescape
@@ -16,7 +17,7 @@ from pulseboard.llm.main_text import main_text, minimum_cut, page_texts
 from pulseboard.llm.mixing import due_moment, mix_plan, mixed_documents
 from pulseboard.llm.packing import packed_texts, plan_sequences, token_sequences
 from pulseboard.llm.personal_data import disclosing_terms, entity_spans, personal_spans, without_personal_data
-from pulseboard.llm.quality import clean_documents, quality_verdicts
+from pulseboard.llm.quality import clean_documents, good_line, quality_verdicts
 from pulseboard.llm.repeated_passages import without_repeated_passages
 from pulseboard.llm.shingle_join import similar_text_groups
 from pulseboard.llm.toxicity import toxicity_scores
@@ -120,6 +121,25 @@ def test_failing_lines_go(spark):
     assert row.text == "\n".join([prose, last]) and row.n_chars == len(row.text)
 
 
+def test_quotes_and_mentions_are_prose(spark):
+    prose = [
+        "Il a dit « oui » puis « non » avant de quitter la salle.",
+        "Он прочитал «Войну и мир» и «Анну Каренину» за одно лето.",
+        "Er sagte erst »ja« und dann »nein«, bevor er den Raum verließ.",
+        "Hän sanoi ensin »joo» ja sitten »ei» ennen kuin lähti.",
+        "She learned JavaScript at school and wrote her first game in it the same year.",
+        "The court found that the privacy policy of the company had not named the buyers.",
+    ]
+    notices = [
+        "Home » Products » Shoes » Running shoes for women.",
+        "« Older posts | « Archive » | Newer posts »",
+        "Please enable JavaScript to view this page.",
+        "© 2020 Example Inc. All rights reserved.",
+        "By using this site, you agree to our Privacy Policy and Terms of Service.",
+    ]
+    lines = spark.createDataFrame([(x,) for x in prose + notices], "line string")
+    assert [r.line for r in lines.where(good_line(F.col("line"))).collect()] == prose
+
 
 def test_source_mix(docs, empty):
     plan = mix_plan(docs).collect()
@@ -137,7 +157,8 @@ def test_source_mix(docs, empty):
 
 def test_demand_is_inverted(spark):
     """Where weights fall from 1.5 to 0.5, half of the demand is met before half of the time."""
-    
+    from pyspark.sql import functions as F
+
     rows = spark.range(101).select((F.col("id") / 100).alias("share")).select("share", due_moment(F.col("share"), F.lit(0), ((1.5, 0.5),)).alias("t"))
     for share, t in rows.collect():
         assert 1.5 * t - 0.5 * t * t == pytest.approx(share, abs=1e-9)
