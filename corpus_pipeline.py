@@ -7,13 +7,12 @@ the next one reads. ``run`` applies them to the documents of a folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulseboard.llm.mixing import mixed_documents
 from pulseboard.llm.packing import packed_texts
 from pulseboard.llm.personal_data import without_personal_data
 from pulseboard.llm.quality import clean_documents
-from pulseboard.llm.shingle_join import similar_text_groups
+from pulseboard.llm.shingle_join import without_similar_texts
 from pulseboard.llm.stored import read_table, stored
 
 
@@ -23,18 +22,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
-    groups = similar_text_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    # Rows that share an id: one of them stays.
-    again = F.broadcast(repeated.select("doc_id")) if repeated.count() <= 1_000_000 else repeated.select("doc_id")
-    return kept.join(again, "doc_id", "left_anti").select(docs.columns).union(
-        kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    )
+    """Remove documents whose text is a near copy of one that is kept."""
+    return without_similar_texts(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

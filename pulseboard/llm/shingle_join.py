@@ -310,3 +310,53 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
     return members.join(by_set, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
+
+
+def _sets_as_arrays(width: int):
+    """Rows with their text replaced by its n-grams."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, grams, at, _ in _sets(batch, width):
+                lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(grams.view(np.int64)))
+                rest = rows.drop_columns(["text"])
+                yield pa.RecordBatch.from_arrays([*rest.columns, lists], [*rest.schema.names, "grams"])
+
+    return run
+
+
+def without_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without the rows whose text is similar to one that stays.
+
+    Of texts that are linked as in :func:`similar_text_groups`, the one with
+    the smallest ``doc_id`` stays and those similar to it go. Texts that are
+    linked to it only through others are compared among themselves in the same
+    way, until each has gone or stays. Rows are told apart by a key of their
+    own: those that share a ``doc_id`` are judged by their texts, and those
+    without one come last in a group. Null and wordless texts stay.
+    """
+    rows = stored(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-texts")
+    text = F.col("row.text").cast("string").alias("text")
+    groups = stored(similar_text_groups(rows.select(F.col("key").alias("doc_id"), text), width, percent), "text-groups")
+    several = groups.groupBy("component_id").count().where("count > 1")
+    linked = groups.join(several, "component_id", "left_semi").select(F.col("doc_id").alias("key"), F.col("component_id").alias("component"))
+    doc_id = F.col("row.doc_id").cast("long")
+    # Texts with equal n-grams count as one, which the first of them stands for.
+    left = stored(
+        rows.join(linked, "key")
+        .select("component", doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("doc_id"), "key", text)
+        .mapInArrow(_sets_as_arrays(width), "component long, unnamed boolean, doc_id long, key long, grams array<long>")
+        .groupBy("component", "grams")
+        .agg(F.min(F.struct("unnamed", "doc_id", "key")).alias("rank")),
+        "linked-texts",
+    )
+    stay = None
+    while not left.isEmpty():
+        first = left.groupBy("component").agg(F.min("rank").alias("first"))
+        stay = first.select("first.key") if stay is None else stay.union(first.select("first.key"))
+        heads = left.join(first, "component").where(F.col("rank.key") == F.col("first.key")).select("component", F.col("grams").alias("head"), "first")
+        both = F.size(F.array_intersect("grams", "head"))
+        similar = 100 * both >= percent * (F.size("grams") + F.size("head") - both)
+        left = stored(left.join(heads, "component").where((F.col("rank.key") != F.col("first.key")) & ~similar).select("component", "grams", "rank"), "linked-texts")
+    gone = linked.select("key") if stay is None else linked.select("key").join(stay, "key", "left_anti")
+    return rows.join(gone, "key", "left_anti").select("row.*")

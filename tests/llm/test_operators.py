@@ -19,7 +19,7 @@ from pulseboard.llm.packing import packed_texts, plan_sequences, token_sequences
 from pulseboard.llm.personal_data import disclosing_terms, entity_spans, personal_spans, without_personal_data
 from pulseboard.llm.quality import clean_documents, good_line, quality_verdicts
 from pulseboard.llm.repeated_passages import without_repeated_passages
-from pulseboard.llm.shingle_join import similar_text_groups
+from pulseboard.llm.shingle_join import similar_text_groups, without_similar_texts
 from pulseboard.llm.toxicity import toxicity_scores
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, row int, bucket int"
@@ -78,6 +78,18 @@ def test_shingle_groups(docs, empty):
     assert similar_text_groups(empty).count() == 0
 
 
+def test_only_near_copies_of_kept_texts_go(spark, empty):
+    # Made-up words. Each of five texts differs from the next in few words, so only neighbours are similar.
+    words = [f"w{i}" for i in range(300)]
+    chain = [" ".join(words[k * 20 : k * 20 + 200]) for k in range(5)]
+    other, third = " ".join(f"a{i}" for i in range(50)), " ".join(f"b{i}" for i in range(50))
+    rows = [(k, t) for k, t in enumerate(chain)] + [(7, other), (7, third), (7, third), (None, other), (None, "no id, no copy"), (None, None), (8, None)]
+    got = without_similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(0, chain[0]), (2, chain[2]), (4, chain[4]), (7, other), (7, third), (None, "no id, no copy"), (None, None), (8, None)]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
+    assert without_similar_texts(empty).count() == 0
+
+
 def test_repeated_passages(docs, empty):
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen: dict[bytes, int] = {}
