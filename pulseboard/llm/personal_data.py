@@ -17,7 +17,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,7 +150,7 @@ def disclosing_terms(texts: DataFrame, threshold: float = THRESHOLD, least_meeti
     )
     met = places.groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("places"))
     pairs = stored(met.where(F.col("places") >= least_meetings), "terms-by-entity")
-    candidates = stored(pairs.select("term").distinct().withColumn("block", F.row_number().over(Window.orderBy("term"))), "candidate-terms")
+    candidates = stored(pairs.select("term").distinct(), "candidate-terms")
     counted = None
     for terms in _blocks(candidates):
         part = texts.mapInArrow(_occurrences(terms), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -179,11 +179,10 @@ def disclosing_terms(texts: DataFrame, threshold: float = THRESHOLD, least_meeti
 
 
 def _blocks(terms: DataFrame) -> Iterator[frozenset[str]]:
-    """The terms in sets of bounded size."""
-    n = terms.count()
-    for at in range(0, n, TERMS_AT_ONCE):
-        rows = terms.where((F.col("block") > at) & (F.col("block") <= at + TERMS_AT_ONCE)).collect()
-        yield frozenset(r.term for r in rows)
+    """The terms in sets of about ``TERMS_AT_ONCE``, by their hash."""
+    blocks = math.ceil(terms.count() / TERMS_AT_ONCE)
+    for k in range(blocks):
+        yield frozenset(r.term for r in terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == k).collect())
 
 
 def _find_spans(terms: frozenset[str], first: bool):
@@ -212,9 +211,7 @@ def personal_spans(docs: DataFrame, **limits) -> DataFrame:
     overlap. Repeated rows stay; an empty table gives no rows.
     """
     text = F.col("text").cast("string").alias("text")
-    terms = stored(
-        disclosing_terms(docs.select(text), **limits).select("term").withColumn("block", F.row_number().over(Window.orderBy("term"))), "disclosing-terms"
-    )
+    terms = stored(disclosing_terms(docs.select(text), **limits).select("term"), "disclosing-terms")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"].cast("string").alias("text"))
     schema = T.StructType([*rows.schema.fields, T.StructField("spans", SPANS)])
     blocks = list(_blocks(terms)) or [frozenset()]

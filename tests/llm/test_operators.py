@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pulseboard.llm import personal_data
 from pulseboard.llm.chat_tree import conversation_tree, escape, read_conversations, unescape
 from pulseboard.llm.embedding_groups import similar_vector_groups
 from pulseboard.llm.main_text import main_text, minimum_cut, page_texts
@@ -329,3 +330,10 @@ def test_wrappers_with_common_attributes_keep_the_article():
         assert text.count("This paragraph") == 8 and "Reader" not in text, wrapper
     for hidden in ("div hidden", "div aria-hidden='true'", "div style='display: none'"):
         assert main_text(f"<{hidden}>{article}</div>") == "", hidden
+
+
+def test_terms_are_dealt_into_blocks_by_hash(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "TERMS_AT_ONCE", 10)
+    terms = {f"term{i}" for i in range(95)}
+    blocks = list(personal_data._blocks(spark.createDataFrame([(t,) for t in terms], "term string")))
+    assert len(blocks) == 10 and sum(map(len, blocks)) == 95 and frozenset().union(*blocks) == terms
