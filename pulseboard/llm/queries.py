@@ -12,9 +12,11 @@ from pulseboard.llm.packing import packed_texts
 from pulseboard.llm.personal_data import KINDS, personal_spans
 from pulseboard.llm.quality import quality_verdicts
 from pulseboard.llm.repeated_passages import without_repeated_passages
+from pulseboard.llm.resampling import draw_order, resampled
 from pulseboard.llm.shingle_join import similar_text_groups
 from pulseboard.llm.stored import read_table
 from pulseboard.llm.toxicity import toxicity_scores
+from pulseboard.llm.warc import read_archives, write_archives
 
 
 def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,3 +80,16 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when passages of 200 bytes that occur twice are removed."""
     return without_repeated_passages(read_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's, with the order of the draw."""
+    return draw_order(resampled(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")))
+
+
+def pages_through_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every web page written to WARC archives and read back."""
+    pages = read_table(spark, sf_dir, "pages").select(F.col("page_id").alias("record_id"), "url", F.col("html").alias("payload"))
+    return read_archives(write_archives(pages)).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
