@@ -206,22 +206,15 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond).drop(*[f"__r_{k}" for k in keys])
 
 
-def grouped_percent_rank(
-    df: DataFrame, groups: list[str], score_col: str = SCORE_COLUMN, out_col: str = "risk_percentile"
-) -> DataFrame:
-    """Percent rank by descending score within each group, distributed.
-
-    The same scheme as the global rank, per group: distinct (group, score)
-    counts are cut into range buckets at each group's approximate quantiles,
-    rows ahead come from per-bucket offsets plus a running sum inside the
-    bucket, and the result is joined back on (group, score). No task holds a
-    whole group, so a group with a third of the rows is spread over its
-    buckets. Equal scores share a value, NULL scores rank last, and a group
-    of one row gets 0.
+def grouped_rows_ahead(counts: DataFrame, groups: list[str]) -> DataFrame:
+    """Add ``rows_ahead`` (rows of the group with a higher score) and ``n_group`` to distinct scores.
+
+    ``counts`` has one row per group and ``score`` with its number of rows,
+    ``cnt``, and is read twice. The scores of a group are cut into range
+    buckets at its approximate quantiles; rows ahead come from per-bucket
+    offsets plus a running sum inside the bucket. No task holds a whole group,
+    so a group with a third of the rows is spread over its buckets.
     """
-    df = df.checkpoint(eager=True)
-    counts = df.groupBy(*groups, F.col(score_col).alias("score")).agg(F.count(F.lit(1)).alias("cnt"))
-    counts = counts.checkpoint(eager=True)
     grid = [i / GROUP_BUCKETS for i in range(1, GROUP_BUCKETS)]
     per_group = counts.groupBy(*groups).agg(
         F.sum("cnt").alias("n_group"),
@@ -251,13 +244,27 @@ def grouped_percent_rank(
     within = Window.partitionBy(*groups, "bucket").orderBy(F.col("score").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranks = _join_null_safe(bucketed, offsets, [*groups, "bucket"]).select(
+    ahead = F.col("offset") + F.coalesce(F.sum("cnt").over(within), F.lit(0))
+    return _join_null_safe(bucketed, offsets, [*groups, "bucket"]).select(
+        *[F.col(c) for c in counts.columns], ahead.alias("rows_ahead"), "n_group"
+    )
+
+
+def grouped_percent_rank(
+    df: DataFrame, groups: list[str], score_col: str = SCORE_COLUMN, out_col: str = "risk_percentile"
+) -> DataFrame:
+    """Percent rank by descending score within each group, distributed.
+
+    The same scheme as the global rank, per group: distinct (group, score)
+    counts are ranked and the result is joined back on (group, score). Equal
+    scores share a value, NULL scores rank last, and a group of one row gets 0.
+    """
+    df = df.checkpoint(eager=True)
+    counts = df.groupBy(*groups, F.col(score_col).alias("score")).agg(F.count(F.lit(1)).alias("cnt"))
+    ranks = grouped_rows_ahead(counts.checkpoint(eager=True), groups).select(
         *[F.col(g).alias(f"__g_{g}") for g in groups],
         F.col("score").alias("__score"),
-        (
-            (F.col("offset") + F.coalesce(F.sum("cnt").over(within), F.lit(0)))
-            / F.greatest(F.col("n_group") - 1, F.lit(1)).cast("double")
-        ).alias(out_col),
+        (F.col("rows_ahead") / F.greatest(F.col("n_group") - 1, F.lit(1)).cast("double")).alias(out_col),
     )
     cond = F.col(score_col).eqNullSafe(F.col("__score"))
     for g in groups:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pulseboard.functions.encodings import age_band, tier_from_percentile
-from pulseboard.operators.ranking import grouped_percent_rank
+from pulseboard.operators.ranking import grouped_percent_rank, grouped_rows_ahead
 from pulseboard.schemas import TIER_COLUMN
 
 
@@ -237,3 +237,47 @@ def prediction_dashboard(predictions: DataFrame, risk_col: str = "addiction_risk
         "high_risk_avg_minutes",
         F.try_divide(F.col("high_risk_rows").cast("double"), all_high.cast("double")).alias("share_of_high_risk"),
     )
+
+
+def reliability_by_threshold(scored: DataFrame, goal: float = 0.80, thresholds: range = range(5, 100, 5)) -> DataFrame:
+    """Precision and recall of class 1 when rows above each probability threshold (in percent) are flagged.
+
+    One pass over the rows: each falls into the histogram cell between two
+    thresholds, and a threshold's figures are the sums of the cells above it.
+    """
+    probability = F.element_at("probability", 2)
+    cuts = F.array(*[F.lit(t / 100.0) for t in thresholds])
+    cell = F.size(F.filter(cuts, lambda t: probability > t))
+    cells = scored.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("high"))
+    # At most one row per cell from here on; every row is also above "no threshold", position 0.
+    above = cells.select(F.explode(F.sequence(F.lit(0), "cell")).alias("position"), "rows", "high")
+    sums = above.groupBy("position").agg(F.sum("rows").alias("flagged"), F.sum("high").alias("correct"))
+    listed = scored.sparkSession.createDataFrame([(k, t) for k, t in enumerate(thresholds, 1)], "position int, threshold_percent int")
+    total = sums.where("position = 0").agg(F.coalesce(F.sum("correct"), F.lit(0)).alias("high_rows"))
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    out = listed.join(sums, "position", "left").join(F.broadcast(total)).select(
+        "threshold_percent", "high_rows", zero("flagged").alias("flagged_rows"), zero("correct").alias("correct_rows")
+    )
+    share = lambda of: F.try_divide(F.col("correct_rows").cast("double"), F.col(of).cast("double"))
+    return out.withColumn("precision", share("flagged_rows")).withColumn("recall", share("high_rows")).withColumn(
+        "meets_goal", F.coalesce(F.col("precision") >= goal, F.lit(False))
+    )
+
+
+def risk_by_feature_fifth(rows: DataFrame, features: list[str]) -> DataFrame:
+    """High-risk rate in each fifth of the rows by value, for every feature.
+
+    NULL values are left out, equal values share a fifth and NaN is the
+    highest value. Rows are reduced to distinct (feature, value) counts before
+    they are ranked, all features at once.
+    """
+    pairs = ", ".join(f"'{f}', CAST(`{f}` AS DOUBLE)" for f in features)
+    long = rows.selectExpr("label", f"stack({len(features)}, {pairs}) AS (feature, score)").where("score IS NOT NULL")
+    counts = long.groupBy("feature", "score").agg(F.count(F.lit(1)).alias("cnt"), F.count_if(F.col("label") == 1).alias("high"))
+    ranked = grouped_rows_ahead(counts.checkpoint(eager=True), ["feature"])
+    fifth = F.expr("CAST(1 + 5 * (n_group - rows_ahead - cnt) DIV n_group AS INT)")
+    return (
+        ranked.groupBy("feature", fifth.alias("fifth"))
+        .agg(F.sum("cnt").alias("rows"), F.min("score").alias("min_value"), F.max("score").alias("max_value"), F.sum("high").alias("high_risk_rows"))
+        .withColumn("high_risk_rate", F.col("high_risk_rows") / F.col("rows"))
+    )

@@ -7,12 +7,15 @@ storage root; scoring jobs always load the saved model.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.encodings import gender_ternary, three_class_label
 from pulseboard.operators import features as feat
+from pulseboard.operators import forecast
 from pulseboard.operators import models as mdl
 from pulseboard.operators import reports
 from pulseboard.plans.layers import (
@@ -23,6 +26,7 @@ from pulseboard.plans.layers import (
     lake_for,
     mark_built,
     segmentation,
+    silver_lines,
 )
 from pulseboard.schemas import TIER_COLUMN
 from pulseboard.session import application_id
@@ -379,3 +383,40 @@ def prediction_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the deployed forest per country, age band and gender."""
     return reports.accuracy_by_segment(_scored_rows(spark, data_dir))
+
+
+def reliability_goal_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the deployed forest finds high-risk users with 80 % precision, at each probability threshold."""
+    return reports.reliability_by_threshold(_scored_rows(spark, data_dir))
+
+
+def risk_driver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-risk rate per fifth of every usage feature: does content type matter more than screen time?"""
+    usage = [*feat.USAGE_FEATURES, "reels_ratio", "feed_ratio", "session_ratio"]
+    return reports.risk_by_feature_fifth(_ratio_input(spark, data_dir), usage)
+
+
+FORECAST_TABLE = "gold_early_risk_forecast"
+
+
+def early_risk_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 5, 1)) -> DataFrame:
+    """Which users will be high risk in the four weeks from ``as_of``, beside what then happened.
+
+    A forest learns how the features of one four-week span foretell who is
+    high risk in the next, then scores the latest span before ``as_of``. With
+    no user to learn from, the forecast is the present state.
+    """
+    lake = lake_for(spark, data_dir)
+    spans = forecast.span_features(silver_lines(spark, data_dir), as_of)
+    users = lake.overwrite(forecast.spans_side_by_side(spans), FORECAST_TABLE + "_input")
+    usable = feat.complete_features(feat.RATIO_FEATURES)
+    learn = users.where("high_now is not null").select("earlier.*", F.col("high_now").alias("label"))
+    learn = learn.where(usable & feat.without_nan(feat.RATIO_FEATURES))
+    present = users.select("user_id", "present.*", "high_now", "actual_high").where(usable)
+    if learn.isEmpty():
+        out = present.withColumn("high_risk_probability", F.col("high_now").cast("double"))
+    else:
+        model = mdl.fit(mdl.forest_pipeline(feat.RATIO_FEATURES), learn, 2)
+        mdl.save_model(model, model_path(lake, "early_risk_forest"))
+        out = mdl.score(model, present).withColumn("high_risk_probability", F.element_at("probability", 2))
+    return lake.overwrite(out.select("user_id", "high_now", "high_risk_probability", "actual_high"), FORECAST_TABLE)

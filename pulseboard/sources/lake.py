@@ -162,6 +162,23 @@ class Lake:
         self.register(table)
         return self.read(table)
 
+    def empty_earlier_versions(self, table: str) -> int:
+        """Write an empty table over every version but the current one; returns how many.
+
+        Versions that a stopped write left without a commit are emptied too,
+        so this is for namespaces with a single writer. None of them counts as
+        a version afterwards. Readers of the current one are not disturbed.
+        """
+        current = self.current_path(table)
+        fs, p = self._fs(self.path(table))
+        folders = [f"{self.path(table)}/{st.getPath().getName()}" for st in fs.listStatus(p) if st.isDirectory()]
+        earlier = [f for f in folders if f != current and f.rpartition("/")[2].startswith(VERSION_PREFIX)]
+        empty = self.spark.createDataFrame([], self.read(table).schema)
+        for folder in earlier:
+            # Without its success marker a folder is no committed version.
+            empty.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").format(self.fmt).save(folder)
+        return len(earlier)
+
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append").format(self.fmt)
         if partition_by:
