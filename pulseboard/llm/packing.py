@@ -7,18 +7,24 @@ the fillings with the least waste, uses one as often as the counts allow, and
 returns to other fillings while the waste so far could still beat the best
 plan known. The plan is then dealt out to the pieces by their rank among
 pieces of equal length.
+
+Where pieces have a place in the training order, that rank follows it, and the
+uses of every filling are spread evenly over the run. So sequences hold pieces
+that are due at about the same time, and their numbers follow the order, with
+no more sequences than without it.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.stored import stored
@@ -29,6 +35,9 @@ END_ID = 1
 #: A filling and how many sequences take it.
 Plan = list[tuple[list[int], int]]
 
+#: Parts of the run over which the uses of a filling are spread.
+MOMENTS = 32
+
 _encoders: dict[str, PackedIds] = {}
 
 
@@ -39,8 +48,8 @@ def _encoder(path: str) -> PackedIds:
     return _encoders[path]
 
 
-def text_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32[, ids]): token ids of every text, cut only beyond ``capacity``.
+def text_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False, position: Column | None = None) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32[, ids][, position]): token ids of every text, cut only beyond ``capacity``.
 
     A text's ids are followed by the end id 1, so a null or empty text is one
     piece of length 1. ``ids`` are packed unsigned 32-bit little-endian.
@@ -51,19 +60,22 @@ def text_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, at_moment in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 ids = encode.of(text.as_py() or "") + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, k, k * capacity, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-            columns = list(zip(*rows)) or [()] * 6
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            out = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-            yield out if with_ids else out.select(names[:-1])
+                    rows.append((doc_id, k, k * capacity, len(part) // 4, zlib.crc32(part), part if with_ids else None, at_moment))
+            columns = list(zip(*rows)) or [()] * 7
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.float64()]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "position"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names).select(kept)
+        encode.clear()  # the worker process may go on to other work
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    fields = dict(doc_id="long", piece="int", start="long", length="long", ids_crc32="long", ids="binary", position="double")
+    kept = [c for c in fields if (with_ids or c != "ids") and (position is not None or c != "position")]
+    place = F.lit(None) if position is None else position
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), place.cast("double").alias("position"))
+    return texts.mapInArrow(run, ", ".join(f"{c} {fields[c]}" for c in kept))
 
 
 def _fillings(counts: np.ndarray, largest: int, capacity: int, most: int) -> list[list[int]]:
@@ -191,37 +203,52 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY, most_steps
     return best
 
 
-def _slots(plan: Plan) -> np.ndarray:
-    """Rows (length, first rank, pieces a sequence, first sequence, offset) sorted by length and rank."""
+def _slots(plan: Plan, moments: int = 1) -> np.ndarray:
+    """Rows (length, first rank, pieces a sequence, first sequence, offset) sorted by length and rank.
+
+    Every filling's uses are spread over ``moments``; sequences are numbered
+    and ranks given out moment by moment.
+    """
     rows, rank, sequence = [], {}, 0
-    for filling, times in plan:
-        offset = 0
-        for x in sorted(set(filling), reverse=True):
-            each = filling.count(x)
-            rows.append((x, rank.get(x, 0), each, sequence, offset))
-            rank[x] = rank.get(x, 0) + each * times
-            offset += each * x
-        sequence += times
+    for m in range(moments):
+        for f, (filling, times) in enumerate(plan):
+            shift = f * 2654435761 % moments  # fillings used only a few times fall into different moments
+            uses = ((m + 1) * times + shift) // moments - (m * times + shift) // moments
+            if not uses:
+                continue
+            offset = 0
+            for x in sorted(set(filling), reverse=True):
+                each = filling.count(x)
+                rows.append((x, rank.get(x, 0), each, sequence, offset))
+                rank[x] = rank.get(x, 0) + each * uses
+                offset += each * x
+            sequence += uses
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces with a ``length`` of 1 to ``capacity``.
 
-    Equal lengths are ranked in buckets, so one very common length is never
-    sorted in one task.
+    Pieces with a ``position`` (0 to 1, null last) go into sequences in that
+    order. Equal lengths are ranked in buckets, so one very common length is
+    never sorted in one task.
     """
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
-    slots = _slots(plan_sequences(histogram, capacity))
+    ordered = "position" in pieces.columns
+    slots = _slots(plan_sequences(histogram, capacity), MOMENTS if ordered else 1)
     buckets = max(1, sum(histogram.values()) // 50_000)
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(buckets)))
+    spread = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(buckets))
+    if ordered:
+        spread = F.least(F.floor(F.coalesce("position", F.lit(1.0)) * buckets), F.lit(buckets - 1))
+    dealt = pieces.withColumn("bucket", spread)
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     ahead = (
         dealt.groupBy("length", "bucket")
         .count()
         .select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead"))
     )
-    within = Window.partitionBy("length", "bucket").orderBy("doc_id", "start", "ids_crc32")
+    first = [F.col("position").asc_nulls_last()] if ordered else []
+    within = Window.partitionBy("length", "bucket").orderBy(*first, "doc_id", "start", "ids_crc32")
     ranked = (
         dealt.withColumn("place", F.row_number().over(within) - 1)
         .join(ahead, ["length", "bucket"])
@@ -246,16 +273,37 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.select(*pieces.columns, "place").mapInArrow(run, schema + ", sequence_id long, offset long")
 
 
-def packed_texts(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """A table read from files, with ``position``: where each row stands in the order it was written in, from 0 to 1.
+
+    Part files are numbered in the order of a sorted table's partitions. Their
+    row counts, one figure for each file, say how far a file reaches.
+    """
+    placed = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = placed.groupBy("_file").agg((F.max("_row") + 1).alias("rows")).collect()
+    files.sort(key=lambda f: (int("0" + "".join(re.findall(r"^part-(\d+)", f["_file"]))), f["_file"]))
+    ahead, begin = 0, []
+    for f in files:
+        begin.append((f["_file"], ahead))
+        ahead += f.rows
+    begin = docs.sparkSession.createDataFrame(begin, "_file string, _ahead long")
+    position = (F.col("_ahead") + F.col("_row")) / F.lit(float(max(ahead, 1)))
+    return placed.join(F.broadcast(begin), "_file").withColumn("position", position).select(*docs.columns, "position")
+
+
+def packed_texts(
+    docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, with_ids: bool = False, position: Column | None = None
+) -> DataFrame:
     """Pack every text of ``docs`` into sequences of at most ``capacity`` tokens.
 
     Returns one row per piece with its place: see :func:`text_pieces` and
     :func:`pack_pieces`. Repeated rows are packed as often as they occur; an
     empty table gives no rows. ``tokenizer`` is the vocabulary file, by default
     the one named ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
+    ``position`` (0 to 1) gives documents a training order to keep.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(stored(text_pieces(docs, tokenizer, capacity, with_ids), "pieces"), capacity)
+    return pack_pieces(stored(text_pieces(docs, tokenizer, capacity, with_ids, position), "pieces"), capacity)
 
 
 def token_sequences(packed: DataFrame) -> DataFrame:

@@ -32,10 +32,11 @@ def _latin(word: str) -> bool:
 class PackedIds(dict):
     """word -> packed ids for a lower-casing byte-level BPE tokenizer file.
 
-    Remembers up to ``most_words`` words; the rest are looked up each time.
+    Remembers up to ``most_words`` words (some 250 bytes each); the rest are
+    looked up each time.
     """
 
-    def __init__(self, path: str, most_words: int = 700_000):
+    def __init__(self, path: str, most_words: int = 250_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenize = self.tokenizer.model.tokenize

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm import resampling, spelling, warc
 from pulseboard.llm.numbered import numbered
+from pulseboard.llm.packing import in_stored_order, packed_texts
 from pulseboard.llm.resampling import draw_order, resampled
 from pulseboard.llm.spelling import spelling_variants
 from pulseboard.llm.warc import archive_list, read_archives, records_in_range, write_archives
@@ -168,3 +169,24 @@ def test_spelling_variants_equal_comparing_all_words(spark, monkeypatch):
         got = [tuple(r) for r in spelling_variants(docs).collect()]
         assert len(got) == len(expected) and set(got) == expected
     assert spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_sequences_follow_the_training_order(spark, scratch):
+    rng = random.Random(7)
+    rows = [(i, "word " * int(rng.paretovariate(1.1)), i / 3000) for i in range(3000)]
+    spark.createDataFrame(rows, "doc_id long, text string, due double").repartitionByRange(9, "due").sortWithinPartitions("due").drop("due").write.parquet(f"{scratch}/mix")
+    docs = spark.read.parquet(f"{scratch}/mix")
+    in_order = in_stored_order(docs)
+    assert all(abs(r.position - r.doc_id / 3000) < 1e-9 for r in in_order.collect())
+    plain = packed_texts(docs, capacity=64)
+    ordered = packed_texts(in_order, capacity=64, position=in_order["position"])
+    sequences = lambda packed: packed.select("sequence_id").distinct().count()
+    assert sequences(ordered) == sequences(plain)  # keeping the order costs no sequence
+    assert ordered.select(F.corr("doc_id", "sequence_id")).first()[0] > 0.95
+    assert ordered.count() == plain.count()
+    for _, pieces in itertools.groupby(ordered.orderBy("sequence_id", "offset").collect(), key=lambda r: r.sequence_id):
+        end = 0
+        for p in pieces:
+            assert p.offset == end
+            end += p.length
+        assert end <= 64
