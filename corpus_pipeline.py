@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.llm.mixing import mixed_documents
-from pulseboard.llm.packing import packed_texts
+from pulseboard.llm.packing import in_stored_order, packed_texts
 from pulseboard.llm.personal_data import without_personal_data
 from pulseboard.llm.quality import clean_documents
 from pulseboard.llm.shingle_join import without_similar_texts
@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences."""
-    return packed_texts(docs)
+    """Pack the tokens of all documents into sequences that follow the order the mix was written in."""
+    docs = in_stored_order(docs)
+    return packed_texts(docs, with_ids=True, position=docs["position"])
 
 
 STAGES = [
