@@ -34,13 +34,17 @@ PART_WORDS = 100_000
 #: Different words that a task counts before it passes them on.
 HELD_WORDS = 200_000
 
-_RUN = re.compile("[A-Za-z\\u00C0-\\u00FF]+")
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+_RUN = re.compile("[a-zÀ-ÿ]+")
+#: Letters by how common they are in European languages; the first ones lead the trie, as they tell most.
+_LETTERS = "enistraudolcmghpbvfkzwyqjx"
+_GROUP = {c: (k if (k := _LETTERS.find(c)) >= 0 else ord(c)) % GROUPS for c in map(chr, range(ord("a"), 0x100))}
+#: One edit leaves this many letters alone at the start or at the end of a word of four letters or more.
+_END = 2
 
 
 def runs_of_letters(text: str | None) -> list[str]:
     """Runs of Latin letters of a text, A-Z as a-z."""
-    return _RUN.findall((text or "").translate(_LOWER))
+    return _RUN.findall((text or "").encode().lower().decode())
 
 
 def _count_words(least: int):
@@ -77,7 +81,7 @@ def group_counts(word: str) -> tuple[int, ...]:
     """The word's length, then how many of its letters fall into each group."""
     counts = [0] * GROUPS
     for letter in word:
-        counts[ord(letter) % GROUPS] += 1
+        counts[_GROUP[letter]] += 1
     return len(word), *counts
 
 
@@ -113,14 +117,14 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 
 def _trie(words: list[tuple[str, int]]) -> dict:
-    """Nested counts -> ... -> list of (word, n)."""
+    """Nested counts -> ... -> list of (word, n, first letters, last letters)."""
     root: dict = {}
-    for entry in words:
-        *path, last = group_counts(entry[0])
+    for word, n in words:
+        *path, last = group_counts(word)
         node = root
         for count in path:
             node = node.setdefault(count, {})
-        node.setdefault(last, []).append(entry)
+        node.setdefault(last, []).append((word, n, word[:_END], word[-_END:]))
     return root
 
 
@@ -132,8 +136,9 @@ def _search(guests: dict | list, hosts: dict | list, surplus: int, deficit: int)
     """
     if isinstance(guests, list):
         for guest in guests:
+            word, _, start, end = guest
             for host in hosts:
-                if one_edit_apart(guest[0], host[0]):
+                if (host[2] == start or host[3] == end) and one_edit_apart(word, host[0]):
                     yield guest, host
         return
     for count, below in guests.items():
@@ -218,7 +223,7 @@ def spelling_variants(docs: DataFrame, least_letters: int = LEAST_LETTERS, least
     Words are runs of Latin letters, A-Z as a-z. ``form`` is the commonest word
     one letter apart, the first in code-point order among equals, if it occurs
     at least ``DOMINANCE`` times as often; ``root`` is where following the forms
-    ends. Null and empty texts have no words, repeated rows count again, texts
+    ends. ``least_letters`` is four or more. Null and empty texts have no words, repeated rows count again, texts
     of any length are read whole. An empty table gives no rows. Only ``text``
     is read.
     """
