@@ -1,14 +1,16 @@
 """Near-duplicate texts by a Jaccard join over word n-grams, cut vertically.
 
-The global order of all n-grams (their hash order) is cut into fragments.
-Every fragment is worked on by itself, and partial counts are summed:
+A global order of all n-grams is cut into fragments. Every fragment is worked
+on by itself, and partial counts are summed:
 
 1. Texts with equal n-gram sets count as one. Within each fragment, count how
    many of a set's n-grams any other set holds. Similar sets share most of
    their n-grams, so a set whose sum falls short of the threshold has no
    partner and goes no further.
-2. The rest meet on a prefix of the global order: two sets that are similar
-   enough must share one of their first n-grams. Each set is first compared
+2. The rest meet on a prefix of the order rarest first, which keeps passages
+   that many unlike texts share at its end: two sets that are similar enough
+   must share one of their first n-grams, and how much follows it bounds what
+   they can share. Each set is first compared
    with one partner, the smallest holder of any of its prefix n-grams, which
    ties large groups of copies together with few pairs; then with the smallest
    holders of the others, and last with all sets, of other groups only.
@@ -31,12 +33,15 @@ from pulseboard.llm.stored import stored
 from pulseboard.llm.word_arrays import shingle_sets, small_slices, words_of
 
 # N-grams that one fragment of the first step holds, on average, at most.
-FRAGMENT_GRAMS = 6_000_000
+FRAGMENT_GRAMS = 2_000_000
 MIN_FRAGMENTS = 32
 # Fragments in which the overlap of a pair is counted.
 PAIR_FRAGMENTS = 8
 # Sets that are looked up by broadcast (16 bytes each); more are joined by shuffle.
 BROADCAST_SETS = 1_000_000
+# N-grams whose count is known to every task (16 bytes each), and the least count that matters.
+MOST_COMMON = 500_000
+LEAST_COMMON = 4
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[bytes]]]:
@@ -65,7 +70,7 @@ def _short(keys: list[bytes]) -> np.ndarray:
 
 
 def _fragment_rows(owner: np.ndarray, grams: np.ndarray, ids: np.ndarray, fragments: int) -> pa.RecordBatch:
-    """One row per fragment: the n-grams of many texts, and whose they are.
+    """One row for each fragment in use: the n-grams of many texts, and whose they are.
 
     An n-gram that two sets of this run share is known to be shared: it is
     credited here and sent on once, without an owner. So a very common n-gram
@@ -81,15 +86,17 @@ def _fragment_rows(owner: np.ndarray, grams: np.ndarray, ids: np.ndarray, fragme
     frag = ((g >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
     send = ~entry | new
     owners = np.where(entry, -1, who)[send]
-    cuts = np.searchsorted(frag[send], np.arange(fragments + 1))
+    used, cuts = np.unique(frag[send], return_index=True)
+    cuts = np.append(cuts, int(send.sum()))
     credit = np.bincount(who[entry], minlength=len(ids)).astype(np.int64)
     low = (g[send] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+    crediting = int(ids[0]) % len(used)  # credits travel once, with one fragment of the run
     out = []
-    for f in range(fragments):
-        a, b = cuts[f], cuts[f + 1]
+    for k, f in enumerate(used.tolist()):
+        a, b = cuts[k], cuts[k + 1]
         by = np.argsort(owners[a:b], kind="stable")
         o, counts = np.unique(owners[a:b], return_counts=True)
-        mine = slice(f, None, fragments)  # credits travel once, dealt over the fragments
+        mine = credit > 0 if k == crediting else slice(0)
         out.append(
             (
                 f,
@@ -106,7 +113,7 @@ def _fragment_rows(owner: np.ndarray, grams: np.ndarray, ids: np.ndarray, fragme
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
-def _to_fragments(width: int, fragments: int, run_grams: int = 2_000_000):
+def _to_fragments(width: int, fragments: int, run_grams: int = 500_000):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
@@ -160,8 +167,46 @@ def _count_shared(table: pa.Table) -> pa.Table:
     return pa.table({"short_key": sets[sums > 0], "shared": sums[sums > 0]})
 
 
-def _grams_of(width: int, percent: int):
-    """Each set's n-grams per fragment; row -1 holds the prefix of the global order."""
+def _gram_counts(width: int):
+    """(gram, n): n-grams that stand in several texts of one run."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in small_slices(batch, "text", 4 << 20):
+                grams, n = np.unique(shingle_sets(words_of(rows.column("text")), width)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+
+    return run
+
+
+def _common_grams(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(n-grams, texts that hold them): the most common ones, sorted by n-gram, at most ``MOST_COMMON``."""
+    counts = stored(
+        texts.select("text").mapInArrow(_gram_counts(width), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COMMON),
+        "common-shingles",
+    )
+    doubling = F.floor(F.log2("n")).cast("int")
+    kinds = dict(counts.groupBy(doubling).count().collect())  # one row for each doubling of the count
+    least = max(kinds, default=0) + 1
+    while least - 1 in kinds and sum(k for d, k in kinds.items() if d >= least - 1) <= MOST_COMMON:
+        least -= 1
+    found = counts.where(doubling >= least).toPandas()
+    grams, n = found["gram"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+    order = np.argsort(grams)
+    return grams[order], n[order]
+
+
+def _rarest_first(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Sorted n-grams in the global order: by how many texts hold them, those not known as common first."""
+    known, n = common
+    if not len(known):
+        return grams
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return grams[np.argsort(np.where(known[at] == grams, n[at], 0), kind="stable")]
+
+
+def _grams_of(width: int, percent: int, common: tuple[np.ndarray, np.ndarray]):
+    """Each set's n-grams per fragment; row -1 holds the prefix of the order rarest first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,8 +216,9 @@ def _grams_of(width: int, percent: int):
                     n = int(b - a)
                     if not n:
                         continue
+                    first = _rarest_first(grams[a:b], common)[: n - math.ceil(n * percent / 100) + 1]
+                    rows.append((key, -1, first.view(np.int64)))
                     mine = grams[a:b].view(np.int64)
-                    rows.append((key, -1, mine[: n - math.ceil(n * percent / 100) + 1]))
                     frag = (grams[a:b] >> np.uint64(61)).astype(np.int64)
                     cuts = np.searchsorted(frag, np.arange(PAIR_FRAGMENTS + 1))
                     rows += [(key, f, mine[cuts[f] : cuts[f + 1]]) for f in range(PAIR_FRAGMENTS) if cuts[f] < cuts[f + 1]]
@@ -245,9 +291,9 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     lookup = likely.select(F.col("id").alias("doc_id"))
     if likely.count() <= BROADCAST_SETS:
         lookup = F.broadcast(lookup)
+    paired = texts.join(lookup, "doc_id", "left_semi")
     grams = stored(
-        texts.join(lookup, "doc_id", "left_semi")
-        .mapInArrow(_grams_of(width, percent), "set_key binary, fragment int, grams array<long>")
+        paired.mapInArrow(_grams_of(width, percent, _common_grams(paired, width)), "set_key binary, fragment int, grams array<long>")
         .dropDuplicates(["set_key", "fragment"])
         .join(likely, "set_key")
         .select("id", "n", "fragment", "grams"),
@@ -258,14 +304,20 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
 
 def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     segments = grams.where("fragment >= 0").select("id", "fragment", "grams")
-    prefix = stored(grams.where("fragment = -1").select("id", "n", F.explode("grams").alias("gram")), "prefixes")
-    close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    # ``rest``: the n-grams from this one on.
+    prefix = stored(
+        grams.where("fragment = -1").select("id", "n", F.posexplode("grams").alias("place", "gram")).select("id", "n", "gram", (F.col("n") - F.col("place")).alias("rest")),
+        "prefixes",
+    )
+    # The first n-gram that two sets share bounds what they can share.
+    close = (100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("n_a") + F.col("n_b"))
 
-    first = prefix.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("low"), F.count("*").alias("holders"))
+    first = prefix.groupBy("gram").agg(F.min(F.struct("id", "n", "rest")).alias("low"), F.count("*").alias("holders"))
     pairs = stored(
         prefix.join(first.where("holders > 1"), "gram")
-        .select(F.col("low.id").alias("a"), F.col("id").alias("b"), F.col("low.n").alias("n_a"), F.col("n").alias("n_b"))
+        .select(F.col("low.id").alias("a"), F.col("id").alias("b"), F.col("low.n").alias("n_a"), F.col("n").alias("n_b"), F.col("low.rest").alias("rest_a"), F.col("rest").alias("rest_b"))
         .where((F.col("a") < F.col("b")) & close)
+        .select("a", "b", "n_a", "n_b")
         .distinct(),
         "pairs-with-first",
     )
@@ -285,22 +337,29 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
         links = links.union(more)
         groups = connected_components(links)
 
-    # What the first holders left open: prefix n-grams that several groups hold.
+    # What the first holders left open: prefix n-grams that several groups hold. The smaller of two similar sets
+    # shares one of fewer first n-grams than the larger, and their sizes lie in the same band or in neighbouring ones.
     held = prefix.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_grams = held.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    held = stored(held.join(open_grams.select("gram"), "gram"), "open-prefixes")
-    parts = held.select("gram", "component").distinct()
-    meet = parts.select("gram", F.col("component").alias("component_a")).join(
-        parts.select("gram", F.col("component").alias("component_b")), "gram"
-    ).where("component_a < component_b")
-    side = lambda s: held.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "id", "n")))
+    few = F.col("n") - F.col("rest") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent))
+    spread = held.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.bool_or(few).alias("few"))
+    band = F.floor(F.log("n") / (1.001 * math.log(100 / percent))).cast("int")
+    held = stored(held.join(spread.where("few and lo < hi").select("gram"), "gram").select("*", few.alias("few"), band.alias("band")), "open-prefixes")
+    smaller = held.where("few")
+    larger = held.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") - 1)))
+    named = lambda rows, s: rows.select("gram", "band", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "id", "n", "rest") if c in rows.columns))
+    # Whole groups are told apart by their best case first.
+    parts = lambda rows: rows.groupBy("gram", "band", "component").agg(F.min("n").alias("n"), F.max("rest").alias("rest"))
+    meet = (
+        named(parts(smaller), "a")
+        .join(named(parts(larger), "b"), ["gram", "band"])
+        .where((F.col("component_a") != F.col("component_b")) & close)
+        .select("gram", "band", "component_a", "component_b")
+    )
     rest = (
-        meet.join(side("a"), ["gram", "component_a"])
-        .join(side("b"), ["gram", "component_b"])
-        .where(close)
-        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"),
-                F.when(F.col("id_a") < F.col("id_b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
-                F.when(F.col("id_a") < F.col("id_b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"))
+        meet.join(named(smaller, "a"), ["gram", "band", "component_a"])
+        .join(named(larger, "b"), ["gram", "band", "component_b"])
+        .where((F.col("n_a") <= F.col("n_b")) & close)
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b")
         .distinct()
     )
     between = stored(_links(rest, segments, percent), "links-between-groups")
