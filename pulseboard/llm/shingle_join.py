@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import connected_components
@@ -39,6 +39,8 @@ MIN_FRAGMENTS = 32
 PAIR_FRAGMENTS = 8
 # Sets that are looked up by broadcast (16 bytes each); more are joined by shuffle.
 BROADCAST_SETS = 1_000_000
+# 64-bit words of a set's parity signature.
+PARITY_WORDS = 8
 # N-grams whose count is known to every task (16 bytes each), and the least count that matters.
 MOST_COMMON = 500_000
 LEAST_COMMON = 4
@@ -205,6 +207,17 @@ def _rarest_first(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> n
     return grams[np.argsort(np.where(known[at] == grams, n[at], 0), kind="stable")]
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """One bit for each cell that n-grams are dealt into: whether it holds an odd number of them.
+
+    An n-gram that only one of two sets holds flips one bit, so the sets differ
+    in at least as many n-grams as their signatures do in bits.
+    """
+    cells = 64 * PARITY_WORDS
+    odd = np.bincount((grams % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _grams_of(width: int, percent: int, common: tuple[np.ndarray, np.ndarray]):
     """Each set's n-grams per fragment; row -1 holds the prefix of the order rarest first."""
 
@@ -217,16 +230,16 @@ def _grams_of(width: int, percent: int, common: tuple[np.ndarray, np.ndarray]):
                     if not n:
                         continue
                     first = _rarest_first(grams[a:b], common)[: n - math.ceil(n * percent / 100) + 1]
-                    rows.append((key, -1, first.view(np.int64)))
+                    rows.append((key, -1, first.view(np.int64), _parity(grams[a:b])))
                     mine = grams[a:b].view(np.int64)
                     frag = (grams[a:b] >> np.uint64(61)).astype(np.int64)
                     cuts = np.searchsorted(frag, np.arange(PAIR_FRAGMENTS + 1))
-                    rows += [(key, f, mine[cuts[f] : cuts[f + 1]]) for f in range(PAIR_FRAGMENTS) if cuts[f] < cuts[f + 1]]
+                    rows += [(key, f, mine[cuts[f] : cuts[f + 1]], None) for f in range(PAIR_FRAGMENTS) if cuts[f] < cuts[f + 1]]
                 if rows:
-                    k, f, g = zip(*rows)
+                    k, f, g, p = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(k, pa.binary()), pa.array(f, pa.int32()), pa.array(g, pa.list_(pa.int64()))],
-                        ["set_key", "fragment", "grams"],
+                        [pa.array(k, pa.binary()), pa.array(f, pa.int32()), pa.array(g, pa.list_(pa.int64())), pa.array(p, pa.list_(pa.int64()))],
+                        ["set_key", "fragment", "grams", "parity"],
                     )
 
     return run
@@ -293,10 +306,10 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         lookup = F.broadcast(lookup)
     paired = texts.join(lookup, "doc_id", "left_semi")
     grams = stored(
-        paired.mapInArrow(_grams_of(width, percent, _common_grams(paired, width)), "set_key binary, fragment int, grams array<long>")
+        paired.mapInArrow(_grams_of(width, percent, _common_grams(paired, width)), "set_key binary, fragment int, grams array<long>, parity array<long>")
         .dropDuplicates(["set_key", "fragment"])
         .join(likely, "set_key")
-        .select("id", "n", "fragment", "grams"),
+        .select("id", "n", "fragment", "grams", "parity"),
         "shingles",
     )
     return _grouped(members, sets, grams, percent)
@@ -338,27 +351,41 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
         groups = connected_components(links)
 
     # What the first holders left open: prefix n-grams that several groups hold. The smaller of two similar sets
-    # shares one of fewer first n-grams than the larger, and their sizes lie in the same band or in neighbouring ones.
+    # shares one of fewer first n-grams than the larger, their sizes lie in the same band or in neighbouring ones,
+    # and their signatures differ in few bits.
     held = prefix.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     few = F.col("n") - F.col("rest") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent))
     spread = held.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.bool_or(few).alias("few"))
     band = F.floor(F.log("n") / (1.001 * math.log(100 / percent))).cast("int")
     held = stored(held.join(spread.where("few and lo < hi").select("gram"), "gram").select("*", few.alias("few"), band.alias("band")), "open-prefixes")
+    signs = grams.where("fragment = -1").select("id", *(F.col("parity")[k].alias(f"bits{k}") for k in range(PARITY_WORDS)))
+    held = held.join(signs, "id")
     smaller = held.where("few")
     larger = held.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") - 1)))
-    named = lambda rows, s: rows.select("gram", "band", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "id", "n", "rest") if c in rows.columns))
+    bits = range(PARITY_WORDS)
+    named = lambda rows, s: rows.select("gram", "band", *(F.col(c).alias(f"{c}_{s}") for c in rows.columns if c not in ("gram", "band", "few")))
+
+    def alike(all_bits: str, any_bits: str) -> Column:
+        """Whether signatures, or the bits that all and any of a group's have, differ in few enough places."""
+        both = lambda k, x, y: F.col(f"{all_bits}{k}_{x}").bitwiseAND(F.bitwise_not(F.col(f"{any_bits}{k}_{y}")))
+        apart = sum(F.bit_count(both(k, "a", "b").bitwiseOR(both(k, "b", "a"))) for k in bits)
+        return (100 + percent) * apart <= (100 - percent) * (F.col("most_a") + F.col("most_b"))
+
     # Whole groups are told apart by their best case first.
-    parts = lambda rows: rows.groupBy("gram", "band", "component").agg(F.min("n").alias("n"), F.max("rest").alias("rest"))
+    parts = lambda rows: rows.groupBy("gram", "band", "component").agg(
+        F.min("n").alias("n"), F.max("n").alias("most"), F.max("rest").alias("rest"),
+        *(F.bit_and(f"bits{k}").alias(f"all{k}") for k in bits), *(F.bit_or(f"bits{k}").alias(f"any{k}") for k in bits),
+    )
     meet = (
         named(parts(smaller), "a")
         .join(named(parts(larger), "b"), ["gram", "band"])
-        .where((F.col("component_a") != F.col("component_b")) & close)
+        .where((F.col("component_a") != F.col("component_b")) & close & alike("all", "any"))
         .select("gram", "band", "component_a", "component_b")
     )
     rest = (
-        meet.join(named(smaller, "a"), ["gram", "band", "component_a"])
-        .join(named(larger, "b"), ["gram", "band", "component_b"])
-        .where((F.col("n_a") <= F.col("n_b")) & close)
+        meet.join(named(smaller.withColumn("most", F.col("n")), "a"), ["gram", "band", "component_a"])
+        .join(named(larger.withColumn("most", F.col("n")), "b"), ["gram", "band", "component_b"])
+        .where((F.col("n_a") <= F.col("n_b")) & close & alike("bits", "bits"))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b")
         .distinct()
     )
