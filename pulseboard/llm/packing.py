@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.stored import stored
 from pulseboard.llm.token_ids import PackedIds
+from pulseboard.llm.worker_memory import lean
 
 CAPACITY = 4096
 END_ID = 1
@@ -75,7 +76,7 @@ def text_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_
     kept = [c for c in fields if (with_ids or c != "ids") and (position is not None or c != "position")]
     place = F.lit(None) if position is None else position
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), place.cast("double").alias("position"))
-    return texts.mapInArrow(run, ", ".join(f"{c} {fields[c]}" for c in kept))
+    return texts.mapInArrow(lean(run), ", ".join(f"{c} {fields[c]}" for c in kept))
 
 
 def _fillings(counts: np.ndarray, largest: int, capacity: int, most: int) -> list[list[int]]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard.llm.stored import stored
+from pulseboard.llm.worker_memory import lean
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -142,7 +143,7 @@ def disclosing_terms(texts: DataFrame, threshold: float = THRESHOLD, least_meeti
     rare words gather by chance; a term must have met it more often than that.
     """
     places = stored(
-        texts.mapInArrow(_surroundings, "entity long, place long, terms array<string>")
+        texts.mapInArrow(lean(_surroundings), "entity long, place long, terms array<string>")
         .select("entity", "place", F.explode("terms").alias("term"))
         .groupBy("entity", "place", "term")
         .agg(F.count("*").alias("copies")),
@@ -153,7 +154,7 @@ def disclosing_terms(texts: DataFrame, threshold: float = THRESHOLD, least_meeti
     candidates = stored(pairs.select("term").distinct(), "candidate-terms")
     counted = None
     for terms in _blocks(candidates):
-        part = texts.mapInArrow(_occurrences(terms), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+        part = texts.mapInArrow(lean(_occurrences(terms)), "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
         counted = part if counted is None else counted.union(part)
     if counted is None:
         return pairs.select("term", F.lit(0.0).alias("disclosure"))
@@ -216,7 +217,7 @@ def personal_spans(docs: DataFrame, **limits) -> DataFrame:
     schema = T.StructType([*rows.schema.fields, T.StructField("spans", SPANS)])
     blocks = list(_blocks(terms)) or [frozenset()]
     for k, block in enumerate(blocks):
-        rows = rows.mapInArrow(_find_spans(block, k == 0), schema)
+        rows = rows.mapInArrow(lean(_find_spans(block, k == 0)), schema)
     return rows
 
 
@@ -242,6 +243,6 @@ def _redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_personal_data(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` with personal data and disclosing terms replaced by their kind; ``n_chars`` counted anew."""
     found = personal_spans(docs, **limits)
-    clean = found.mapInArrow(_redacted, found.drop("spans").schema)
+    clean = found.mapInArrow(lean(_redacted), found.drop("spans").schema)
     new = {"text": F.col("text"), "n_chars": F.coalesce(F.length("text"), F.lit(0)).cast("long")}
     return clean.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pulseboard.llm.components import connected_components
 from pulseboard.llm.stored import stored
 from pulseboard.llm.word_arrays import shingle_sets, small_slices, words_of
+from pulseboard.llm.worker_memory import lean
 
 # N-grams that one fragment of the first step holds, on average, at most.
 FRAGMENT_GRAMS = 2_000_000
@@ -184,7 +185,7 @@ def _gram_counts(width: int):
 def _common_grams(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(n-grams, texts that hold them): the most common ones, sorted by n-gram, at most ``MOST_COMMON``."""
     counts = stored(
-        texts.select("text").mapInArrow(_gram_counts(width), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COMMON),
+        texts.select("text").mapInArrow(lean(_gram_counts(width)), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COMMON),
         "common-shingles",
     )
     doubling = F.floor(F.log2("n")).cast("int")
@@ -273,7 +274,7 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     members = stored(
-        texts.mapInArrow(_memberships(width), "doc_id long, n_shingles long, set_key binary, short_key long"),
+        texts.mapInArrow(lean(_memberships(width)), "doc_id long, n_shingles long, set_key binary, short_key long"),
         "shingle-sets",
     )
     sets = stored(
@@ -287,7 +288,7 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     shared = (
         texts.where("doc_id is not null")
         .mapInArrow(
-            _to_fragments(width, fragments),
+            lean(_to_fragments(width, fragments)),
             "fragment int, ids binary, owned binary, counts binary, grams binary, credit_ids binary, credits binary",
         )
         .groupBy("fragment")
@@ -306,7 +307,7 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         lookup = F.broadcast(lookup)
     paired = texts.join(lookup, "doc_id", "left_semi")
     grams = stored(
-        paired.mapInArrow(_grams_of(width, percent, _common_grams(paired, width)), "set_key binary, fragment int, grams array<long>, parity array<long>")
+        paired.mapInArrow(lean(_grams_of(width, percent, _common_grams(paired, width))), "set_key binary, fragment int, grams array<long>, parity array<long>")
         .dropDuplicates(["set_key", "fragment"])
         .join(likely, "set_key")
         .select("id", "n", "fragment", "grams", "parity"),
@@ -376,16 +377,17 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
         F.min("n").alias("n"), F.max("n").alias("most"), F.max("rest").alias("rest"),
         *(F.bit_and(f"bits{k}").alias(f"all{k}") for k in bits), *(F.bit_or(f"bits{k}").alias(f"any{k}") for k in bits),
     )
-    meet = (
-        named(parts(smaller), "a")
-        .join(named(parts(larger), "b"), ["gram", "band"])
-        .where((F.col("component_a") != F.col("component_b")) & close & alike("all", "any"))
-        .select("gram", "band", "component_a", "component_b")
+    # A single set is the best case of itself.
+    one = lambda rows: rows.select(
+        "gram", "band", "component", "id", "n", "rest", F.col("n").alias("most"), *(F.col(f"bits{k}").alias(f"{of}{k}") for of in ("all", "any") for k in bits)
     )
+    near = (F.col("component_a") != F.col("component_b")) & close & alike("all", "any")
+    of_group = lambda rows, s: rows.drop(*(c for c in rows.columns if c.endswith(f"_{s}") and c != f"component_{s}"))
+    meet = named(parts(smaller), "a").join(named(parts(larger), "b"), ["gram", "band"]).where(near)
+    single = of_group(meet, "a").join(named(one(smaller), "a"), ["gram", "band", "component_a"]).where(near)
     rest = (
-        meet.join(named(smaller.withColumn("most", F.col("n")), "a"), ["gram", "band", "component_a"])
-        .join(named(larger.withColumn("most", F.col("n")), "b"), ["gram", "band", "component_b"])
-        .where((F.col("n_a") <= F.col("n_b")) & close & alike("bits", "bits"))
+        of_group(single, "b").join(named(one(larger), "b"), ["gram", "band", "component_b"])
+        .where((F.col("n_a") <= F.col("n_b")) & near)
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b")
         .distinct()
     )
@@ -431,7 +433,7 @@ def without_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) ->
     left = stored(
         rows.join(linked, "key")
         .select("component", doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("doc_id"), "key", text)
-        .mapInArrow(_sets_as_arrays(width), "component long, unnamed boolean, doc_id long, key long, grams array<long>")
+        .mapInArrow(lean(_sets_as_arrays(width)), "component long, unnamed boolean, doc_id long, key long, grams array<long>")
         .groupBy("component", "grams")
         .agg(F.min(F.struct("unnamed", "doc_id", "key")).alias("rank")),
         "linked-texts",
