@@ -361,33 +361,32 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
     held = stored(held.join(spread.where("few and lo < hi").select("gram"), "gram").select("*", few.alias("few"), band.alias("band")), "open-prefixes")
     signs = grams.where("fragment = -1").select("id", *(F.col("parity")[k].alias(f"bits{k}") for k in range(PARITY_WORDS)))
     held = held.join(signs, "id")
-    smaller = held.where("few")
-    larger = held.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") - 1)))
+    smaller = held.where("few").withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
+    larger = held
     bits = range(PARITY_WORDS)
     named = lambda rows, s: rows.select("gram", "band", *(F.col(c).alias(f"{c}_{s}") for c in rows.columns if c not in ("gram", "band", "few")))
 
-    def alike(all_bits: str, any_bits: str) -> Column:
-        """Whether signatures, or the bits that all and any of a group's have, differ in few enough places."""
-        both = lambda k, x, y: F.col(f"{all_bits}{k}_{x}").bitwiseAND(F.bitwise_not(F.col(f"{any_bits}{k}_{y}")))
-        apart = sum(F.bit_count(both(k, "a", "b").bitwiseOR(both(k, "b", "a"))) for k in bits)
-        return (100 + percent) * apart <= (100 - percent) * (F.col("most_a") + F.col("most_b"))
+    def near(one_a: bool, one_b: bool) -> Column:
+        """Whether two groups, or single sets of them, can hold a similar pair."""
+        every = {"a": "bits" if one_a else "all", "b": "bits" if one_b else "all"}
+        some = {"a": "bits" if one_a else "any", "b": "bits" if one_b else "any"}
+        only = lambda k, x, y: F.col(f"{every[x]}{k}_{x}").bitwiseAND(F.bitwise_not(F.col(f"{some[y]}{k}_{y}")))
+        apart = sum(F.bit_count(only(k, "a", "b").bitwiseOR(only(k, "b", "a"))) for k in bits)
+        few_apart = (100 + percent) * apart <= (100 - percent) * (F.col("most_a") + F.col("most_b"))
+        return (F.col("component_a") != F.col("component_b")) & close & few_apart
 
     # Whole groups are told apart by their best case first.
     parts = lambda rows: rows.groupBy("gram", "band", "component").agg(
         F.min("n").alias("n"), F.max("n").alias("most"), F.max("rest").alias("rest"),
         *(F.bit_and(f"bits{k}").alias(f"all{k}") for k in bits), *(F.bit_or(f"bits{k}").alias(f"any{k}") for k in bits),
     )
-    # A single set is the best case of itself.
-    one = lambda rows: rows.select(
-        "gram", "band", "component", "id", "n", "rest", F.col("n").alias("most"), *(F.col(f"bits{k}").alias(f"{of}{k}") for of in ("all", "any") for k in bits)
-    )
-    near = (F.col("component_a") != F.col("component_b")) & close & alike("all", "any")
-    of_group = lambda rows, s: rows.drop(*(c for c in rows.columns if c.endswith(f"_{s}") and c != f"component_{s}"))
-    meet = named(parts(smaller), "a").join(named(parts(larger), "b"), ["gram", "band"]).where(near)
-    single = of_group(meet, "a").join(named(one(smaller), "a"), ["gram", "band", "component_a"]).where(near)
+    one = lambda rows: rows.withColumn("most", F.col("n"))
+    without = lambda rows, s: rows.drop(*(c for c in rows.columns if c.endswith(f"_{s}") and c != f"component_{s}"))
+    meet = named(parts(smaller), "a").join(named(parts(larger), "b"), ["gram", "band"]).where(near(False, False))
+    single = without(meet, "a").join(named(one(smaller), "a"), ["gram", "band", "component_a"]).where(near(True, False))
     rest = (
-        of_group(single, "b").join(named(one(larger), "b"), ["gram", "band", "component_b"])
-        .where((F.col("n_a") <= F.col("n_b")) & near)
+        without(single, "b").join(named(one(larger), "b"), ["gram", "band", "component_b"])
+        .where((F.col("n_a") <= F.col("n_b")) & near(True, True))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b")
         .distinct()
     )

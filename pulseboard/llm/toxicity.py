@@ -1,7 +1,6 @@
-"""Toxicity from two Kneser-Ney word models that share their backoff.
+"""Toxicity from two discounted word models that share their backoff.
 
-One model is counted on toxic texts, one on ordinary texts. As Kneser-Ney
-smoothing asks, an expression (a word, or two words in a row) counts by the
+One model is counted on toxic texts, one on ordinary texts. An expression (a word, or two words in a row) counts by the
 number of texts that use it, not by how often one text repeats it. A discount
 on every count goes to the backoff, which is common to both models: the word's
 frequency in the whole corpus. Expressions whose counts do not tell the
