@@ -10,7 +10,7 @@ the blocks on the article's side.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Comments, elements without readable text, declarations, and tags whose quoted attributes may hold ">".
+# A tag that the page never closes runs to its end, as in a browser.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|template|noscript|svg|iframe|object|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)/?>"
-    r"|</?[a-zA-Z][^>]*>|<[!?][^>]*>",
+    r"|</?[a-zA-Z][^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _BLOCKS = frozenset(
@@ -32,33 +33,54 @@ _BLOCKS = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLE = frozenset(["article", "main"])
-_ASIDE = frozenset("nav footer aside form menu dialog fieldset".split())
-# Words in class, id and role that name what is not the article.
+# Never the article, and elements that some pages wrap around it.
+_ASIDE = frozenset("nav footer aside menu dialog".split())
+_MAY_WRAP = frozenset(["form", "fieldset"])
+# Words in class, id and role that name what is never the article.
 _ASIDE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|nav|menu|foot|tags?|share|social|related|recommended|widget|popup|modal|login|search|meta|toc|legal|alert|header|masthead)(?![a-z])"
-    r"|advert|sponsor|promo|banner|cookie|consent|gdpr|notice|comment|disqus|repl(?:y|ies)|sidebar|side-bar|navbar|navigation|footer|newsletter|subscri|breadcrumb|pagination|byline|complementary|contentinfo"
+    r"(?<![a-z])(?:ads?|nav|menu|foot|masthead)(?![a-z])"
+    r"|advert|sponsor|promo|cookie|consent|gdpr|notice|comment(?!ar|at)|disqus|repl(?:y|ies)(?![a-z])|navbar|navigation|footer|newsletter|subscri|breadcrumb|pagination|byline|complementary|contentinfo"
 )
-# Names such as has-sidebar or no-comments say what stands beside or is missing, not what the element is.
-_STATE_NAME = re.compile(r"(?:^|[-_])(?:has|have|no|not|non|with|without|hide|show|is|enable|disable)[-_]")
+# Names that pages also give to what holds the article.
+_MAY_WRAP_NAME = re.compile(r"(?<![a-z])(?:widget|popup|modal|header)(?![a-z])|banner|sidebar|side-bar")
+# Words that an article's own parts may carry: they count as a whole name or before the word for a page element.
+_WHOLE_NAME = re.compile(
+    r"(?:(?:post|entry|article|page|site)[-_]+)?(?:tags?|share|sharing|social|related|recommended|login|search|meta|toc|legal|alert)"
+    r"(?:[-_]+(?:area|bar|block|box|buttons?|container|form|icons?|items|links?|list|posts?|section|stories|wrapper))?"
+)
+# The header of the article itself, which holds its headline.
+_OWN_HEADER = re.compile(r"(?:article|entry|post|story)[-_]+header")
+# Names such as has-sidebar or comments-closed say what stands beside or is missing, not what the element is.
+_STATE_NAME = re.compile(r"(?:^|[-_])(?:has|have|no|not|non|with|without|hide|show|is|enable|disable)[-_]|[-_](?:enabled|disabled|open|closed|on|off)$")
 _ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none")
 
 #: What counts for a block (positive) or against it.
 WEIGHTS = {"start": -0.5, "per_80_chars": 1.0, "most_length": 3.0, "sentence": 1.0, "heading": 1.0, "article": 2.5, "links": -4.0, "aside": -12.0}
-#: Stands for a hidden element among those that are set aside.
-HIDDEN = 0
+#: Stands for an element that can't be the article's wrapper among those that are set aside.
+NEVER = 0
+#: Within this many elements that are set aside, a further one can't be the article's wrapper.
+MOST_WRAPPERS = 8
 #: Kept blocks with less than this in their favour are no article.
-LEAST_ARTICLE = 4.0
+LEAST_ARTICLE = 3.0
 #: Ties to the next block and to the next one of the same parent.
 NEXT, SIBLING = 0.6, 0.8
 
 
-def _set_aside(attributes: str) -> tuple[bool, bool]:
-    """Whether an element's attributes hide it, and whether they name it as something other than the article."""
-    found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
-    hidden = "hidden" in found or found.get("aria-hidden", "").strip() == "true" or bool(_NOT_SHOWN.search(found.get("style", "")))
-    names = " ".join(found.get(a, "") for a in ("class", "id", "role")).split()
-    return hidden, any(_ASIDE_NAME.search(n) and not _STATE_NAME.search(n) for n in names)
+def _set_aside(name: str, attributes: str, article: bool) -> tuple[bool, bool]:
+    """Whether an element is never the article, and whether it is set aside unless it turns out to wrap the article."""
+    never, may_wrap = name in _ASIDE, name in _MAY_WRAP or (name == "header" and not article)
+    if attributes:
+        found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
+        never |= "hidden" in found or found.get("aria-hidden", "").strip() == "true" or bool(_NOT_SHOWN.search(found.get("style", "")))
+        for n in " ".join(found.get(a, "") for a in ("class", "id", "role")).split():
+            if _STATE_NAME.search(n):
+                continue
+            n = _OWN_HEADER.sub("", n)
+            never |= bool(_ASIDE_NAME.search(n))
+            wrap = _MAY_WRAP_NAME.search(n)
+            may_wrap |= bool(wrap and not (article and wrap[0] == "header") or _WHOLE_NAME.fullmatch(n))
+    return never, may_wrap
 
 
 def page_blocks(html: str) -> list[tuple[str, float, int, int, tuple[int, ...]]]:
@@ -66,6 +88,7 @@ def page_blocks(html: str) -> list[tuple[str, float, int, int, tuple[int, ...]]]
     blocks: list[tuple[str, float, int, int, tuple[int, ...]]] = []
     # Open elements: name, whether inside an article, elements set aside from it, number.
     stack: list[tuple[str, bool, tuple[int, ...], int]] = [("", False, (), 0)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     number = linked = 0
     in_link = False
@@ -107,20 +130,22 @@ def page_blocks(html: str) -> list[tuple[str, float, int, int, tuple[int, ...]]]
             flush()
             in_link = False
             if m[2]:
-                if any(e[0] == name for e in stack):
-                    while stack.pop()[0] != name:
-                        pass
+                while opened[name]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == name:
+                        break
             elif name != "hr":
                 if stack[-1][0] == "p" or stack[-1][0] == name and name in ("li", "tr", "td", "th", "dt", "dd"):
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
                 _, article, aside, _ = stack[-1]
                 number += 1
                 # The page itself is not aside; where it starts hidden, a script shows it.
-                hidden, named = _set_aside(m[4]) if m[4] and name not in ("html", "body") else (False, False)
-                if hidden:
-                    aside = (*aside, HIDDEN)
-                elif named or name in _ASIDE or (name == "header" and not article):
-                    aside = (*aside, number)
+                if name not in ("html", "body") and NEVER not in aside:
+                    never, may_wrap = _set_aside(name, m[4] or "", article)
+                    if never or may_wrap:
+                        aside = (*aside, NEVER if never or len(aside) == MOST_WRAPPERS else number)
+                opened[name] += 1
                 stack.append((name, article or name in _ARTICLE, aside, number))
     add(html[at:])
     flush()
@@ -183,7 +208,9 @@ def main_text(html: str | None) -> str:
 
     Elements that are set aside count against their blocks. Where that leaves
     no article, the one with the most in its favour is taken for the page's
-    wrapper, if this outweighs the cost of setting it aside.
+    wrapper, if this outweighs the cost of setting it aside. Comments, footers,
+    notices, menus, adverts and hidden elements never are, however short the
+    article; a page that has nothing else has an empty text.
     """
     blocks = page_blocks(html or "")
     ties: dict[tuple[int, int], float] = {}
@@ -202,7 +229,7 @@ def main_text(html: str | None) -> str:
             break
         favour: dict[int, float] = {}
         for b, e in zip(blocks, aside):
-            if e is not None and HIDDEN not in b[4]:
+            if e is not None and NEVER not in b[4]:
                 favour[e] = favour.get(e, 0.0) + max(b[1], 0.0)
         best = max(favour, key=favour.__getitem__, default=None)
         if best is None or favour[best] <= -WEIGHTS["aside"]:
@@ -225,7 +252,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     Character references are decoded and white space within a block is one
     space. A null or empty page has an empty text; broken markup is read as
-    far as it goes. Repeated rows stay.
+    far as it goes. Repeated rows stay. A page is read whole in one task, in time
+    that grows with its length.
     """
     columns = [F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")]
     return pages.select(*columns).mapInArrow(_extract, "page_id long, url string, text string, n_chars long")

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -332,6 +333,35 @@ def test_wrappers_with_common_attributes_keep_the_article():
         assert main_text(f"<{hidden}>{article}</div>") == "", hidden
 
 
+def test_short_articles_bring_in_nothing_else():
+    comment = "<p>A reader writes at length about what was said above, and then goes on about something else altogether.</p>"
+    beside = (
+        f"<div class='comments'>{comment * 6}</div><div class='cookie-notice'>{comment * 3}</div><footer>{comment * 4}</footer>"
+        f"<aside>{comment * 4}</aside><section id='respond' class='comment-list'>{comment * 9}</section>"
+    )
+    for article in ("It rained.", "It rained for the whole of the day, and then for the night. " * 4):
+        assert main_text(f"<nav><a href='/'>Home</a></nav><article><p>{article}</p></article>{beside}") == article.strip()
+        assert main_text(f"<article><p>{article}</p>{beside}</article>") == article.strip()
+    assert main_text(beside) == ""
+
+
+def test_an_article_keeps_its_headline_and_sections():
+    prose = "This paragraph of the article has a good number of words, and it goes on for a while before it ends."
+    for header in ("header class='entry-header'", "div class='article-header'", "div class='header'", "header"):
+        page = f"<header><h2>Site name</h2></header><article><{header}><h1>The headline</h1></{header.split()[0]}><p>{prose}</p></article>"
+        assert main_text(page) == f"The headline\n\n{prose}", header
+    for name in ("job-search-tips", "social-history", "commentary", "meta-analysis"):
+        page = f"<article><p>{prose}</p><section class='{name}'><p>{prose} Indeed.</p></section><div class='share-buttons'>Send this to a friend now.</div></article>"
+        assert main_text(page) == f"{prose}\n\n{prose} Indeed.", name
+
+
+@pytest.mark.parametrize("run", ["<a ", "<div>", "<div class='widget'>", "<form>x", "<p>word ", "</b", "<div></p>", "<script ", "<!", "<a b='", "<li><ul>"])
+def test_long_runs_of_unclosed_tags_take_seconds(run):
+    started = time.monotonic()
+    main_text("<article><p>It rained for the whole of the day.</p></article>" + run * (1_000_000 // len(run)))
+    assert time.monotonic() - started < 20
+
+
 def test_terms_are_dealt_into_blocks_by_hash(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "TERMS_AT_ONCE", 10)
     terms = {f"term{i}" for i in range(95)}
