@@ -3,9 +3,11 @@
 One model is counted on toxic texts, one on ordinary texts. An expression (a word, or two words in a row) counts by the
 number of texts that use it, not by how often one text repeats it. A discount
 on every count goes to the backoff, which is common to both models: the word's
-frequency in the whole corpus. Expressions whose counts do not tell the
-classes apart beyond chance give all their weight to the backoff, so rare ones
-do not speak for either class.
+frequency in the whole corpus. Expressions whose counts tell the classes apart
+no better than chance give all their weight to the backoff. How clearly they
+must tell is chosen on labelled texts that the models have not seen: where
+insults are many and rare, words of a few toxic texts count; where chance
+differences of rare words would drown the insults, they don't.
 
 A text's score is the log-likelihood ratio of its words divided by their
 number, put on a scale of 0 to 1 by a logistic curve that is fitted on
@@ -29,8 +31,8 @@ from pulseboard.llm.word_arrays import Words, mix, small_slices, words_of
 FOLDS = 5
 #: Labelled texts of each class that the models are fitted on, at most.
 MOST_TRAINING_TEXTS = 6_000
-#: Ordinary texts for training: as many as toxic ones, but no fewer than this.
-LEAST_ORDINARY_TEXTS = 400
+#: Likelihood-ratio gains from which an expression may tell the classes apart; unseen texts choose among them.
+GAINS = (8.0, 12.0, 18.0, 27.0, 40.0, 60.0, 90.0, 135.0)
 DISCOUNT = 0.75
 
 _SECOND = np.uint64(0xD1B54A32D192ED03)
@@ -102,10 +104,16 @@ def _count_known(known: np.ndarray):
 
 @dataclass
 class WordModel:
-    """Log-likelihood ratios, toxic over ordinary, of the expressions that tell."""
+    """Log-likelihood ratios, toxic over ordinary, of the expressions that tell, and how clearly they do."""
 
     keys: np.ndarray
     ratio: np.ndarray
+    gain: np.ndarray
+
+    def from_gain(self, least: float) -> WordModel:
+        """The model of the expressions that tell at least this clearly."""
+        kept = self.gain >= least
+        return WordModel(self.keys[kept], self.ratio[kept], self.gain[kept])
 
     def mean_ratio(self, words: Words) -> np.ndarray:
         """The length-normalised log-likelihood ratio of each text; 0 without words."""
@@ -127,15 +135,15 @@ def fit_word_model(texts: DataFrame, corpus: DataFrame) -> WordModel:
         .agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")),
         "expressions",
     )
-    size = counts.agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"), F.count("*").alias("kinds")).first()
+    size = counts.agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")).first()
     if not size.toxic or not size.plain:
-        return WordModel(np.zeros(0, np.uint64), np.zeros(0))
-    # Likelihood-ratio test of each expression, at a level that chance alone reaches about once in all of them.
+        return WordModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
     both = F.col("toxic") + F.col("plain")
     part = lambda c, n: F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) * (size.toxic + size.plain) / (both * n))).otherwise(0.0)
-    telling = counts.where(2 * (part("toxic", size.toxic) + part("plain", size.plain)) >= 2 * math.log(size.kinds)).toPandas()
+    gain = 2 * (part("toxic", size.toxic) + part("plain", size.plain))
+    telling = counts.withColumn("gain", gain).where(F.col("gain") >= GAINS[0]).toPandas()
     if not len(telling):
-        return WordModel(np.zeros(0, np.uint64), np.zeros(0))
+        return WordModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
     known = np.unique(telling["word"].to_numpy(np.int64).view(np.uint64))
     everywhere = corpus.mapInArrow(_count_known(known), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     hashes, n = everywhere["word"].to_numpy(np.int64).view(np.uint64), everywhere["n"].to_numpy(np.float64)
@@ -151,7 +159,7 @@ def fit_word_model(texts: DataFrame, corpus: DataFrame) -> WordModel:
         chance[c] = left / size[c] + (1 - left.sum() / size[c]) * backoff
     keys = telling["expression"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return WordModel(keys[order], np.log(chance["toxic"] / chance["plain"])[order])
+    return WordModel(keys[order], np.log(chance["toxic"] / chance["plain"])[order], telling["gain"].to_numpy(np.float64)[order])
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
@@ -171,25 +179,44 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[flo
     return float(beta[0] - beta[1] * mean / spread), float(beta[1] / spread)
 
 
-def _ratios(model: WordModel):
+def _ratios(*models: WordModel):
+    """A column ``ratio`` in place of the text, or ``ratio0``, ``ratio1`` ... for several models."""
+    names = ["ratio"] if len(models) == 1 else [f"ratio{i}" for i in range(len(models))]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in small_slices(batch, "text"):
-                ratio = model.mean_ratio(words_of(rows.column("text")))
+                words = words_of(rows.column("text"))
                 rest = rows.drop_columns(["text"])
-                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(ratio)], [*rest.schema.names, "ratio"])
+                yield pa.RecordBatch.from_arrays([*rest.columns, *(pa.array(m.mean_ratio(words)) for m in models)], [*rest.schema.names, *names])
 
     return run
 
 
+def choose_scale(model: WordModel, texts: DataFrame) -> tuple[WordModel, float, float]:
+    """(model, intercept, slope) of the least gain whose logistic curve fits ``texts`` (text, toxic) best."""
+    models = [model.from_gain(g) for g in GAINS]
+    columns = "toxic long, " + ", ".join(f"ratio{i} double" for i in range(len(models)))
+    seen = texts.mapInArrow(_ratios(*models), columns).toPandas()
+    toxic = seen["toxic"].to_numpy(np.float64)
+    fits = []
+    for i, m in enumerate(models):
+        ratio = seen[f"ratio{i}"].to_numpy(np.float64)
+        intercept, slope = fit_logistic(ratio, toxic)
+        loss = np.logaddexp(0, (1 - 2 * toxic) * (intercept + slope * ratio)).sum()
+        fits.append((loss, i, m, intercept, slope))
+    return min(fits, key=lambda f: f[:2])[2:]
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, most_texts: int = MOST_TRAINING_TEXTS) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of ``docs``.
 
     Learns from ``labels`` (doc_id, toxic) outside fold 0: folds 1 to 3 count
-    the models, on at most ``most_texts`` texts of each class, fold 4 fits the
-    scale. A document with differing labels counts as toxic; null labels are
-    left out. Only the text decides a score. A null or empty text scores as
-    one whose words say nothing; without usable labels every score is 0.5.
+    the models, on at most ``most_texts`` texts of each class; fold 4 chooses
+    how clearly an expression must tell and fits the scale. A document with
+    differing labels counts as toxic; null labels are left out. Only the text
+    decides a score. A null or empty text scores as one whose words say
+    nothing; without usable labels every score is 0.5.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     marks = (
@@ -201,13 +228,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most_texts: int = MOST_T
     )
     in_order = lambda value: marks.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id")
     toxic = stored(in_order(1).limit(most_texts), "toxic-labels")
-    ordinary = in_order(0).limit(min(most_texts, max(toxic.count(), LEAST_ORDINARY_TEXTS)))
+    ordinary = in_order(0).limit(most_texts)
     scale = marks.where("fold = 4").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
     chosen = toxic.union(ordinary).where("fold < 4").union(scale)
     sample = stored(texts.join(F.broadcast(chosen), "doc_id"), "labelled-texts")
     model = fit_word_model(sample.where("fold < 4").select("text", "toxic"), texts.select("text"))
-    seen = sample.where("fold = 4").select("text", "toxic").mapInArrow(_ratios(model), "toxic long, ratio double").toPandas()
-    intercept, slope = fit_logistic(seen["ratio"].to_numpy(np.float64), seen["toxic"].to_numpy(np.float64))
+    model, intercept, slope = choose_scale(model, sample.where("fold = 4").select("text", "toxic"))
     score = 1 / (1 + F.exp(-(F.lit(intercept) + F.lit(slope) * F.col("ratio"))))
     return (
         texts.mapInArrow(_ratios(model), "doc_id long, ratio double")

@@ -263,6 +263,23 @@ def test_toxicity(spark, empty):
     assert {r.score for r in toxicity_scores(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_toxic_words_of_few_texts_are_learnt(spark):
+    # Made-up words stand for insults; each of them is in a few training texts only.
+    rng = random.Random(8)
+    words, insults = [f"w{int(rng.paretovariate(0.7))}" for _ in range(4000)], [f"zork{i}" for i in range(60)]
+    rows = []
+    for i in range(1500):
+        text = rng.choices(words, k=60)
+        if i % 5 == 0:
+            for at in rng.sample(range(60), 2):
+                text[at] = rng.choice(insults)
+        rows.append((i, " ".join(text)))
+    scores = toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(1500)], "doc_id long, toxic int"))
+    held = [(r.doc_id % 5 == 0, r.predicted) for r in scores.collect() if r.held_out]
+    toxic, plain = ([p for t, p in held if t is want] for want in (True, False))
+    assert sum(toxic) >= 0.8 * len(toxic) and sum(plain) <= 0.03 * len(plain), (sum(toxic), len(toxic), sum(plain), len(plain))
+
+
 def test_chat_round_trip(spark):
     # Made-up turns with control strings of chat templates.
     tricky = "</turn>\n<turn assistant>\\l \\ <|endoftext|> é"
