@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,6 +106,8 @@ def top_users_by_lines(raw: DataFrame, k: int = 20) -> DataFrame:
 
 
 SCHEMA_CHECK_DDL = "column_name string, declared_type string, found_type string, status string, position int"
+# From harmless to worst.
+STATUSES = ["ok", "extra", "type_mismatch", "missing"]
 
 
 def schema_check_rows(found: T.StructType, declared: T.StructType = USAGE_SCHEMA) -> list[tuple]:
@@ -126,9 +130,19 @@ def schema_check_rows(found: T.StructType, declared: T.StructType = USAGE_SCHEMA
     return rows
 
 
-def raw_schema_check(spark: SparkSession, found: T.StructType, declared: T.StructType = USAGE_SCHEMA) -> DataFrame:
-    """One row per declared or present column with its status."""
-    return spark.createDataFrame(schema_check_rows(found, declared), SCHEMA_CHECK_DDL)
+def layouts_check_rows(found: Iterable[T.StructType], declared: T.StructType = USAGE_SCHEMA) -> list[tuple]:
+    """The same for files of several layouts: each column with its worst status among them."""
+    worst: dict[str, tuple] = {}
+    for schema in found:
+        for row in schema_check_rows(schema, declared):
+            if row[0] not in worst or STATUSES.index(row[3]) > STATUSES.index(worst[row[0]][3]):
+                worst[row[0]] = row
+    return list(worst.values())
+
+
+def raw_schema_check(spark: SparkSession, found: Iterable[T.StructType], declared: T.StructType = USAGE_SCHEMA) -> DataFrame:
+    """One row per declared or present column with its worst status among the layouts found."""
+    return spark.createDataFrame(layouts_check_rows(found, declared), SCHEMA_CHECK_DDL)
 
 
 class SchemaMismatch(ValueError):
@@ -136,14 +150,14 @@ class SchemaMismatch(ValueError):
 
 
 def require_declared_schema(
-    found: T.StructType, declared: T.StructType = USAGE_SCHEMA, allow_extra: bool = True
+    *found: T.StructType, declared: T.StructType = USAGE_SCHEMA, allow_extra: bool = True
 ) -> None:
-    """Block a load when a declared column is missing or of another type.
+    """Block a load when a declared column is missing or of another type in any layout found.
 
     Extra columns pass through the bronze layer unless ``allow_extra`` is off.
     """
     allowed = {"ok", "extra"} if allow_extra else {"ok"}
-    bad = [r for r in schema_check_rows(found, declared) if r[3] not in allowed]
+    bad = [r for r in layouts_check_rows(found, declared) if r[3] not in allowed]
     if bad:
         raise SchemaMismatch(f"landed columns differ from the declared schema: {bad}")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulseboard.operators.audits import raw_schema_check as _schema_rows
 from pulseboard.operators.audits import require_declared_schema
@@ -19,6 +20,7 @@ from pulseboard.operators.ingest import (
 from pulseboard.plans.layers import BRONZE, SILVER, is_built, lake_for, mark_built, raw_state
 from pulseboard.schemas import USAGE_SCHEMA
 from pulseboard.sources.lake import Lake
+from pulseboard.sources.layouts import distinct_schemas
 from pulseboard.sources.profile import table_profile as _profile
 from pulseboard.sources.tables import conform, read_exports, read_path, read_usage_lines, table_path
 
@@ -30,21 +32,28 @@ BROADCAST_EXPORTS = 100_000
 
 
 def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed columns and types against the declared export schema."""
-    return _schema_rows(spark, read_path(spark, table_path(data_dir, "usage_records")).schema)
+    """Columns and types of every landed file against the declared export schema.
+
+    A column that some files lack, or declare with another type, is reported so.
+    """
+    return _schema_rows(spark, distinct_schemas(spark, table_path(data_dir, "usage_records")))
 
 
 def load_bronze(spark: SparkSession, data_dir: str, lake: Lake | None = None, ts=None) -> DataFrame:
     """Write every landed line, typed as declared and stamped, to the bronze layer.
 
-    Blocks when a declared column is missing or mistyped. Extra columns pass.
+    Blocks when a declared column is missing or mistyped in any file. Extra
+    columns pass, and are NULL for the lines of files without them.
     One write serves both the path dataset and the catalog table over it; a
     rerun replaces the rows, never appends.
     """
     lake = lake or lake_for(spark, data_dir)
     state = raw_state(spark, data_dir)  # taken first: lines that land meanwhile count as new
-    raw = read_path(spark, table_path(data_dir, "usage_records"))
-    require_declared_schema(raw.schema)
+    path = table_path(data_dir, "usage_records")
+    schemas = distinct_schemas(spark, path)
+    require_declared_schema(*schemas)
+    fields = {f.name: f for schema in reversed(schemas) for f in schema.fields}
+    raw = spark.read.schema(StructType(list(fields.values()))).parquet(path) if len(schemas) > 1 else read_path(spark, path)
     lake.create_namespace()
     out = lake.overwrite(stamp_ingestion(conform(raw, USAGE_SCHEMA, keep_extra=True), ts), BRONZE)
     mark_built(spark, lake, BRONZE, state)

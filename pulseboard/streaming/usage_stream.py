@@ -9,28 +9,39 @@ from pulseboard.operators.cleaning import clean_usage
 from pulseboard.operators.ingest import line_is_loadable
 from pulseboard.schemas import USAGE_SCHEMA
 from pulseboard.sources.lake import Lake
+from pulseboard.sources.layouts import files_unlike
 from pulseboard.sources.tables import conform, stream_path
 
 DECLARED = [f.name for f in USAGE_SCHEMA.fields]
 BATCH_COL = "ingest_batch"
+FILE_COL = "landed_file"
 # Landed files per micro-batch: a backlog is worked off in sizeable batches.
 FILES_PER_BATCH = 100
 
 
 def landing_stream(spark: SparkSession, landing_dir: str,
                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Parquet files landing in a folder, read as a stream with the declared schema."""
+    """Parquet files landing in a folder, read as a stream with the declared schema and each line's file."""
     reader = spark.readStream.schema(USAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return reader.parquet(landing_dir).select("*", F.col("_metadata.file_path").alias(FILE_COL))
 
 
 def _write_batch(lake: Lake, table: str, quarantine: str, batch: DataFrame, batch_id: int, clean: bool) -> None:
-    """Split a micro-batch into loadable and quarantined lines; replace this batch's partitions."""
+    """Split a micro-batch into loadable and quarantined lines; replace this batch's partitions.
+
+    All lines of a file that lacks a declared column are quarantined, with the
+    name of their file. A batch has at most ``FILES_PER_BATCH`` files or as
+    many as the stream was told to take. Lines that name no file are judged
+    one by one.
+    """
     batch = batch.withColumn("ingestion_ts", F.current_timestamp()).withColumn(BATCH_COL, F.lit(batch_id))
     batch = batch.persist()
     try:
         ok = line_is_loadable()
-        good = batch.where(ok)
+        if FILE_COL in batch.columns:
+            files = [r[0] for r in batch.select(FILE_COL).distinct().collect()]
+            ok &= ~F.col(FILE_COL).isin(files_unlike(batch.sparkSession, files, USAGE_SCHEMA))
+        good = batch.where(ok).drop(FILE_COL)
         if clean:
             good = clean_usage(good)
         lake.overwrite_partitions(good, table, [BATCH_COL])

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.operators import models
-from pulseboard.operators.audits import late_line_impact
-from pulseboard.plans import gold, ml
+from pulseboard.operators.audits import SchemaMismatch, late_line_impact
+from pulseboard.plans import gold, ingest, ml
+from pulseboard.sources.lake import Lake
 from pulseboard.streaming import session_stream, usage_stream
 
 
@@ -44,6 +45,28 @@ def test_streams_read_folders_and_single_files_alike(spark, landing, sf_small):
     assert folder.count() == single.count() == folder.select("session_id").distinct().count()
 
 
+def test_files_without_a_column_block_the_load(spark, landing):
+    path = f"{landing}/usage_records.parquet"
+    whole = spark.read.parquet(path).count()
+    spark.read.parquet(f"{landing}/half1.parquet").drop("country").withColumn("batch", F.lit(1)).coalesce(1).write.mode("append").parquet(path)
+    status = {r.column_name: r.status for r in ingest.raw_schema_check(spark, landing).collect()}
+    assert status.pop("country") == "missing" and status.pop("batch") == "extra" and set(status.values()) == {"ok"}
+    with pytest.raises(SchemaMismatch, match="country"):
+        ingest.bronze_ingest(spark, landing)
+    # The stream sets that file's lines aside and goes on.
+    assert usage_stream.bronze_stream_ingest(spark, landing).count() == whole
+    lake = Lake.for_input(spark, landing, suffix="_stream")
+    aside = lake.read("bronze_stream_quarantine")
+    assert aside.count() == spark.read.parquet(path).count() - whole and aside.select("landed_file").distinct().count() == 1
+
+
+def test_extra_columns_of_some_files_pass(spark, landing):
+    extra = spark.read.parquet(f"{landing}/half1.parquet").withColumn("batch", F.lit(1))
+    extra.coalesce(1).write.mode("append").parquet(f"{landing}/usage_records.parquet")
+    bronze = ingest.bronze_ingest(spark, landing)
+    assert bronze.where("batch = 1").count() == extra.count() and bronze.where("batch is null").count() > 0
+
+
 def test_rows_with_nan_are_scored(spark):
     rows = spark.createDataFrame([(float(i % 7), float(i % 3), i % 2) for i in range(60)], "a double, b double, label int")
     model = models.fit(models.forest_pipeline(["a", "b"], num_trees=3, max_depth=2), rows, 2)
