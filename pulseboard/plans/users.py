@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.cleaning import title_case
+from pulseboard.operators.churn import survival_by_tier
 from pulseboard.operators.history import attribute_versions
 from pulseboard.operators.rollups import country_engagement_by_user
+from pulseboard.operators.shifts import level_shifts
 from pulseboard.plans import ingest, ml
 from pulseboard.plans.layers import BRONZE, GOLD_COUNTRIES, GOLD_PREDICTIONS, GOLD_USERS, SILVER, lake_for, segmentation
 from pulseboard.sources.lake import Lake
-from pulseboard.sources.tables import read_sessions
+from pulseboard.sources.tables import read_sessions, read_usage_lines
 
 HISTORY_TABLE = "gold_user_attribute_history"
 
@@ -25,6 +27,16 @@ def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_for(spark, data_dir).overwrite(attribute_versions(days, ["country", "age", "gender"]), HISTORY_TABLE)
 
 
+def usage_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each user's daily minutes most clearly stepped up or down, to notice escalating use early."""
+    return level_shifts(ingest.silver_latest_upsert(spark, data_dir))
+
+
+def churn_by_risk_tier(spark: SparkSession, data_dir: str, gap: int = 28) -> DataFrame:
+    """Share of each risk tier's users still active week by week, to test whether addictive use leads to churn."""
+    return survival_by_tier(read_usage_lines(spark, data_dir), segmentation(spark, data_dir), gap)
+
+
 # -- erasure ----------------------------------------------------------------
 
 #: The stored tables that hold users' data, with the job that makes each one's rows.
