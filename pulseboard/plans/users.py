@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pulseboard.functions.cleaning import title_case
 from pulseboard.operators.churn import survival_by_tier
 from pulseboard.operators.history import attribute_versions
+from pulseboard.operators.ingest import latest_per_key
+from pulseboard.operators.lifestyle import lifestyle_risk
 from pulseboard.operators.rollups import country_engagement_by_user
 from pulseboard.operators.shifts import level_shifts
 from pulseboard.plans import ingest, ml
 from pulseboard.plans.layers import BRONZE, GOLD_COUNTRIES, GOLD_PREDICTIONS, GOLD_USERS, SILVER, lake_for, segmentation
+from pulseboard.schemas import TIER_COLUMN
 from pulseboard.sources.lake import Lake
 from pulseboard.sources.tables import read_sessions, read_usage_lines
 
@@ -37,6 +40,13 @@ def churn_by_risk_tier(spark: SparkSession, data_dir: str, gap: int = 28) -> Dat
     return survival_by_tier(read_usage_lines(spark, data_dir), segmentation(spark, data_dir), gap)
 
 
+def lifestyle_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which habits and living conditions go with high risk beyond what users' age and gender explain."""
+    latest = latest_per_key(ingest.silver_latest_upsert(spark, data_dir), keys=("user_id",), order=("activity_date",))
+    high = segmentation(spark, data_dir).where(F.col(TIER_COLUMN) == "High").select("user_id").distinct().withColumn("high", F.lit(True))
+    return lifestyle_risk(latest.join(high, "user_id", "left").withColumn("high", F.col("high").isNotNull()))
+
+
 # -- erasure ----------------------------------------------------------------
 
 #: The stored tables that hold users' data, with the job that makes each one's rows.

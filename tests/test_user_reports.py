@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from pulseboard.operators.churn import survival_by_tier
+from pulseboard.operators.lifestyle import lifestyle_risk
 from pulseboard.operators.shifts import level_shifts
 from pulseboard.plans import users
 
@@ -57,7 +58,31 @@ def test_survival_equals_a_count_week_by_week(spark):
     assert got == expected
 
 
+def test_lifestyle_risk_equals_a_count_per_value(spark):
+    rng = random.Random(9)
+    people = [(rng.choice([15, 30, 70, None]), rng.choice(["F", "M", "", None]), rng.random() < 0.3, rng.choice([True, False, None]),
+               rng.choice(["City", "", None]), rng.choice([None, 20.0, 20.0, rng.randint(15, 40) / 1.0])) for _ in range(400)]
+    table = spark.createDataFrame(people, "age int, gender string, high boolean, smoking boolean, urban_rural string, body_mass_index double")
+    got = {(r.factor, r.value): tuple(r)[2:] for r in lifestyle_risk(table, ["smoking", "urban_rural"], ["body_mass_index"]).collect()}
+    share = {}
+    for p in people:
+        peers = [q[2] for q in people if q[:2] == p[:2]]  # each made-up age is a band of its own
+        share[p[:2]] = sum(peers) / len(peers)
+    known = [p[5] for p in people if p[5] is not None]
+    fifth = lambda v: None if v is None else str(1 + 5 * sum(k < v for k in known) // len(known))
+    expected = {}
+    for factor, value in (("smoking", lambda p: None if p[3] is None else str(p[3]).lower()), ("urban_rural", lambda p: p[4]), ("body_mass_index", lambda p: fifth(p[5]))):
+        for v in {value(p) for p in people}:
+            mine = [p for p in people if value(p) == v]
+            high, due = sum(p[2] for p in mine), sum(share[p[:2]] for p in mine)
+            expected[factor, v] = (len(mine), high, pytest.approx(due), pytest.approx(high / due))
+    assert got == expected
+
+
 def test_jobs_on_odd_rows(spark, data_root):
+    factors = users.lifestyle_risk_factors(spark, data_root + "/odd").groupBy("factor").agg({"users": "sum", "high_users": "sum", "expected_high": "sum"}).collect()
+    assert len(factors) == 13 and len({(r["sum(users)"], r["sum(high_users)"]) for r in factors}) == 1
+    assert all(r["sum(expected_high)"] == pytest.approx(r["sum(high_users)"]) for r in factors)
     shifts = users.usage_level_shifts(spark, data_root + "/odd").collect()
     assert len({r.user_id for r in shifts}) == len(shifts) and all(r.clarity is None or 0 <= r.clarity <= 1 for r in shifts)
     churn = users.churn_by_risk_tier(spark, data_root + "/odd").orderBy("addiction_risk_level", "week").collect()
