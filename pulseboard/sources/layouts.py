@@ -16,31 +16,31 @@ ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
 FILES_PER_TASK = 200
 
 
-def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(file, layout): the column names and types that each file declares, as text."""
-    for batch in batches:
-        files = batch.column("file").to_pylist()
-        layouts = []
-        for k, file in enumerate(files):
-            if "content" in batch.schema.names:
-                source = pa.BufferReader(batch.column("content")[k].as_buffer())
-            else:
-                system, path = pyarrow.fs.FileSystem.from_uri(file)
-                source = system.open_input_file(path)
-            with source:
-                layouts.append(str(pyarrow.parquet.ParquetFile(source).schema_arrow.remove_metadata()))
-        yield pa.RecordBatch.from_arrays([pa.array(files, pa.string()), pa.array(layouts, pa.string())], ["file", "layout"])
-
-
 def file_layouts(spark: SparkSession, files: list[str]) -> DataFrame:
     """(file, layout) for Parquet files given by their URIs; tasks read the footers."""
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(file, layout): the column names and types that each file declares, as text."""
+        for batch in batches:
+            files = batch.column("file").to_pylist()
+            layouts = []
+            for k, file in enumerate(files):
+                if "content" in batch.schema.names:
+                    source = pa.BufferReader(batch.column("content")[k].as_buffer())
+                else:
+                    system, path = pyarrow.fs.FileSystem.from_uri(file)
+                    source = system.open_input_file(path)
+                with source:
+                    layouts.append(str(pyarrow.parquet.ParquetFile(source).schema_arrow.remove_metadata()))
+            yield pa.RecordBatch.from_arrays([pa.array(files, pa.string()), pa.array(layouts, pa.string())], ["file", "layout"])
+
     if files and files[0].split(":")[0] in ARROW_SCHEMES:
         listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(-(-len(files) // FILES_PER_TASK))
     elif files:
         listed = spark.read.format("binaryFile").load(files).select(F.col("path").alias("file"), "content")
     else:
         return spark.createDataFrame([], "file string, layout string")
-    return listed.mapInArrow(_footers, "file string, layout string")
+    return listed.mapInArrow(footers, "file string, layout string")
 
 
 def files_unlike(spark: SparkSession, files: list[str], declared: T.StructType) -> list[str]:
@@ -59,7 +59,10 @@ def distinct_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
     has the schema that Spark finds for it.
     """
     stored = spark.read.parquet(path)
-    layouts = file_layouts(spark, stored.inputFiles()).groupBy("layout").agg(F.count("*").alias("n"), F.min("file").alias("file"))
+    files = stored.inputFiles()
+    if len(files) < 2:
+        return [stored.schema]
+    layouts = file_layouts(spark, files).groupBy("layout").agg(F.count("*").alias("n"), F.min("file").alias("file"))
     found = layouts.orderBy(F.desc("n"), "layout").collect()
     if len(found) < 2:
         return [stored.schema]
