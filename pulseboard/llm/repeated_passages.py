@@ -1,14 +1,17 @@
 """Remove every byte that lies in a passage found elsewhere in the corpus.
 
 A passage is a string of ``span`` bytes. Each one is filed under its smallest
-k-gram hash, its anchor, so equal passages have equal anchors:
-
-1. Count the anchors of all texts. Few occur twice; a bitmap of fixed size
-   remembers those.
-2. Passages under such anchors get a rolling 64-bit fingerprint and are dealt
-   out by anchor, many in one binary value. Equal fingerprints from different
-   places are repeats. Repeats within one run of texts are settled where they
-   are and sent on once, so a very common passage stays cheap.
+k-gram hash, its anchor, so equal passages have equal anchors. Neighbouring
+passages under one anchor form a stretch:
+
+1. Count the anchors of all texts, and note which stand in unlike stretches.
+   Two bitmaps of fixed size remember those that occur twice and those.
+2. Stretches under repeated anchors are dealt out by anchor, each as one 64-bit
+   fingerprint. Equal stretches are repeats as a whole, which settles the inside
+   of long common passages. Only where an anchor has unlike stretches, at the
+   ends of common passages, are fingerprints of single passages compared.
+   Repeats within one run of texts are settled where they are and sent on once,
+   so a very common passage stays cheap.
 3. Each text is joined with its repeated starts and loses the bytes covered.
 """
 
@@ -17,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.stored import stored
+from pulseboard.llm.worker_memory import lean
 from pulseboard.llm.word_arrays import mix, powers, small_slices, text_bytes
 
 SPAN = 200
-GRAM = 16
+#: Bytes of a k-gram. Long ones are seldom shared by texts that have no whole passage in common.
+GRAM = 100
 #: Bits of the anchor bitmap (16 MB). If more anchors repeat than it can tell apart, more passages are compared.
 BITS = 1 << 27
-#: Passages in one group of the second step, on average.
-GROUP_PASSAGES = 4_000_000
+#: Stretches in one group of the second step, on average.
+GROUP_STRETCHES = 200_000
 MIN_GROUPS = 32
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -83,114 +89,153 @@ def _passages(rows: pa.RecordBatch, span: int) -> tuple[np.ndarray, np.ndarray,
     return owner, start, anchors[where], prints[where]
 
 
-def _value(anchor: np.ndarray) -> np.ndarray:
-    return mix(anchor & ~PLACE)
+class _Stretches(NamedTuple):
+    """Neighbouring passages under one anchor: row of their text, first start, number of starts, fingerprint."""
+
+    owner: np.ndarray
+    start: np.ndarray
+    run: np.ndarray
+    anchor: np.ndarray
+    print: np.ndarray
+    first: np.ndarray  # place of the first passage in ``passages``
+    passages: np.ndarray  # fingerprints of all single passages
+
+
+def _stretches_of(rows: pa.RecordBatch, span: int) -> _Stretches | None:
+    found = _passages(rows, span)
+    if found is None or not len(found[0]):
+        return None
+    owner, start, anchor, prints = found
+    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])]))
+    run = np.diff(np.append(first, len(owner)))
+    # The first and the last passage overlap, so together they give the whole stretch.
+    whole = mix(prints[first] ^ mix(prints[first + run - 1] + run.astype(np.uint64) * _STEP))
+    return _Stretches(owner[first], start[first], run, mix(anchor[first] & ~PLACE), whole, first, prints)
 
 
 def _anchor_counts(span: int):
-    """(anchor, places): in how many places each anchor stands."""
+    """(anchor, places, least, most): in how many places each anchor stands, and the range of its stretches' fingerprints."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in small_slices(batch, "text"):
-                found = _passages(rows, span)
-                if found is None or not len(found[0]):
+                found = _stretches_of(rows, span)
+                if found is None:
                     continue
-                owner, _, anchor, _ = found
-                new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])]))
-                kinds, counts = np.unique(_value(anchor[new]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(counts)], ["anchor", "places"])
+                order = np.lexsort((found.print, found.anchor))
+                anchor, prints = found.anchor[order], found.print[order].view(np.int64)
+                new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+                columns = [anchor[new].view(np.int64), np.diff(np.append(new, len(order))), np.minimum.reduceat(prints, new), np.maximum.reduceat(prints, new)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "places", "least", "most"])
 
     return run
 
 
-def _bitmap(repeated: DataFrame) -> np.ndarray:
-    """Which of ``BITS`` slots hold a repeated anchor."""
+def _bitmap(anchors: DataFrame) -> np.ndarray:
+    """Which of ``BITS`` slots hold one of the anchors."""
     words = (
-        repeated.select(F.pmod("anchor", F.lit(BITS)).alias("bit"))
+        anchors.select(F.pmod("anchor", F.lit(BITS)).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
         .groupBy(F.shiftright("word", 10).alias("page"))
         .agg(F.collect_list(F.struct("word", "bits")).alias("words"))
     )
     out = np.zeros(BITS // 64, np.int64)
-
     for page in words.select(F.col("words.word").alias("word"), F.col("words.bits").alias("bits")).toLocalIterator():
         out[page.word] = page.bits
     return out
 
 
-def _to_groups(span: int, bitmap: np.ndarray, groups: int):
+def _held(bitmap: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    bit = anchor % np.uint64(BITS)
+    return (bitmap[(bit >> np.uint64(6)).astype(np.int64)].view(np.uint64) >> (bit & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _within(first: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """first, first + 1 ... for ``run`` numbers, for each pair in turn."""
+    return np.arange(run.sum()) + np.repeat(first - np.cumsum(run) + run, run)
+
+
+#: What a group receives of a run of texts. Stretches: fingerprint, whether it stands there once, whether its anchor
+#: has unlike stretches, place; ``passages`` holds the single fingerprints of the latter. Then places already settled.
+COLUMNS = {
+    "prints": np.uint64, "single": np.bool_, "unlike": np.bool_, "keys": np.int64, "starts": np.int64, "runs": np.int16, "passages": np.uint64,
+    "done_keys": np.int64, "done_starts": np.int64, "done_runs": np.int16,
+}
+
+
+def _to_groups(span: int, repeated: np.ndarray, unlike: np.ndarray, groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in small_slices(batch, "text", 4 << 20):
-                parts = []
-                first = 0
+                keys = rows.column("key").to_numpy()
+                parts, passages = [], []
+                row = 0
                 for part in small_slices(rows, "text"):
-                    found = _passages(part, span)
-                    if found is not None and len(found[0]):
-                        owner, start, anchor, prints = found
-                        anchor = _value(anchor)
-                        bit = anchor % np.uint64(BITS)
-                        use = (bitmap[(bit >> np.uint64(6)).astype(np.int64)].view(np.uint64) >> (bit & np.uint64(63))) & np.uint64(1) > 0
-                        parts.append((owner[use] + first, start[use], anchor[use], prints[use]))
-                    first += part.num_rows
-                if not parts:
-                    continue
-                owner, start, anchor, prints = map(np.concatenate, zip(*parts))
-                if not len(owner):
+                    found = _stretches_of(part, span)
+                    if found is not None:
+                        use = np.flatnonzero(_held(repeated, found.anchor))
+                        mixed = _held(unlike, found.anchor[use])
+                        length = found.run[use]
+                        parts.append((keys[found.owner[use] + row], found.start[use], length, found.anchor[use], found.print[use], mixed))
+                        passages.append(found.passages[_within(found.first[use][mixed], length[mixed])])
+                    row += part.num_rows
+                if not sum(len(p[0]) for p in parts):
                     continue
-                key = rows.column("key").to_numpy()[owner]
-                order = np.argsort(prints, kind="stable")
-                new = np.concatenate([[True], prints[order][1:] != prints[order][:-1]])
-                twice = np.repeat(np.diff(np.append(np.flatnonzero(new), len(order))) > 1, np.diff(np.append(np.flatnonzero(new), len(order))))
-                settled = np.zeros(len(order), bool)
-                settled[order] = twice
-                send = np.ones(len(order), bool)
-                send[order] = ~twice | new
-                group = ((anchor >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-                by = np.argsort(group, kind="stable")
-                cuts = np.searchsorted(group[by], np.arange(groups + 1))
+                key, start, length, anchor, prints, mixed = map(np.concatenate, zip(*parts))
+                passages = np.concatenate(passages)
+                held = np.where(mixed, length, 0)
+                at = np.cumsum(held) - held
+                _, first, which, count = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+                done = np.flatnonzero(count[which] > 1)
+                single = count == 1
+                group = (anchor[first] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+                # Settled places are only passed on, so they are spread by text.
+                done_group = (key[done].view(np.uint64) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+                by, done_by = np.argsort(group, kind="stable"), np.argsort(done_group, kind="stable")
+                cuts = np.searchsorted(group[by], np.arange(groups + 1, dtype=np.uint64))
+                done_cuts = np.searchsorted(done_group[done_by], np.arange(groups + 1, dtype=np.uint64))
                 out = []
-                for g in np.flatnonzero(np.diff(cuts)):
-                    at = by[cuts[g] : cuts[g + 1]]
-                    s, d = at[send[at]], at[settled[at]]
-                    out.append((int(g), prints[s].tobytes(), (~settled[s]).tobytes(), *_packed(key[s], start[s]), *_packed(key[d], start[d])))
-                types = [pa.int32()] + [pa.binary()] * 8
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], COLUMNS)
+                for g in np.flatnonzero(np.diff(cuts) + np.diff(done_cuts)):
+                    kinds = by[cuts[g] : cuts[g + 1]]
+                    s, d = first[kinds], done[done_by[done_cuts[g] : done_cuts[g + 1]]]
+                    sent = passages[_within(at[s], held[s])]
+                    values = (prints[s], single[kinds], mixed[s], key[s], start[s], length[s], sent, key[d], start[d], length[d])
+                    out.append((int(g), *[v.astype(t).tobytes() for v, t in zip(values, COLUMNS.values())]))
+                types = [pa.int32()] + [pa.binary()] * len(COLUMNS)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["group", *COLUMNS])
 
     return run
 
 
-COLUMNS = ["group", "prints", "owned", "keys", "starts", "runs", "done_keys", "done_starts", "done_runs"]
-
-
-def _packed(key: np.ndarray, start: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Places as (text, first start, number of starts in a row)."""
-    if not len(key):
-        return b"", b"", b""
-    new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)]))
-    return key[new].tobytes(), start[new].tobytes(), np.diff(np.append(new, len(key))).tobytes()
-
-
 def _repeats(table: pa.Table) -> pa.Table:
     """(key, start, run): passages of one group that occur in more than one place."""
-    join = lambda name, kind=np.int64: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    keys, starts, runs = [join("done_keys")], [join("done_starts")], [join("done_runs")]
-    prints, owned, length = join("prints", np.uint64), join("owned", bool), join("runs")
-    if len(prints):
-        key = np.repeat(join("keys"), length)
-        start = np.arange(len(key)) - np.repeat(np.cumsum(length) - length, length) + np.repeat(join("starts"), length)
-        order = np.argsort(prints, kind="stable")
-        new = np.flatnonzero(np.concatenate([[True], prints[order][1:] != prints[order][:-1]]))
-        size = np.diff(np.append(new, len(order)))
-        known = (size > 1) | ~np.logical_and.reduceat(owned[order], new)
-        again = np.zeros(len(order), bool)
-        again[order] = np.repeat(known, size)
-        again &= owned
-        for out, packed in zip((keys, starts, runs), _packed(key[again], start[again])):
-            out.append(np.frombuffer(packed, np.int64))
-    return pa.table({"key": np.concatenate(keys), "start": np.concatenate(starts), "run": np.concatenate(runs)})
+    prints, single, unlike, key, start, run, passages, *done = (
+        np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in COLUMNS.items()
+    )
+    run = run.astype(np.int64)
+    _, first, which, count = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+    whole = single & (count[which] > 1)
+    # A stretch that stands in one run of texts more than once is settled there, but also tells on stretches elsewhere.
+    elsewhere = np.zeros(len(first), bool)
+    elsewhere[which[~single]] = True
+    whole |= single & elsewhere[which]
+    # Single passages, taken from one stretch of each kind.
+    held = np.where(unlike, run, 0)
+    at = np.cumsum(held) - held
+    kinds = first[unlike[first]]
+    owner = np.repeat(kinds, run[kinds])
+    _, same, times = np.unique(passages[_within(at[kinds], run[kinds])], return_inverse=True, return_counts=True)
+    again = (times[same] > 1) & (single & ~whole)[owner]
+    offset = _within(np.zeros(len(kinds), np.int64), run[kinds])[again]
+    owner = owner[again]
+    new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)])) if len(owner) else owner
+    columns = (
+        [done[0], key[whole], key[owner[new]]],
+        [done[1], start[whole], start[owner[new]] + offset[new]],
+        [done[2], run[whole], np.diff(np.append(new, len(owner)))],
+    )
+    return pa.table({name: np.concatenate(c).astype(np.int64) for name, c in zip(("key", "start", "run"), columns)})
 
 
 def _remove(span: int):
@@ -230,21 +275,30 @@ def without_repeated_passages(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = texts.withColumn("key", F.xxhash64("text", F.lit(span)))
-    long = texts.where(F.octet_length("text") >= span)
-    counts = long.select("text").mapInArrow(_anchor_counts(span), "anchor long, places long").groupBy("anchor").agg(F.sum("places").alias("places"))
+    is_long = F.coalesce(F.octet_length("text") >= span, F.lit(False))
+    long = texts.where(is_long)
+    counts = (
+        long.select("text")
+        .mapInArrow(lean(_anchor_counts(span)), "anchor long, places long, least long, most long")
+        .groupBy("anchor")
+        .agg(F.sum("places").alias("places"), (F.min("least") < F.max("most")).alias("unlike"))
+    )
     repeated = stored(counts.where("places > 1"), "repeated-anchors")
-    # An anchor stands for about half as many passages as it can reach.
-    groups = max(MIN_GROUPS, math.ceil(repeated.agg(F.sum("places")).first()[0] * span / 2 / GROUP_PASSAGES) if not repeated.isEmpty() else 0)
-    schema = "group int, " + ", ".join(f"{c} binary" for c in COLUMNS[1:])
+    groups = max(MIN_GROUPS, math.ceil((repeated.agg(F.sum("places")).first()[0] or 0) / GROUP_STRETCHES))
+    schema = "group int, " + ", ".join(f"{c} binary" for c in COLUMNS)
     places = (
         long.select("key", "text")
-        .mapInArrow(_to_groups(span, _bitmap(repeated), groups), schema)
+        .mapInArrow(lean(_to_groups(span, _bitmap(repeated), _bitmap(repeated.where("unlike")), groups)), schema)
         .groupBy("group")
         .applyInArrow(_repeats, "key long, start long, run long")
-        .distinct()
         .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "run")).alias("places"))
+        .agg(F.collect_set(F.struct("start", "run")).alias("places"))
     )
-    return texts.join(places, "key", "left").select("doc_id", "text", "places").mapInArrow(
-        _remove(span), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    # Short and missing texts hold no passage and need no join.
+    short = texts.where(~is_long).select("doc_id", "text", F.lit(None).cast(places.schema["places"].dataType).alias("places"))
+    return (
+        long.join(places, "key", "left")
+        .select("doc_id", "text", "places")
+        .unionByName(short)
+        .mapInArrow(lean(_remove(span)), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     )

@@ -92,8 +92,9 @@ def test_only_near_copies_of_kept_texts_go(spark, empty):
     assert without_similar_texts(empty).count() == 0
 
 
-def test_repeated_passages(docs, empty):
-    texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
+def _without_repeats(rows):
+    """What the operator should return for (doc_id, text) rows, by brute force."""
+    texts = [(i, (t or "").encode()) for i, t in rows]
     seen: dict[bytes, int] = {}
     for _, t in texts:
         for k in range(len(t) - 199):
@@ -107,11 +108,33 @@ def test_repeated_passages(docs, empty):
         left = bytes(b for b, g in zip(t, gone) if not g)
         spans = int((gone[1:] & ~gone[:-1]).sum() + gone[0])
         expected.append((i, len(t), len(t) - len(left), spans, hashlib.sha256(left).hexdigest()))
+    return sorted(expected)
+
+
+def test_repeated_passages(docs, empty):
     got = without_repeated_passages(docs).drop("kept").collect()
-    assert sorted(map(tuple, got)) == sorted(expected)
+    assert sorted(map(tuple, got)) == _without_repeats([(r.doc_id, r.text) for r in docs.collect()])
     assert without_repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_repeated_passages_cut_at_any_place(spark, partitions):
+    # Made-up texts: pieces of a few shared passages between filling that differs.
+    rnd = random.Random(5)
+    pool = ["".join(rnd.choices("abcd é", k=rnd.randint(150, 900))) for _ in range(12)]
+
+    def piece() -> str:
+        if rnd.random() < 0.5:
+            return "".join(rnd.choices("xyz w", k=rnd.randint(0, 300)))
+        shared = rnd.choice(pool)
+        return shared[rnd.randint(0, 80) : len(shared) - rnd.randint(0, 80)]
+
+    rows = [(i, "".join(piece() for _ in range(rnd.randint(0, 5)))) for i in range(150)]
+    rows += [(900, "a" * 1000), (901, "b" * 200), (902, "c" * 201), (903, None), (904, rows[3][1]), (905, "ab" * 90 + "zz" + "ab" * 100)]
+    got = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)).drop("kept")
+    assert sorted(map(tuple, got.collect())) == _without_repeats(rows)
+
+
 def test_quality_rules(docs, empty):
     for r in quality_verdicts(docs).collect():
         text = r.row.text or ""
