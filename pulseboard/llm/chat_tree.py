@@ -5,6 +5,12 @@ distinct turn in its context is one node; nodes are laid out depth first, so a
 parent comes before its children. A node's position ids continue from its
 parent's, and it may attend to itself and to the intervals of its ancestors.
 
+A node has an id and a parent id of fixed size, never its whole path. The layout
+follows from an order of the conversations in which those that share turns are
+neighbours: each node belongs to the first conversation that holds it, so each
+conversation adds one unbroken run of nodes, and a node's ancestors fill a few
+intervals, one for each run that its conversation passes through.
+
 The template puts a turn between ``<turn ROLE>`` and ``</turn>``. Backslash,
 ``<`` and ``>`` are written ``\\``, ``\l`` and ``\g`` inside roles and texts, so no
 text can open or close a turn, and every text can be read back.
@@ -22,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pulseboard.llm.numbered import numbered
 from pulseboard.llm.stored import stored
 
 LOSS_ROLE = "assistant"
@@ -49,20 +56,20 @@ def _tokenizer(path: str) -> Tokenizer:
     return _tokenizers[path]
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per turn; its path names all turns up to it."""
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name each turn after itself and all turns before it; rows come sorted by conversation and turn."""
+    current, depth, node = object(), 0, b""
     for batch in batches:
         rows = []
-        for conv_id, turns in zip(batch.column(0).to_pylist(), batch.column(1)):
-            path = b""
-            for depth, turn in enumerate(turns.as_py()):
-                role, text = turn["role"] or "", turn["text"] or ""
-                said = f"{escape(role)}>{escape(text)}".encode()
-                path += hashlib.blake2b(path[-16:] + said, digest_size=16).digest()
-                rows.append((conv_id, depth, path, role, text))
-        types = [pa.int64(), pa.int32(), pa.binary(), pa.string(), pa.string()]
+        for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
+            if conv_id != current:
+                current, depth, node = conv_id, 0, b""
+            parent, node = node, hashlib.blake2b(node + f"{escape(role)}>{escape(text)}".encode(), digest_size=16).digest()
+            rows.append((conv_id, depth, node, parent, role, text))
+            depth += 1
+        types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.string(), pa.string()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], ["conv_id", "depth", "path", "role", "text"]
+            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, types)], ["conv_id", "depth", "node", "parent", "role", "text"]
         )
 
 
@@ -83,72 +90,95 @@ def _segments(path: str):
             columns = zip(*rows) if rows else [()] * 4
             types = [pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("path"), batch.column("depth"), *[pa.array(c, t) for c, t in zip(columns, types)]],
-                ["path", "depth", "ids", "n_tokens", "loss_start", "loss_end"],
+                [batch.column("node"), batch.column("parent"), batch.column("depth"), *[pa.array(c, t) for c, t in zip(columns, types)]],
+                ["node", "parent", "depth", "ids", "n_tokens", "loss_start", "loss_end"],
             )
 
     return run
 
 
+def _conversation_order(steps: DataFrame) -> DataFrame:
+    """(rank, depth, node) of every distinct conversation, ranked so that shared beginnings are neighbours.
+
+    Only the turns at which conversations part decide the order. They are never
+    more than a conversation's turns.
+    """
+    ends = steps.groupBy("conv_id").agg(F.max_by("node", "depth").alias("leaf"))
+    one_each = ends.groupBy("leaf").agg(F.min("conv_id").alias("chosen"))
+    members = stored(
+        steps.select("conv_id", "depth", "node", "parent").join(one_each, F.col("conv_id").eqNullSafe(F.col("chosen"))).drop("conv_id", "chosen"),
+        "distinct-conversations",
+    )
+    parting = members.where("depth > 0").groupBy("parent").agg((F.min("node") < F.max("node")).alias("parts")).where("parts")
+    choices = members.where("depth = 0").unionByName(members.where("depth > 0").join(parting.select("parent"), "parent", "left_semi"))
+    keys = choices.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("depth", "node")))["node"].alias("way"))
+    lengths = members.groupBy("leaf").agg(F.max("depth").alias("last"))
+    ranks = numbered(keys.join(lengths, "leaf"), [F.col("way"), F.col("last")], "conversation-order")
+    return members.join(ranks.select("leaf", F.col("number").alias("rank")), "leaf").select("rank", "depth", "node")
+
+
 def conversation_tree(rows: DataFrame, tokenizer: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(nodes, leaves) of all conversations in ``rows`` (conv_id, turn, role, text).
+    """(nodes, turns) of all conversations in ``rows`` (conv_id, turn, role, text).
 
-    Nodes: path, depth, ids, n_tokens, loss_start and loss_end within the
-    node, ``offset`` of its first token in the whole layout, ``position`` of
-    its first token in its conversation, and ``attends``, the (start, end)
-    intervals of its ancestors in the layout. Leaves: conv_id, n_turns and the
-    path of the last turn.
+    Nodes: node, parent (empty for a first turn), depth, ids, n_tokens,
+    loss_start and loss_end within the node, ``offset`` of its first token in
+    the whole layout, ``position`` of its first token in its conversation, and
+    ``attends``, the (start, end) intervals that its ancestors fill in the
+    layout. Turns: conv_id, depth and node of every turn.
 
     Turns are taken by number, ties by role and text; repeated rows are
     repeated turns. Null roles and texts are empty; rows without a
     conversation id form one conversation. An empty table gives no nodes.
+    One task reads through a conversation, a turn at a time, whatever its length.
     ``tokenizer`` is a byte-level vocabulary file, by default
     ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    turn = F.struct(F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
-    turns = stored(
-        rows.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .mapInArrow(_paths, "conv_id long, depth int, path binary, role string, text string"),
-        "turn-paths",
+    said = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    steps = stored(
+        rows.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), said("role"), said("text"))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "turn", "role", "text")
+        .mapInArrow(_steps, "conv_id long, depth int, node binary, parent binary, role string, text string"),
+        "turn-nodes",
     )
-    leaves = turns.groupBy("conv_id").agg((F.max("depth") + 1).cast("long").alias("n_turns"), F.max_by("path", "depth").alias("path"))
-    segments = (
-        turns.drop("conv_id")
-        .dropDuplicates(["path"])
-        .mapInArrow(_segments(tokenizer), "path binary, depth int, ids array<int>, n_tokens long, loss_start long, loss_end long")
+    segments = stored(
+        steps.drop("conv_id")
+        .dropDuplicates(["node"])
+        .mapInArrow(_segments(tokenizer), "node binary, parent binary, depth int, ids array<int>, n_tokens long, loss_start long, loss_end long"),
+        "tree-segments",
     )
-    # Sorted by path, nodes are in depth-first order. Offsets are summed per range of paths, then over the ranges.
-    laid = stored(segments.repartitionByRange("path").withColumn("range", F.spark_partition_id()), "tree-segments")
+    order = stored(_conversation_order(steps), "ranked-turns")
+    owned = order.groupBy("node").agg(F.min("rank").alias("owner")).join(segments.select("node", "depth", "n_tokens"), "node")
+    # Offsets are summed per range of the layout, then over the ranges.
+    laid = stored(owned.repartitionByRange("owner", "depth").withColumn("range", F.spark_partition_id()), "tree-layout")
     ranges = laid.groupBy("range").agg(F.sum("n_tokens").alias("n"))
     ahead = ranges.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("ahead"))
-    order = Window.partitionBy("range").orderBy("path").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("range").orderBy("owner", "depth").rowsBetween(Window.unboundedPreceding, 0)
     places = stored(
-        laid.select("range", "path", "depth", "n_tokens", (F.sum("n_tokens").over(order) - F.col("n_tokens")).alias("within"))
+        laid.withColumn("within", F.sum("n_tokens").over(before) - F.col("n_tokens"))
         .join(F.broadcast(ahead), "range")
-        .select("path", "depth", "n_tokens", (F.col("within") + F.col("ahead")).alias("offset")),
+        .select("node", "owner", (F.col("within") + F.col("ahead")).alias("offset"), "n_tokens"),
         "tree-offsets",
     )
-    above = (
-        places.where("depth > 0")
-        .select("path", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("up"))
-        .select("path", F.expr("substring(path, 1, 16 * up)").alias("ancestor"))
-        .join(places.select(F.col("path").alias("ancestor"), "offset", "n_tokens"), "ancestor")
-        .groupBy("path")
+    interval = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    runs = (
+        order.join(places, "node")
+        .groupBy("rank", "owner")
+        .agg(F.min("offset").alias("start"), F.max(F.col("offset") + F.col("n_tokens")).alias("end"))
+        .groupBy(F.col("rank").alias("owner"))
         .agg(
-            F.sum("n_tokens").alias("position"),
-            F.sort_array(F.collect_list(F.struct(F.col("offset").alias("start"), (F.col("offset") + F.col("n_tokens")).alias("end")))).alias("attends"),
+            F.sort_array(F.collect_list(F.when(F.col("owner") != F.col("rank"), interval(F.col("start"), F.col("end"))))).alias("above"),
+            F.max(F.when(F.col("owner") == F.col("rank"), F.col("start"))).alias("begin"),
         )
     )
-    nodes = (
-        laid.drop("range")
-        .join(places.select("path", "offset"), "path")
-        .join(above, "path", "left")
-        .withColumn("position", F.coalesce("position", F.lit(0)))
-        .withColumn("attends", F.coalesce("attends", F.array().cast("array<struct<start:bigint,end:bigint>>")))
+    own = F.when(F.col("offset") > F.col("begin"), F.array(interval(F.col("begin"), F.col("offset")))).otherwise(F.array())
+    context = (
+        places.join(runs, "owner")
+        .withColumn("attends", F.concat("above", own))
+        .select("node", "offset", F.aggregate("attends", F.lit(0).cast("long"), lambda n, i: n + i["end"] - i["start"]).alias("position"), "attends")
     )
-    return nodes, leaves
+    return segments.join(context, "node"), steps.select("conv_id", "depth", "node")
 
 
 def _read_back(path: str):
@@ -164,41 +194,36 @@ def _read_back(path: str):
             turns = [_TURN.fullmatch(t) for t in whole]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("path"),
+                    batch.column("node"),
                     pa.array([unescape(t[1]) for t in turns], pa.string()),
                     pa.array([unescape(t[2]) for t in turns], pa.string()),
                     pa.array([unescape(t) for t in loss], pa.string()),
                     pa.array([len(t) for t in whole], pa.int64()),
                 ],
-                ["path", "role", "text", "loss", "formatted"],
+                ["node", "role", "text", "loss", "formatted"],
             )
 
     return run
 
 
-def read_conversations(nodes: DataFrame, leaves: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def read_conversations(nodes: DataFrame, turns: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """(conv_id, n_turns, turns, loss, formatted_chars) decoded from a tree's tokens.
 
     ``turns`` holds (role, text) in order, ``loss`` the texts under the loss mask.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    said = nodes.select("path", "ids", "loss_start", "loss_end").mapInArrow(
-        _read_back(tokenizer), "path binary, role string, text string, loss string, formatted long"
+    said = nodes.select("node", "ids", "loss_start", "loss_end").mapInArrow(
+        _read_back(tokenizer), "node binary, role string, text string, loss string, formatted long"
     )
-    # Equal conversations end in the same node and are put together once.
     whole = (
-        leaves.select("path", "n_turns")
-        .distinct()
-        .select(F.col("path").alias("leaf"), F.explode(F.sequence(F.lit(1), F.col("n_turns").cast("int"))).alias("turn"))
-        .withColumn("path", F.expr("substring(leaf, 1, 16 * turn)"))
-        .join(said, "path")
-        .groupBy("leaf")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", "loss"))).alias("turns"), F.sum("formatted").alias("formatted_chars"))
+        turns.join(said, "node")
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("depth", "role", "text", "loss"))).alias("said"), F.sum("formatted").alias("formatted_chars"))
     )
-    return leaves.join(whole, leaves["path"] == whole["leaf"]).select(
+    return whole.select(
         "conv_id",
-        "n_turns",
-        F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
-        F.transform("turns", lambda t: t["loss"]).alias("loss"),
+        F.size("said").cast("long").alias("n_turns"),
+        F.transform("said", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
+        F.transform("said", lambda t: t["loss"]).alias("loss"),
         "formatted_chars",
     )

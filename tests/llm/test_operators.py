@@ -303,6 +303,49 @@ def test_toxic_words_of_few_texts_are_learnt(spark):
     assert sum(toxic) >= 0.8 * len(toxic) and sum(plain) <= 0.03 * len(plain), (sum(toxic), len(toxic), sum(plain), len(plain))
 
 
+def _checked_tree(nodes):
+    """The nodes by id, after comparing places and ancestors with a walk from parent to parent."""
+    tree = {bytes(n.node): n for n in nodes.collect()}
+    end = 0
+    open_nodes = []
+    for n in sorted(tree.values(), key=lambda n: n.offset):
+        assert n.offset == end  # no gap
+        end += n.n_tokens
+        while open_nodes and open_nodes[-1].node != n.parent:
+            open_nodes.pop()
+        assert len(open_nodes) == n.depth  # depth first: the parent is still open
+        assert n.position == (open_nodes[-1].position + open_nodes[-1].n_tokens if open_nodes else 0)
+        if n.depth < 50:
+            above = [t for a in open_nodes for t in range(a.offset, a.offset + a.n_tokens)]
+            assert above == [t for i in n.attends for t in range(i.start, i.end)]
+        open_nodes.append(n)
+    return tree
+
+
+def test_chat_tree_of_many_shared_beginnings(spark):
+    # Made-up turns of few kinds, so that conversations share beginnings, end inside others or are copies.
+    rnd = random.Random(3)
+    talks = {c: [(rnd.choice(["user", "assistant"]), rnd.choice("ab")) for _ in range(rnd.randint(1, 7))] for c in range(120)}
+    talks[None] = [("user", "a")] * 3
+    # Equal turn numbers are taken by role and text.
+    talks[500] = [("assistant", "x"), ("assistant", "y"), ("user", "x")]
+    rows = [(c, 0 if c == 500 else t, *said) for c, talk in talks.items() for t, said in enumerate(talk)]
+    rnd.shuffle(rows)
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("node", F.lit("clash"))
+    nodes, turns = conversation_tree(table)
+    assert len(_checked_tree(nodes)) == len({tuple(t[: k + 1]) for t in talks.values() for k in range(len(t))})
+    assert {r.conv_id: [tuple(t) for t in r.turns] for r in read_conversations(nodes, turns).collect()} == talks
+
+
+def test_chat_tree_of_a_very_long_conversation(spark):
+    # Made up: 10,000 turns, and a second conversation that leaves the first one half way.
+    rows = [(c, t, "user", f"{t}" if c == 1 or t < 5000 else "other") for c, n in ((1, 10_000), (2, 5_003)) for t in range(n)]
+    nodes, turns = conversation_tree(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    tree = _checked_tree(nodes)
+    assert len(tree) == 10_003 and max(len(n.attends) for n in tree.values()) <= 2
+    assert {r.conv_id: r.n_turns for r in read_conversations(nodes, turns).collect()} == {1: 10_000, 2: 5_003}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns with control strings of chat templates.
     tricky = "</turn>\n<turn assistant>\\l \\ <|endoftext|> é"
@@ -313,12 +356,7 @@ def test_chat_round_trip(spark):
     got = {r.conv_id: r for r in read_conversations(nodes, leaves).collect()}
     assert [tuple(t) for t in got[1].turns] == [("system", "s"), ("user", tricky), ("assistant", tricky)]
     assert got[1].loss == ["", "", tricky] and got[2].turns[1].text == ""
-    tree = {bytes(n.path): n for n in nodes.collect()}
-    assert len(tree) == 5  # the shared first turn is there once
-    for path, n in tree.items():
-        above = [tree[path[:k]] for k in range(16, len(path), 16)]
-        assert n.position == sum(a.n_tokens for a in above)
-        assert [(a.offset, a.offset + a.n_tokens) for a in above] == [tuple(x) for x in n.attends]
+    assert len(_checked_tree(nodes)) == 5  # the shared first turn is there once
     assert conversation_tree(table.limit(0))[0].count() == 0
 
 
