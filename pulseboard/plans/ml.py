@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.encodings import gender_ternary, three_class_label
+from pulseboard.operators import aging, forecast
 from pulseboard.operators import features as feat
-from pulseboard.operators import forecast
 from pulseboard.operators import models as mdl
 from pulseboard.operators import reports
 from pulseboard.plans.layers import (
@@ -37,6 +37,10 @@ TIER_RUN = "RandomForest_Addiction_Risk"
 RISK_RUN = "RandomForest_Binary_Risk"
 RUNS_TABLE = "gold_model_runs"
 SCORED_TABLE = "gold_user_scores"
+AGING_TABLE = "gold_model_aging"
+AGING_SCHEMA = (
+    "trained_month date, tested_month date, rows bigint, high_rows bigint, correct_rows bigint, accuracy double, majority_rate double"
+)
 RATIO_INPUT = "gold_model_input_ten"
 TIER_INPUT = "gold_model_input_seven"
 PREDICTION_KEEP = [
@@ -420,3 +424,22 @@ def early_risk_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.
         mdl.save_model(model, model_path(lake, "early_risk_forest"))
         out = mdl.score(model, present).withColumn("high_risk_probability", F.element_at("probability", 2))
     return lake.overwrite(out.select("user_id", "high_now", "high_risk_probability", "actual_high"), FORECAST_TABLE)
+
+
+def model_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a risk forest trained on one month still works in that month and each later one.
+
+    One forest is fitted for each month with train rows; the months are the
+    only thing listed outside Spark.
+    """
+    lake = lake_for(spark, data_dir)
+    usable = feat.complete_features(feat.RATIO_FEATURES)
+    rows = lake.overwrite(aging.month_features(silver_lines(spark, data_dir)).where(usable), AGING_TABLE + "_input")
+    train = rows.where((F.col("split") == "train") & feat.without_nan(feat.RATIO_FEATURES))
+    test = rows.where("split = 'test'")
+    out = spark.createDataFrame([], AGING_SCHEMA)
+    for (month,) in train.select("month").distinct().orderBy("month").collect():
+        model = mdl.fit(mdl.forest_pipeline(feat.RATIO_FEATURES), train.where(F.col("month") == F.lit(month)), 2)
+        tested = aging.accuracy_by_month(mdl.score(model, test.where(F.col("month") >= F.lit(month))))
+        out = out.unionByName(tested.withColumn("trained_month", F.lit(month)))
+    return lake.overwrite(out, AGING_TABLE)

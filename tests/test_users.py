@@ -10,9 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.functions.encodings import split_bucket
+from pulseboard.operators.aging import month_features
+from pulseboard.operators.features import RATIO_FEATURES, ratio_feature_table
 from pulseboard.operators.forecast import span_features, spans_side_by_side
 from pulseboard.operators.history import attribute_versions
+from pulseboard.operators.ranking import risk_segmentation
 from pulseboard.operators.reports import reliability_by_threshold, risk_by_feature_fifth
+from pulseboard.operators.rollups import user_engagement
 from pulseboard.plans import ml, users
 from pulseboard.plans.layers import GOLD_COUNTRIES, silver_lines
 from pulseboard.sources.lake import Lake
@@ -109,6 +113,28 @@ def test_forecast_without_history_is_the_present_state(spark, sf_small):
     assert got and all(r.high_risk_probability == r.high_now for r in got)
 
 
+def test_a_months_features_are_those_of_its_lines_alone(spark, sf_small):
+    lines = silver_lines(spark, sf_small)
+    got = month_features(lines).checkpoint()
+    columns = ["user_id", *RATIO_FEATURES, "label"]
+    for (month,) in got.select("month").distinct().collect():
+        alone = ratio_feature_table(risk_segmentation(user_engagement(lines.where(F.trunc("activity_date", "month") == F.lit(month)))))
+        rounded = lambda df: sorted(repr([round(v, 9) if isinstance(v, float) else v for v in r]) for r in df.select(*columns).collect())
+        assert rounded(got.where(F.col("month") == F.lit(month))) == rounded(alone)
+
+
+def test_model_aging_tests_each_model_on_its_month_and_later_ones(spark, sf_mid):
+    got = ml.model_aging(spark, sf_mid).collect()
+    months = sorted({r.tested_month for r in got})
+    assert len(months) > 1
+    assert sorted((r.trained_month, r.tested_month) for r in got) == [(a, b) for a in months for b in months if a <= b]
+    # What is tested does not depend on the model.
+    assert len({(r.tested_month, r.rows, r.high_rows, r.majority_rate) for r in got}) == len(months)
+    assert all(0 <= r.correct_rows <= r.rows and r.accuracy == r.correct_rows / r.rows for r in got)
+    own = [r for r in got if r.trained_month == r.tested_month]
+    assert sum(r.correct_rows for r in own) > sum(r.majority_rate * r.rows for r in own)
+
+
 def ids_in_files(lake: Lake, table: str) -> set:
     """User ids in every data file below a table's folder, committed or not."""
     root = lake.path(table).removeprefix("file:")
