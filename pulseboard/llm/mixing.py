@@ -24,6 +24,11 @@ MOST_PASSES = 2
 CURVES = ((1.5, 1.0, 0.5), (0.5, 1.0, 1.5), (1.0, 1.0, 1.0))
 #: Documents of one source that are put in order in one task, on average.
 BUCKET_ROWS = 50_000
+#: Runs that a bucket's hashes are cut into, and documents for each slice of the training run.
+RUNS = 50
+SLICE_ROWS = 5_000
+#: Runs that are looked up by broadcast (about 100 bytes each); more are joined by shuffle.
+BROADCAST_RUNS = 1_000_000
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -140,17 +145,72 @@ def mix_plan(docs: DataFrame, **shares) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"), "moments")
 
 
+def _slices(light: DataFrame, count: int, **shares) -> DataFrame:
+    """For each run of a source's hash order: its figures, and the slices of the training run that its copies can fall into.
+
+    A run holds few documents, so its begin and end tell the slice of nearly
+    all of them. Where a slice ends inside a run, the run is named for both.
+    """
+    order = Window.partitionBy("source").orderBy("bucket", "run")
+    parts = light.groupBy("source", *_run(count)).agg(F.sum("size").alias("words"))
+    targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), **shares)
+    runs = (
+        parts.withColumn("ahead", F.sum("words").over(order) - F.col("words"))
+        .withColumnRenamed("source", "of")
+        .join(targets, F.col("of").eqNullSafe(F.col("source")))
+        .drop("source")
+    )
+    last = _slice_count(count) - 1
+    slice_at = lambda words, margin: F.greatest(
+        F.lit(0), F.least(F.lit(last), F.floor((due_moment(words / F.col("target"), F.col("place")) + margin) * (last + 1)).cast("int"))
+    )
+    copies = []
+    for k in range(MOST_PASSES):
+        begin = F.col("ahead") + k * F.col("source_size")
+        reached = F.sequence(slice_at(begin, -1e-9), slice_at(begin + F.col("words"), 1e-9))
+        copies.append(F.when(begin < F.col("target"), F.arrays_zip(F.array_repeat(F.lit(k), F.size(reached)).alias("copy"), reached.alias("slice"))))
+    return runs.withColumn("copies", F.flatten(F.filter(F.array(*copies), lambda c: c.isNotNull()))).drop("words")
+
+
+def _slice_count(count: int) -> int:
+    return max(1, count // SLICE_ROWS)
+
+
+def _run(count: int) -> list[Column]:
+    """The hash bucket of a document, and the run within it: a range of hashes."""
+    share = F.col("mix_key").cast("double") / 2.0**64 + 0.5
+    return [F.pmod("mix_key", F.lit(max(1, count // BUCKET_ROWS))).alias("bucket"), F.least(F.floor(share * RUNS), F.lit(RUNS - 1)).cast("int").alias("run")]
+
+
 def mixed_documents(docs: DataFrame, **shares) -> DataFrame:
-    """The mix itself: rows of ``docs`` in training order, repeated as often as they are taken."""
+    """The mix itself: rows of ``docs`` in training order, repeated as often as they are taken.
+
+    Texts are moved between tasks once: each copy goes straight to its slice
+    of the training run, where its exact moment is worked out.
+    """
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
     keyed = docs.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(docs["text"].cast("string")).alias("size"), _order_key(docs).alias("mix_key"), row
     )
     light = stored(keyed.drop("row"), "document-sizes")
-    planned = _planned(keyed, light, **shares)
+    count = light.count()
+    runs = stored(_slices(light, count, **shares), "mix-runs")
+    if runs.count() <= BROADCAST_RUNS:
+        runs = F.broadcast(runs)
+    bucket, run = _run(count)
+    of_run = F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in_bucket")) & (F.col("run") == F.col("in_run"))
+    before = Window.partitionBy("slice", "copy", "source", "bucket", "run").orderBy("mix_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    slices = _slice_count(count)
     return (
-        planned.select("row", "mix_key", F.explode("moments").alias("moment"))
-        .repartitionByRange("moment", "mix_key")
+        keyed.select("*", bucket.alias("in_bucket"), run.alias("in_run"))
+        .join(runs, of_run)
+        .select("*", F.inline("copies"))
+        .drop("copies", "of", "in_bucket", "in_run")
+        .repartitionByRange("slice")
+        .withColumn("begin", F.sum("size").over(before) - F.col("size") + F.col("ahead") + F.col("copy") * F.col("source_size"))
+        .where(F.col("begin") + F.col("size") / 2 < F.col("target"))
+        .withColumn("moment", due_moment(F.col("begin") / F.col("target"), F.col("place")))
+        .where(F.least(F.floor(F.col("moment") * slices), F.lit(slices - 1)) == F.col("slice"))
         .sortWithinPartitions("moment", "mix_key")
         .select("row.*")
     )

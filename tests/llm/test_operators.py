@@ -192,6 +192,29 @@ def test_source_mix(docs, empty):
     assert mix_plan(empty).count() == mixed_documents(empty).count() == 0
 
 
+def test_mix_moves_texts_once_and_keeps_their_order(spark, monkeypatch):
+    """Every copy stands at its planned moment, also where slices and runs are small."""
+    from pyspark.sql import functions as F
+
+    from pulseboard.llm import mixing
+
+    monkeypatch.setattr(mixing, "SLICE_ROWS", 40)
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 300)
+    source = F.when(F.col("id") % 7 < 4, "a").when(F.col("id") % 7 < 6, "b")
+    rows = spark.range(1000).select(F.col("id").alias("doc_id"), source.alias("source"), F.repeat(F.lit("word "), (F.col("id") % 13).cast("int")).alias("text"))
+    mixed = mixing.mixed_documents(rows)
+    planned = mixing.mix_plan(rows).select("doc_id", F.explode("moments").alias("moment")).collect()
+    got = [r.doc_id for r in mixed.collect()]
+    assert sorted(got) == sorted(r.doc_id for r in planned)
+    moments: dict[int, list[float]] = {}
+    for r in sorted(planned, key=lambda r: r.moment):
+        moments.setdefault(r.doc_id, []).append(r.moment)
+    order = [moments[d].pop(0) for d in got]
+    assert order == sorted(order)
+    plan = mixed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert sum("Exchange" in line and "Broadcast" not in line for line in plan.splitlines()) == 1
+
+
 def test_demand_is_inverted(spark):
     """Where weights fall from 1.5 to 0.5, half of the demand is met before half of the time."""
     from pyspark.sql import functions as F
