@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +31,8 @@ DECLARED = [f.name for f in USAGE_SCHEMA.fields]
 # up to the second number they are broadcast to a semi-join.
 PUSHDOWN_EXPORTS = 10_000
 BROADCAST_EXPORTS = 100_000
+# Whole lines (about 500 bytes each) that one task sorts, on average, at most.
+LINES_PER_TASK = 1_000_000
 
 
 def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +170,15 @@ def bronze_incremental_exports(spark: SparkSession, data_dir: str, max_exports:
     return _typed_bronze(lake.read("bronze_incremental"))
 
 
+def current_lines(lines: DataFrame) -> DataFrame:
+    """The latest line of each user and day.
+
+    A user's day has few lines. They meet before they are compared, so that
+    no task sorts all the whole lines it reads.
+    """
+    return latest_per_key(lines.repartition(*_more_tasks(lines), "user_id", "activity_date"))
+
+
 def silver_latest_run(spark: SparkSession, data_dir: str, lake: Lake, max_exports: int | None = None,
                       stop_before_log: bool = False) -> int:
     """Merge one batch of exports into the one-line-per-user-day silver table.
@@ -198,7 +211,7 @@ def silver_latest_run(spark: SparkSession, data_dir: str, lake: Lake, max_export
         merged = good
         if current is not None:
             merged = current.where(F.col("activity_date").isin(days)).select(*DECLARED).unionByName(good)
-        latest_per_key(merged).write.mode("overwrite").parquet(lake.path(staged))
+        current_lines(merged).write.mode("overwrite").parquet(lake.path(staged))
         _replace_days(lake, staged)
     if not stop_before_log:
         _log(lake, pending, "silver_latest_runs", run)
@@ -206,7 +219,14 @@ def silver_latest_run(spark: SparkSession, data_dir: str, lake: Lake, max_export
 
 
 def _replace_days(lake: Lake, staged: str) -> None:
-    lake.overwrite_partitions(lake.read(staged), "silver_latest", ["activity_date"], cluster_by=["user_id"])
+    lines = lake.read(staged)
+    lake.overwrite_partitions(lines, "silver_latest", ["activity_date"], cluster_by=["user_id"], tasks=_more_tasks(lines))
+
+
+def _more_tasks(lines: DataFrame) -> list[int]:
+    """How many tasks a shuffle of whole lines takes to sort them in memory; nothing where the session's own number will do."""
+    need = math.ceil(lines.count() / LINES_PER_TASK)
+    return [need] if need > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
 
 
 def silver_latest_upsert(spark: SparkSession, data_dir: str, max_exports: int | None = None) -> DataFrame:

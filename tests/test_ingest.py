@@ -4,9 +4,11 @@ import pyspark.sql.functions as F
 import pytest
 
 from pulseboard.operators.audits import SchemaMismatch, require_declared_schema, schema_check_rows
+from pulseboard.operators.ingest import latest_per_key
 from pulseboard.plans import ingest
 from pulseboard.schemas import USAGE_SCHEMA
 from pulseboard.sources.lake import Lake
+from pulseboard.sources.tables import read_usage_lines
 from tests.oracle import assert_same, sql_text
 
 
@@ -119,3 +121,13 @@ def test_incremental_rollup_equals_full_rollup(spark, sf_small, scratch):
 
 def test_incremental_rollup_job(spark, sf_mid):
     assert_same(ingest.incremental_user_rollup(spark, sf_mid), sql_text("incremental_user_rollup"), sf_mid)
+
+
+def test_current_lines_are_shuffled_once_before_any_sort(spark, sf_small, monkeypatch):
+    lines = read_usage_lines(spark, sf_small).where("user_id is not null")
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 100)
+    current = ingest.current_lines(lines)
+    assert current.exceptAll(latest_per_key(lines)).isEmpty() and current.count() == lines.select("user_id", "activity_date").distinct().count()
+    plan = current._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.rindex("Sort [") < plan.index("Exchange hashpartitioning")
+    assert current.rdd.getNumPartitions() == -(-lines.count() // 100)
