@@ -40,8 +40,9 @@ MIN_FRAGMENTS = 32
 PAIR_FRAGMENTS = 8
 # Sets that are looked up by broadcast (16 bytes each); more are joined by shuffle.
 BROADCAST_SETS = 1_000_000
-# 64-bit words of a set's parity signature.
+# 64-bit words of a set's short parity signature, and n-grams for each word of its long one.
 PARITY_WORDS = 8
+PARITY_GRAMS = 16
 # N-grams whose count is known to every task (16 bytes each), and the least count that matters.
 MOST_COMMON = 500_000
 LEAST_COMMON = 4
@@ -208,17 +209,22 @@ def _rarest_first(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> n
     return grams[np.argsort(np.where(known[at] == grams, n[at], 0), kind="stable")]
 
 
-def _parity(grams: np.ndarray) -> np.ndarray:
+def _parity(grams: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
     """One bit for each cell that n-grams are dealt into: whether it holds an odd number of them.
 
     An n-gram that only one of two sets holds flips one bit, so the sets differ
     in at least as many n-grams as their signatures do in bits.
     """
-    cells = 64 * PARITY_WORDS
+    cells = 64 * words
     odd = np.bincount((grams % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _long_words(n: int) -> int:
+    """Words of the long signature of ``n`` n-grams: a power of two, so that it folds to any shorter one."""
+    return 1 << (max(1, n // PARITY_GRAMS) - 1).bit_length()
+
+
 def _grams_of(width: int, percent: int, common: tuple[np.ndarray, np.ndarray]):
     """Each set's n-grams per fragment; row -1 holds the prefix of the order rarest first."""
 
@@ -231,28 +237,48 @@ def _grams_of(width: int, percent: int, common: tuple[np.ndarray, np.ndarray]):
                     if not n:
                         continue
                     first = _rarest_first(grams[a:b], common)[: n - math.ceil(n * percent / 100) + 1]
-                    rows.append((key, -1, first.view(np.int64), _parity(grams[a:b])))
+                    rows.append((key, -1, first.view(np.int64), _parity(grams[a:b]), _parity(grams[a:b], _long_words(n))))
                     mine = grams[a:b].view(np.int64)
                     frag = (grams[a:b] >> np.uint64(61)).astype(np.int64)
                     cuts = np.searchsorted(frag, np.arange(PAIR_FRAGMENTS + 1))
-                    rows += [(key, f, mine[cuts[f] : cuts[f + 1]], None) for f in range(PAIR_FRAGMENTS) if cuts[f] < cuts[f + 1]]
+                    rows += [(key, f, mine[cuts[f] : cuts[f + 1]], None, None) for f in range(PAIR_FRAGMENTS) if cuts[f] < cuts[f + 1]]
                 if rows:
-                    k, f, g, p = zip(*rows)
+                    k, f, *lists = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(k, pa.binary()), pa.array(f, pa.int32()), pa.array(g, pa.list_(pa.int64())), pa.array(p, pa.list_(pa.int64()))],
-                        ["set_key", "fragment", "grams", "parity"],
+                        [pa.array(k, pa.binary()), pa.array(f, pa.int32()), *(pa.array(x, pa.list_(pa.int64())) for x in lists)],
+                        ["set_key", "fragment", "grams", "parity", "long_parity"],
                     )
 
     return run
 
 
+def _bits_apart(a: str, b: str) -> Column:
+    """In how many bits two parity signatures differ, the longer one folded to the length of the shorter."""
+    words = F.least(F.size(a), F.size(b))
+
+    def folded(name: str, word: Column) -> Column:
+        times = (F.size(name) / words).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), times - 1), F.lit(0).cast("long"), lambda odd, k: odd.bitwiseXOR(F.get(name, k * words + word)))
+
+    return F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), lambda n, word: n + F.bit_count(folded(a, word).bitwiseXOR(folded(b, word))))
+
+
 def _links(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """Of candidate pairs (a, b, both sizes), those that are similar enough."""
-    left = grams.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = grams.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
+    """Of candidate pairs (a, b, both sizes), those that are similar enough.
+
+    Long signatures, an eighth of the n-grams' size at most, rule out most
+    pairs that are not; only the n-grams of the others are moved.
+    """
+    signs = lambda s: grams.where("fragment = -1").select(F.col("id").alias(s), F.col("long_parity").alias(f"parity_{s}"))
+    few_apart = (100 + percent) * _bits_apart("parity_a", "parity_b") <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    pairs = stored(pairs.join(signs("a"), "a").join(signs("b"), "b").where(few_apart).select("a", "b", "n_a", "n_b").distinct(), "likely-pairs")
+    small = F.broadcast if pairs.count() <= BROADCAST_SETS else lambda rows: rows
+    segments = grams.where("fragment >= 0")
+    left = segments.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
+    right = segments.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     return (
-        pairs.join(left, "a")
-        .join(right, ["b", "fragment"])
+        left.join(small(pairs), "a")
+        .join(right.join(small(pairs.select("b").distinct()), "b", "left_semi"), ["b", "fragment"])
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("both"))
         .where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both")))
@@ -307,17 +333,16 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         lookup = F.broadcast(lookup)
     paired = texts.join(lookup, "doc_id", "left_semi")
     grams = stored(
-        paired.mapInArrow(lean(_grams_of(width, percent, _common_grams(paired, width))), "set_key binary, fragment int, grams array<long>, parity array<long>")
-        .dropDuplicates(["set_key", "fragment"])
+        paired.mapInArrow(lean(_grams_of(width, percent, _common_grams(paired, width))), "set_key binary, fragment int, grams array<long>, parity array<long>, long_parity array<long>")
         .join(likely, "set_key")
-        .select("id", "n", "fragment", "grams", "parity"),
+        .dropDuplicates(["set_key", "fragment"])
+        .select("id", "n", "fragment", "grams", "parity", "long_parity"),
         "shingles",
     )
     return _grouped(members, sets, grams, percent)
 
 
 def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    segments = grams.where("fragment >= 0").select("id", "fragment", "grams")
     # ``rest``: the n-grams from this one on.
     prefix = stored(
         grams.where("fragment = -1").select("id", "n", F.posexplode("grams").alias("place", "gram")).select("id", "n", "gram", (F.col("n") - F.col("place")).alias("rest")),
@@ -337,7 +362,7 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
     )
     # One partner for each set ties most of a large group together; the others are compared only across groups.
     nearest = pairs.groupBy("b").agg(F.min(F.struct("a", "n_a", "n_b")).alias("low")).select("low.a", "b", "low.n_a", "low.n_b")
-    links = stored(_links(nearest, segments, percent), "links-to-nearest")
+    links = stored(_links(nearest, grams, percent), "links-to-nearest")
     groups = connected_components(links)
     of = lambda s: groups.select(F.col("id").alias(s), F.col("component").alias(f"component_{s}"))
     apart = (
@@ -346,7 +371,7 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
         .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
         .select("a", "b", "n_a", "n_b")
     )
-    more = stored(_links(apart, segments, percent), "links-to-first")
+    more = stored(_links(apart, grams, percent), "links-to-first")
     if not more.isEmpty():
         links = links.union(more)
         groups = connected_components(links)
@@ -358,9 +383,9 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
     few = F.col("n") - F.col("rest") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent))
     spread = held.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.bool_or(few).alias("few"))
     band = F.floor(F.log("n") / (1.001 * math.log(100 / percent))).cast("int")
-    held = stored(held.join(spread.where("few and lo < hi").select("gram"), "gram").select("*", few.alias("few"), band.alias("band")), "open-prefixes")
     signs = grams.where("fragment = -1").select("id", *(F.col("parity")[k].alias(f"bits{k}") for k in range(PARITY_WORDS)))
-    held = held.join(signs, "id")
+    held = held.join(spread.where("few and lo < hi").select("gram"), "gram").select("*", few.alias("few"), band.alias("band"))
+    held = stored(held.join(signs, "id"), "open-prefixes")
     smaller = held.where("few").withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
     larger = held
     bits = range(PARITY_WORDS)
@@ -375,22 +400,30 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
         few_apart = (100 + percent) * apart <= (100 - percent) * (F.col("most_a") + F.col("most_b"))
         return (F.col("component_a") != F.col("component_b")) & close & few_apart
 
-    # Whole groups are told apart by their best case first.
+    # Whole groups are told apart by their best case first. Where either holds an n-gram in one set only, that is the pair itself.
     parts = lambda rows: rows.groupBy("gram", "band", "component").agg(
+        F.min("id").alias("id"), (F.count("*") == 1).alias("lone"),
         F.min("n").alias("n"), F.max("n").alias("most"), F.max("rest").alias("rest"),
         *(F.bit_and(f"bits{k}").alias(f"all{k}") for k in bits), *(F.bit_or(f"bits{k}").alias(f"any{k}") for k in bits),
     )
     one = lambda rows: rows.withColumn("most", F.col("n"))
     without = lambda rows, s: rows.drop(*(c for c in rows.columns if c.endswith(f"_{s}") and c != f"component_{s}"))
-    meet = named(parts(smaller), "a").join(named(parts(larger), "b"), ["gram", "band"]).where(near(False, False))
+    pair = [F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b"]
+    meet = stored(
+        named(parts(smaller), "a").join(named(parts(larger), "b"), ["gram", "band"]).where(near(False, False)),
+        "meeting-groups",
+    )
+    lone = F.col("lone_a") & F.col("lone_b")
+    alone, meet = meet.where(lone), meet.where(~lone)
     single = without(meet, "a").join(named(one(smaller), "a"), ["gram", "band", "component_a"]).where(near(True, False))
     rest = (
         without(single, "b").join(named(one(larger), "b"), ["gram", "band", "component_b"])
         .where((F.col("n_a") <= F.col("n_b")) & near(True, True))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b")
+        .select(*pair)
+        .union(alone.where("n_a <= n_b").select(*pair))
         .distinct()
     )
-    between = stored(_links(rest, segments, percent), "links-between-groups")
+    between = stored(_links(rest, grams, percent), "links-between-groups")
     if not between.isEmpty():
         groups = connected_components(links.union(between))
     by_set = sets.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulseboard.llm import personal_data
+from pulseboard.llm import personal_data, shingle_join
 from pulseboard.llm.chat_tree import conversation_tree, escape, read_conversations, unescape
 from pulseboard.llm.embedding_groups import similar_vector_groups
 from pulseboard.llm.main_text import main_text, minimum_cut, page_texts
@@ -22,6 +22,7 @@ from pulseboard.llm.personal_data import disclosing_terms, entity_spans, persona
 from pulseboard.llm.quality import clean_documents, good_line, quality_verdicts
 from pulseboard.llm.repeated_passages import without_repeated_passages
 from pulseboard.llm.shingle_join import similar_text_groups, without_similar_texts
+from pulseboard.llm.stored import stored
 from pulseboard.llm.toxicity import toxicity_scores
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, row int, bucket int"
@@ -248,6 +249,37 @@ def test_packing(docs, empty, monkeypatch):
     assert packed_texts(empty).count() == 0
 
 
+def test_unlike_texts_are_ruled_out_before_their_shingles_move(spark, monkeypatch):
+    # Made-up words. Every text shares two thirds of its words with the others, in one passage: alike, but not enough.
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    passage = " ".join(word() for _ in range(1200))
+    texts = [passage + " " + " ".join(word() for _ in range(600)) for _ in range(12)]
+    texts.append(texts[0] + " " + " ".join(word() for _ in range(200)))
+    sizes = {}
+
+    def counted(rows, name):
+        out = stored(rows, name)
+        sizes[name] = sizes.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    got = {r.doc_id: r.component_id for r in similar_text_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {i: i % 12 for i in range(13)}
+    assert sizes["likely-pairs"] == 1
+
+
+@pytest.mark.parametrize("n, m", [(300, 300), (250, 300), (500, 530), (3000, 2600), (40, 48)])
+def test_signatures_differ_in_no_more_bits_than_sets_do_in_shingles(spark, n, m):
+    draw = np.random.default_rng(n)
+    grams = np.unique(draw.integers(0, 2**63, n + m).astype(np.uint64))
+    a, b = grams[:n], grams[n // 5 : n // 5 + m]
+    signs = [[int(w) for w in shingle_join._parity(s, shingle_join._long_words(len(s)))] for s in (a, b)]
+    apart = spark.createDataFrame([tuple(signs)], "a array<long>, b array<long>").select(shingle_join._bits_apart("a", "b")).first()[0]
+    differ = len(np.setxor1d(a, b))
+    assert differ / 2 < apart <= differ
+
+
 def test_plan_beats_best_fit():
     """10 + 6 and 8 + 8 fill both sequences; taking the largest that fits wastes room."""
     assert sum(n for _, n in plan_sequences({6: 4, 5: 2, 4: 4, 3: 2}, 14)) == 4
