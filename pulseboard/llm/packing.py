@@ -227,14 +227,18 @@ def _slots(plan: Plan, moments: int = 1) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored pieces with a ``length`` of 1 to ``capacity``.
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, counted: DataFrame | None = None) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
+
+    ``counted`` holds the same pieces, stored, without the columns that only
+    pass through; by default ``pieces`` are stored themselves.
 
     Pieces with a ``position`` (0 to 1, null last) go into sequences in that
     order. Equal lengths are ranked in buckets, so one very common length is
     never sorted in one task.
     """
-    histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
+    counted = pieces if counted is None else counted
+    histogram = {r.length: r["count"] for r in counted.groupBy("length").count().collect()}  # capacity rows at most
     ordered = "position" in pieces.columns
     slots = _slots(plan_sequences(histogram, capacity), MOMENTS if ordered else 1)
     buckets = max(1, sum(histogram.values()) // 50_000)
@@ -244,7 +248,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     dealt = pieces.withColumn("bucket", spread)
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     ahead = (
-        dealt.groupBy("length", "bucket")
+        counted.groupBy("length", spread.alias("bucket"))
         .count()
         .select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead"))
     )
@@ -302,9 +306,13 @@ def packed_texts(
     empty table gives no rows. ``tokenizer`` is the vocabulary file, by default
     the one named ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
     ``position`` (0 to 1) gives documents a training order to keep.
+
+    With ids, texts are tokenised twice: once for the lengths that the plan
+    needs, once for the ids, which so go to disk only where pieces are ranked.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(stored(text_pieces(docs, tokenizer, capacity, with_ids, position), "pieces"), capacity)
+    counted = stored(text_pieces(docs, tokenizer, capacity, position=position), "pieces")
+    return pack_pieces(text_pieces(docs, tokenizer, capacity, True, position) if with_ids else counted, capacity, counted)
 
 
 def token_sequences(packed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulseboard.llm import personal_data, shingle_join
+from pulseboard.llm import packing, personal_data, shingle_join
 from pulseboard.llm.chat_tree import conversation_tree, escape, read_conversations, unescape
 from pulseboard.llm.embedding_groups import similar_vector_groups
 from pulseboard.llm.main_text import main_text, minimum_cut, page_texts
@@ -249,6 +249,14 @@ def test_packing(docs, empty, monkeypatch):
     assert packed_texts(empty).count() == 0
 
 
+def test_packing_stores_no_copy_of_the_ids(docs, monkeypatch):
+    kept = []
+    monkeypatch.setattr(packing, "stored", lambda rows, name: kept.extend(rows.columns) or stored(rows, name))
+    packed = packed_texts(docs, capacity=64, with_ids=True)
+    assert "length" in kept and "ids" not in kept
+    assert packed.select("doc_id", "piece", "sequence_id", "offset").exceptAll(packed_texts(docs, capacity=64).select("doc_id", "piece", "sequence_id", "offset")).isEmpty()
+
+
 def test_unlike_texts_are_ruled_out_before_their_shingles_move(spark, monkeypatch):
     # Made-up words. Every text shares two thirds of its words with the others, in one passage: alike, but not enough.
     rng = random.Random(3)
