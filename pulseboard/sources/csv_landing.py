@@ -6,8 +6,8 @@ commas, quotes or line breaks. Reading uses the declared types (no inference
 pass), keeps padding, tells NULL from empty, and routes lines that do not
 parse to a quarantine table instead of dropping them.
 
-Values may span lines, so each file is read whole by one task; exports land
-as many files, which keeps the read parallel.
+Values may span lines; :mod:`pulseboard.sources.csv_records` finds where records
+begin, so that many tasks share a large file.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard.schemas import USAGE_SCHEMA
+from pulseboard.sources.csv_records import csv_records
 
 # Microsecond timestamps with offset, as the landing files carry them.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -43,14 +44,9 @@ def write_landing_csv(df: DataFrame, path: str) -> None:
 def read_landed_csv(spark: SparkSession, path: str, schema: T.StructType = USAGE_SCHEMA) -> DataFrame:
     """Parse landed CSV files with the declared schema plus a corrupt-line column."""
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    parsed = (
-        spark.read.schema(with_corrupt)
-        .options(**CSV_OPTIONS)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("emptyValue", _EMPTY_MARK)
-        .csv(path)
-    )
+    options = CSV_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "emptyValue": _EMPTY_MARK}
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in with_corrupt.fields)
+    parsed = csv_records(spark, path).select(F.from_csv("record", columns, options).alias("line")).select("line.*")
     restored = [
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType)

@@ -1,7 +1,12 @@
 """Reading landed CSV exports: padding, NULL versus empty, quoting, bad lines."""
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from pulseboard.schemas import USAGE_SCHEMA
 from pulseboard.sources.csv_landing import read_landed_csv, split_landed, write_landing_csv
+from pulseboard.sources.csv_records import csv_records
 from pulseboard.sources.tables import read_usage_lines
 
 
@@ -36,3 +41,26 @@ def test_odd_values_and_a_broken_line(spark, scratch):
     assert r.relationship_status == " " and r.urban_rural == " " and r.has_children == "Yes"
     assert r.exported_at.microsecond == 123456
     assert r.device_info == 'phone, "x"\nline two'
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("part_bytes", [40, 300, 10**6])
+def test_many_tasks_share_a_file_with_line_breaks_in_values(spark, scratch, part_bytes, end):
+    # Made-up values with line breaks, commas and quotes, some of them longer than what one task reads.
+    values = ["plain", 'a ""b"", c', "x\ny", "\n\n", '""\n,""', "long\n" * 60, "5", "", " pad ", "é\n漢"]
+    lines = ["id,text,more"] + [f'{i},"{values[i % 10]}",{["", "stray 5" + chr(34), chr(34) * 2][i % 3]}' for i in range(200)] + ["", "last,1,2"]
+    with open(scratch + "/all.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(end.join(lines) + end)
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("text", T.StringType()), T.StructField("more", T.StringType())])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+    try:
+        rows = read_landed_csv(spark, scratch + "/all.csv", schema)
+        tasks = csv_records(spark, scratch + "/all.csv").withColumn("task", F.spark_partition_id()).select("task").distinct().count()
+        good = sorted(tuple(r)[:3] for r in rows.where("_corrupt_record is null").collect())
+        bad = rows.where("_corrupt_record is not null").count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(i, values[i % 10].replace('""', '"'), [None, 'stray 5"', ""][i % 3]) for i in range(200)]
+    assert good == want and bad == 1
+    assert tasks > 1 or part_bytes == 10**6
