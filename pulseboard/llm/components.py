@@ -13,9 +13,11 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Equal for equal sets of edges, in any order."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("u", "v") % 1000003)).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether each ``u`` has one edge, to a ``v`` that has none of its own."""
+    up = lambda c, n: F.struct(F.col(c).alias("id"), F.lit(n).alias("up"))
+    ends = edges.select(F.inline(F.array(up("u", 1), up("v", 0))))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 1 or up = 1 and n > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,8 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct(),
         "links",
     )
-    state = _fingerprint(edges)
-    while state[0]:
+    while not _settled(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (
             both.join(_lowest(both), "u")
@@ -53,9 +54,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         edges = stored(small, "links")
-        now = _fingerprint(edges)
-        if now == state:
-            break
-        state = now
     roots = edges.select(F.col("v").alias("id")).distinct().select("id", F.col("id").alias("component"))
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from pulseboard.llm import packing, personal_data, shingle_join
 from pulseboard.llm.chat_tree import conversation_tree, escape, read_conversations, unescape
+from pulseboard.llm.components import connected_components
 from pulseboard.llm.embedding_groups import similar_vector_groups
 from pulseboard.llm.main_text import main_text, minimum_cut, page_texts
 from pulseboard.llm.mixing import due_moment, mix_plan, mixed_documents
@@ -277,6 +278,54 @@ def test_unlike_texts_are_ruled_out_before_their_shingles_move(spark, monkeypatc
     assert sizes["likely-pairs"] == 1
 
 
+def test_many_near_copies_are_tied_with_few_pairs(spark, monkeypatch):
+    # Made-up words. Every text is a copy of one original: the first forty with many words replaced, the others with few.
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    original, texts = [word() for _ in range(160)], []
+    for k in range(240):
+        copy = list(original)
+        for _ in range(12 if k < 40 else rng.randrange(5)):
+            copy[rng.randrange(160)] = word()
+        texts.append(" ".join(copy))
+    sizes = {}
+
+    def counted(rows, name):
+        out = stored(rows, name)
+        sizes[name] = sizes.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in enumerate(t.split() for t in texts)}
+    linked = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(linked) > 3000
+    got = {r.doc_id: r.component_id for r in similar_text_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == reachable(sets, linked)
+    assert sizes["likely-pairs"] < 5 * len(texts)
+
+
+def test_long_chains_are_judged_many_texts_at_a_time(spark, monkeypatch):
+    # Made-up words. Each text differs from the next in few words, so only neighbours are similar.
+    words = [f"w{i}" for i in range(600)]
+    chain = [(k, " ".join(words[k * 20 : k * 20 + 200])) for k in range(20)]
+    passes = []
+    judged = shingle_join._judged
+    monkeypatch.setattr(shingle_join, "HEADS", 7)
+    monkeypatch.setattr(shingle_join, "_judged", lambda *a: passes.append(1) or judged(*a))
+    got = without_similar_texts(spark.createDataFrame(chain, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == list(range(0, 20, 2))
+    assert len(passes) == 3
+
+
+def test_connected_components(spark):
+    rng = random.Random(2)
+    links = [(i, i + 1) for i in range(40)] + [(rng.randrange(50, 150), rng.randrange(50, 150)) for _ in range(60)] + [(7, 7), (None, 3)]
+    own = [(a, b) for a, b in links if a is not None and a != b]
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.id: r.component for r in got} == reachable({i for pair in own for i in pair}, own)
+    assert len(got) == len({i for pair in own for i in pair})
+
+
 @pytest.mark.parametrize("n, m", [(300, 300), (250, 300), (500, 530), (3000, 2600), (40, 48)])
 def test_signatures_differ_in_no_more_bits_than_sets_do_in_shingles(spark, n, m):
     draw = np.random.default_rng(n)
