@@ -406,10 +406,13 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
     # and their signatures differ in few bits.
     held = prefix.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     few = F.col("n") - F.col("rest") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent))
-    spread = held.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.bool_or(few).alias("few"))
+    spread = held.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.bool_or(few).alias("few"), F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("holders"))
+    # An n-gram that only two sets hold tells nothing new once these have been compared.
+    known = pairs.select(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other")).distinct()
+    new = spread.where("few and lo < hi").join(known, F.expr("holders = 2 and a = one and b = other"), "left_anti")
     band = F.floor(F.log("n") / (1.001 * math.log(100 / percent))).cast("int")
     signs = grams.where("fragment = -1").select("id", *(F.col("parity")[k].alias(f"bits{k}") for k in range(PARITY_WORDS)))
-    held = held.join(spread.where("few and lo < hi").select("gram"), "gram").select("*", few.alias("few"), band.alias("band"))
+    held = held.join(new.select("gram"), "gram").select("*", few.alias("few"), band.alias("band"))
     held = stored(held.join(signs, "id"), "open-prefixes")
     smaller = held.where("few").withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
     larger = held
@@ -425,27 +428,30 @@ def _grouped(members: DataFrame, sets: DataFrame, grams: DataFrame, percent: int
         few_apart = (100 + percent) * apart <= (100 - percent) * (F.col("most_a") + F.col("most_b"))
         return (F.col("component_a") != F.col("component_b")) & close & few_apart
 
-    # Whole groups are told apart by their best case first. Where either holds an n-gram in one set only, that is the pair itself.
-    parts = lambda rows: rows.groupBy("gram", "band", "component").agg(
+    # Whole groups are told apart by their best case first. Where both hold an n-gram in one set only, those are the pair.
+    # Of others all open sets are compared, once for each two groups and not for each n-gram that these share.
+    bounds = [
         F.min("id").alias("id"), (F.count("*") == 1).alias("lone"),
         F.min("n").alias("n"), F.max("n").alias("most"), F.max("rest").alias("rest"),
         *(F.bit_and(f"bits{k}").alias(f"all{k}") for k in bits), *(F.bit_or(f"bits{k}").alias(f"any{k}") for k in bits),
-    )
-    one = lambda rows: rows.withColumn("most", F.col("n"))
-    without = lambda rows, s: rows.drop(*(c for c in rows.columns if c.endswith(f"_{s}") and c != f"component_{s}"))
+    ]
+    parts = lambda rows: rows.groupBy("gram", "band", "component").agg(*bounds)
     pair = [F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b"]
     meet = stored(
-        named(parts(smaller), "a").join(named(parts(larger), "b"), ["gram", "band"]).where(near(False, False)),
+        named(parts(smaller), "a").join(named(parts(larger), "b"), ["gram", "band"]).where(near(False, False))
+        .select((F.col("lone_a") & F.col("lone_b")).alias("lone"), "component_a", "component_b", *pair),
         "meeting-groups",
     )
-    lone = F.col("lone_a") & F.col("lone_b")
-    alone, meet = meet.where(lone), meet.where(~lone)
-    single = without(meet, "a").join(named(one(smaller), "a"), ["gram", "band", "component_a"]).where(near(True, False))
+    whole = held.select("id", "component", "n", F.col("n").alias("most"), F.col("n").alias("rest"), *(f"bits{k}" for k in bits)).dropDuplicates(["id"])
+    side = lambda rows, s: rows.select(*(F.col(c).alias(f"{c}_{s}") for c in rows.columns))
     rest = (
-        without(single, "b").join(named(one(larger), "b"), ["gram", "band", "component_b"])
-        .where((F.col("n_a") <= F.col("n_b")) & near(True, True))
+        meet.where("not lone").select("component_a", "component_b").distinct()
+        .join(side(whole.groupBy("component").agg(*bounds), "b"), "component_b")
+        .join(side(whole, "a"), "component_a").where(near(True, False))
+        .select("component_b", *(f"{c}_a" for c in whole.columns))
+        .join(side(whole, "b"), "component_b").where((F.col("n_a") <= F.col("n_b")) & near(True, True))
         .select(*pair)
-        .union(alone.where("n_a <= n_b").select(*pair))
+        .union(meet.where("lone and n_a <= n_b").select("a", "b", "n_a", "n_b"))
         .distinct()
     )
     groups = _joined(groups, stored(_links(rest, grams, percent), "links-between-groups"))

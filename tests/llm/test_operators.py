@@ -304,6 +304,27 @@ def test_many_near_copies_are_tied_with_few_pairs(spark, monkeypatch):
     assert sizes["likely-pairs"] < 5 * len(texts)
 
 
+def test_shingles_of_pairs_already_compared_are_left_out(spark, monkeypatch):
+    # Made-up words. The two texts of a pair share seven tenths of their shingles: alike, but not enough.
+    rng = random.Random(7)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    texts = []
+    for _ in range(10):
+        passage = " ".join(word() for _ in range(700))
+        texts += [passage + " " + " ".join(word() for _ in range(150)) for _ in range(2)]
+    sizes = {}
+
+    def counted(rows, name):
+        out = stored(rows, name)
+        sizes[name] = sizes.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    got = {r.doc_id: r.component_id for r in similar_text_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {i: i for i in range(20)}
+    assert sizes["open-prefixes"] < sizes["prefixes"] / 20
+
+
 def test_long_chains_are_judged_many_texts_at_a_time(spark, monkeypatch):
     # Made-up words. Each text differs from the next in few words, so only neighbours are similar.
     words = [f"w{i}" for i in range(600)]
