@@ -39,6 +39,9 @@ Plan = list[tuple[list[int], int]]
 #: Parts of the run over which the uses of a filling are spread.
 MOMENTS = 32
 
+#: Ids that a task gathers before it hands them on.
+BATCH_BYTES = 2 << 20
+
 _encoders: dict[str, PackedIds] = {}
 
 
@@ -56,20 +59,27 @@ def text_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_
     piece of length 1. ``ids`` are packed unsigned 32-bit little-endian.
     """
 
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.float64()]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "position"]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names).select(kept)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer)
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text, at_moment in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 ids = encode.of(text.as_py() or "") + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, k, k * capacity, len(part) // 4, zlib.crc32(part), part if with_ids else None, at_moment))
-            columns = list(zip(*rows)) or [()] * 7
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.float64()]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "position"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names).select(kept)
+                    held += len(part) if with_ids else 0
+                    if held >= BATCH_BYTES:
+                        yield as_batch(rows)
+                        rows, held = [], 0
+            if rows:
+                yield as_batch(rows)
         encode.clear()  # the worker process may go on to other work
 
     fields = dict(doc_id="long", piece="int", start="long", length="long", ids_crc32="long", ids="binary", position="double")
@@ -262,20 +272,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, counted: DataFrame
     )
     key = slots[:, 0] * (1 << 48) + slots[:, 1]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length = batch.column("length").to_numpy()
-            place = batch.column("place").to_numpy()
-            slot = slots[np.searchsorted(key, length * (1 << 48) + place, "right") - 1].reshape(-1, 5)
-            nth = place - slot[:, 1]
-            rest = batch.drop_columns(["place"])
-            yield pa.RecordBatch.from_arrays(
-                [*rest.columns, pa.array(slot[:, 3] + nth // slot[:, 2]), pa.array(slot[:, 4] + nth % slot[:, 2] * length)],
-                [*rest.schema.names, "sequence_id", "offset"],
-            )
-
-    schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes)
-    return ranked.select(*pieces.columns, "place").mapInArrow(run, schema + ", sequence_id long, offset long")
+    @F.arrow_udf("sequence_id long, offset long")
+    def seat(length: pa.Array, place: pa.Array) -> pa.Array:
+        length, place = length.to_numpy(zero_copy_only=False), place.to_numpy(zero_copy_only=False)
+        slot = slots[np.searchsorted(key, length * (1 << 48) + place, "right") - 1].reshape(-1, 5)
+        nth = place - slot[:, 1]
+        return pa.StructArray.from_arrays([pa.array(slot[:, 3] + nth // slot[:, 2]), pa.array(slot[:, 4] + nth % slot[:, 2] * length)], ["sequence_id", "offset"])
+
+    # Only lengths and places go to Python; ids and other wide columns stay where they are.
+    return ranked.withColumn("seat", seat("length", "place")).select(*pieces.columns, "seat.sequence_id", "seat.offset")
 
 
 def in_stored_order(docs: DataFrame) -> DataFrame:

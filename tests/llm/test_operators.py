@@ -8,6 +8,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -258,6 +259,19 @@ def test_packing_stores_no_copy_of_the_ids(docs, monkeypatch):
     assert packed.select("doc_id", "piece", "sequence_id", "offset").exceptAll(packed_texts(docs, capacity=64).select("doc_id", "piece", "sequence_id", "offset")).isEmpty()
 
 
+def test_packing_holds_few_ids_at_a_time_in_python(spark, docs, monkeypatch):
+    runs = []
+    monkeypatch.setattr(packing, "lean", lambda run: runs.append(run) or run)
+    packed = packed_texts(docs, with_ids=True)
+    texts = pa.array(["some words of a made-up text " * 100] * 3000)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), texts, pa.nulls(3000, pa.float64())], ["doc_id", "text", "position"])
+    parts = list(runs[-1](iter([batch])))
+    assert [i for part in parts for i in part["doc_id"].to_pylist()] == list(range(3000))
+    assert max(part["ids"].nbytes for part in parts) < 3 << 20 < sum(part["ids"].nbytes for part in parts)
+    # Where pieces get their places, Python sees no ids.
+    assert packed._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_unlike_texts_are_ruled_out_before_their_shingles_move(spark, monkeypatch):
     # Made-up words. Every text shares two thirds of its words with the others, in one passage: alike, but not enough.
     rng = random.Random(3)
